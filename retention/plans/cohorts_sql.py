@@ -4,12 +4,12 @@ from retention.plans.sql_fragments import FIRST_PROPS
 
 _LABELLED = f"""
 {FIRST_PROPS},
-lab AS (
+labelled_users AS (
   SELECT DISTINCT s.user_id, s.churn_status, p.signup
   FROM subscribers s JOIN first_props p ON s.user_id = p.user_id
   WHERE s.split = 'train' AND p.signup IS NOT NULL
 ),
-ranked AS (SELECT *, row_number() OVER (ORDER BY signup, user_id) - 1 AS r, count(*) OVER () AS n FROM lab),
+ranked AS (SELECT *, row_number() OVER (ORDER BY signup, user_id) - 1 AS r, count(*) OVER () AS n FROM labelled_users),
 blocked AS (SELECT *, n // 6 AS b FROM ranked),
 fold_rows AS (
   SELECT f.fold, user_id, churn_status, signup, r,
@@ -39,17 +39,23 @@ SELECT CAST(fold AS INTEGER) AS fold, role, rows, first_signup, last_signup,
 FROM agg
 """
 
+# Fold rows, then every distinct subscriber with its last-fold cohort (CTE ``cohorts``).
+COHORT_CTES = f"""{_LABELLED},
+cohort_users AS (SELECT DISTINCT user_id, split FROM subscribers),
+last_fold AS (SELECT user_id, role FROM folds WHERE fold = 2),
+cohorts AS (
+  SELECT u.user_id,
+         CASE WHEN u.split = 'test' THEN 'test'
+              WHEN l.role = 'train' THEN 'historical_train'
+              WHEN l.role = 'tuning' THEN 'tuning'
+              WHEN l.role = 'evaluation' THEN 'final_evaluation'
+              ELSE 'unused' END AS cohort
+  FROM cohort_users u LEFT JOIN last_fold l ON u.user_id = l.user_id
+)"""
+
 STACKED_COHORTS_SQL = f"""
-WITH {_LABELLED},
-users AS (SELECT DISTINCT user_id, split FROM subscribers),
-last AS (SELECT user_id, role FROM folds WHERE fold = 2)
-SELECT u.user_id,
-       CASE WHEN u.split = 'test' THEN 'test'
-            WHEN l.role = 'train' THEN 'historical_train'
-            WHEN l.role = 'tuning' THEN 'tuning'
-            WHEN l.role = 'evaluation' THEN 'final_evaluation'
-            ELSE 'unused' END AS cohort
-FROM users u LEFT JOIN last l ON u.user_id = l.user_id
+WITH {COHORT_CTES}
+SELECT user_id, cohort FROM cohorts
 """
 
 CUTOFF_SPLIT_SQL = f"""
