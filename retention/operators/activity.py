@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention import config
@@ -80,3 +80,29 @@ def first_known(columns: Sequence[str], prefix: str, order_col: str) -> list[Col
         F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(F.col(order_col), F.col(c)))).alias(f"{prefix}_{c}")
         for c in columns
     ]
+
+
+def modal_value(df: DataFrame, by: str, col: str, fill: str = "unknown") -> DataFrame:
+    """Most frequent non-null value per group as exact text, ties to the smallest; ``fill`` when always null.
+
+    Counted per (group, value) first, so a heavy group is spread over many
+    tasks before its values are compared.
+    """
+    counts = df.where(F.col(by).isNotNull()).groupBy(by, col).agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.groupBy(by).agg(
+        F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(-F.col("_n"), F.col(col)))).alias("_mode")
+    )
+    return best.select(by, F.coalesce(F.col("_mode"), F.lit(fill)).alias(f"modal_{col}"))
+
+
+def true_rate(df: DataFrame, by: str, col: str) -> DataFrame:
+    """Share of true among recognized boolean tokens per group (0.0 when none is recognized)."""
+    from retention.functions.parsing import clean_flag
+
+    token = clean_flag(col)
+    is_true = token.isin(*config.TRUE_TOKENS)
+    known = is_true | token.isin(*config.FALSE_TOKENS)
+    return df.where(F.col(by).isNotNull()).groupBy(by).agg(
+        F.coalesce(F.try_divide(F.count_if(is_true), F.count_if(known)), F.lit(0.0)).cast("double").alias("true_rate"),
+        F.count_if(known).alias("recognized"),
+    )
