@@ -19,9 +19,9 @@ def majority_class(train: DataFrame, label: str = config.LABEL_COL) -> DataFrame
 
 
 def majority_baseline(train: DataFrame, evaluation: DataFrame, label: str = config.LABEL_COL) -> DataFrame:
-    """Every evaluation user gets the majority training class (a one-row broadcast)."""
-    maj = majority_class(train, label)
-    return evaluation.join(F.broadcast(maj), how="left").select(ID, F.col(label).alias("actual"), F.col("majority").alias("predicted"))
+    """Every evaluation user gets the majority training class (one value, found by one aggregate)."""
+    maj = majority_class(train, label).collect()[0]["majority"]
+    return evaluation.select(ID, F.col(label).alias("actual"), F.lit(maj).cast("string").alias("predicted"))
 
 
 def seeded_uniform(seed: int, key: Column) -> Column:
@@ -30,26 +30,23 @@ def seeded_uniform(seed: int, key: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
 
 
-def class_shares(train: DataFrame, label: str = config.LABEL_COL) -> DataFrame:
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.array_sort(F.collect_list(F.struct(F.col(label).alias("cls"), F.col("n")))).alias("shares"), F.sum("n").alias("total"))
+def class_shares(train: DataFrame, label: str = config.LABEL_COL) -> list[tuple[str, float]]:
+    """Training class shares in alphabetical class order (one row per class reaches the driver)."""
+    counts = sorted((r[label], r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect() if r[label] is not None)
+    total = sum(n for _, n in counts)
+    return [(c, n / total) for c, n in counts]
 
 
 def stratified_baseline(train: DataFrame, evaluation: DataFrame, seed: int = 42, label: str = config.LABEL_COL) -> DataFrame:
     """Each evaluation user draws a class with the training class shares (classes in alphabetical order)."""
     shares = class_shares(train, label)
     u = seeded_uniform(seed, F.col(ID))
-    cum = F.transform(
-        F.col("shares"),
-        lambda s, i: F.struct(
-            s["cls"].alias("cls"),
-            (F.aggregate(F.slice(F.col("shares"), 1, i + 1), F.lit(0).cast("long"), lambda acc, x: acc + x["n"]) / F.col("total")).alias("upto"),
-        ),
-    )
-    picked = F.filter(cum, lambda s: F.col("_u") < s["upto"])
-    chosen = F.coalesce(F.element_at(picked, 1)["cls"], F.element_at(F.col("shares"), -1)["cls"])
-    return (
-        evaluation.withColumn("_u", u)
-        .join(F.broadcast(shares), how="left")
-        .select(ID, F.col(label).alias("actual"), chosen.alias("predicted"))
-    )
+    chosen = F.lit(shares[-1][0])
+    upto = 0.0
+    bounds = []
+    for cls, share in shares:
+        upto += share
+        bounds.append((cls, upto))
+    for cls, bound in reversed(bounds[:-1]):
+        chosen = F.when(u < F.lit(bound), F.lit(cls)).otherwise(chosen)
+    return evaluation.select(ID, F.col(label).alias("actual"), chosen.alias("predicted"))

@@ -22,7 +22,7 @@ from retention.operators import metrics as MET
 from retention.operators import models as MD
 from retention.operators.prepare import FeatureSpec, align_schema, feature_spec, fill_features, select_feature_groups
 from retention.plans import cohorts as CO
-from retention.plans.features import sources, user_features
+from retention.plans.features import first_properties, sources, user_features
 from retention.session import checkpoint_root
 from retention.sources.tables import SourceBundle
 
@@ -62,6 +62,8 @@ def workspace(spark: SparkSession, root: str, days: int = config.WINDOW_DAYS, bu
               folds: DataFrame | None = None) -> Workspace:
     b = bundle or sources(spark, root)
     checkpoint_root(spark)
+    # Cached once: later plans that read the first-loaded profiles (anchors, folds) reuse it.
+    first_properties(b).persist()
     raw = user_features(b, days)
     spec = feature_spec(raw)
     feats = fill_features(raw, spec).persist()
