@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from retention.operators import splits as SP
 from retention.operators.checks import DatasetError, check_dataset, label_report
 from retention.operators.properties import CardinalityError, property_cardinality
 from retention.plans.features import distinct_users, first_properties, sources
+from retention.session import run_folder
 from retention.sources.tables import SourceBundle, source_counts
 
 ID = config.ID_COL
@@ -34,21 +37,28 @@ def cohorts(bundle: SourceBundle, fold_rows: DataFrame | None = None, n_folds: i
 
 
 # ------------------------------------------------------------------ jobs
-def load_sources_job(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts per source table; fails on a bad label, a null id or a missing table or column."""
+def load_sources_job(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Row counts per source table; a missing table or required column fails the job.
+
+    The id and label checks are written beside the counts as a one-row
+    validation report; ``strict`` turns a failed check into an error.
+    """
     b = sources(spark, root)
-    report = label_report(b.subscribers).collect()[0]
-    if report["null_ids"] or report["bad_labels"] or not report["classes_complete"]:
-        raise DatasetError(
-            f"subscribers fail validation: {report['null_ids']} null ids, {report['bad_labels']} bad labels, "
-            f"observed classes {report['observed_classes']}"
-        )
+    report = label_report(b.subscribers)
+    report.write.mode("overwrite").json(os.path.join(run_folder(spark, root, "load_sources"), "validation"))
+    if strict:
+        r = report.collect()[0]
+        if r["null_ids"] or r["bad_labels"] or not r["classes_complete"]:
+            raise DatasetError(
+                f"subscribers fail validation: {r['null_ids']} null ids, {r['bad_labels']} bad labels, "
+                f"observed classes {r['observed_classes']}"
+            )
     return source_counts(b)
 
 
-def check_dataset_job(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of the subscriber invariants per split (strict: fails on violations)."""
-    return check_dataset(sources(spark, root).subscribers, strict=True)
+def check_dataset_job(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Violation counts of the subscriber invariants per split; ``strict`` fails on a conflict or a bad label."""
+    return check_dataset(sources(spark, root).subscribers, strict=strict)
 
 
 def property_cardinality_job(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,7 @@ def _permutation(ws: Workspace) -> DataFrame:
             return m.predict_proba(df, keep=(ID, LABEL, "variant"))
 
         p = EX.permutation_importance(score, ev, list(ws.spec.columns), mult).withColumn("fold", F.lit(f).cast("int"))
+        p = ws.spark.createDataFrame(p.collect(), p.schema)  # one row per feature
         parts = p if parts is None else parts.unionByName(p)
     return parts
 

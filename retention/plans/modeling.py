@@ -8,7 +8,6 @@ lineage.  Only round scores, multipliers and metric rows reach the driver.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass
 
@@ -23,7 +22,7 @@ from retention.operators import models as MD
 from retention.operators.prepare import FeatureSpec, align_schema, feature_spec, fill_features, select_feature_groups
 from retention.plans import cohorts as CO
 from retention.plans.features import first_properties, sources, user_features
-from retention.session import checkpoint_root
+from retention.session import checkpoint_root, run_folder
 from retention.sources.tables import SourceBundle
 
 ID, LABEL, SPLIT = config.ID_COL, config.LABEL_COL, config.SPLIT_COL
@@ -73,10 +72,6 @@ def workspace(spark: SparkSession, root: str, days: int = config.WINDOW_DAYS, bu
     return Workspace(spark, b, feats, spec, fr, sizes, days)
 
 
-def run_folder(spark: SparkSession, root: str, job: str) -> str:
-    """A stable output folder per job and source folder inside the shared checkpoint folder."""
-    digest = hashlib.sha256(os.path.abspath(root).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "retention_runs", digest, job)
 
 
 @dataclass
@@ -218,6 +213,8 @@ def walk_forward(ws: Workspace, settings: BoostSettings, spec: FeatureSpec | Non
         res = evaluate_fold(ws, f, s, spec)
         results.append(res)
         m = fold_metrics(res, {"raw_argmax": "raw_pred", "tuning_selected_adjustment": "adjusted_pred"})
+        # A few metric rows per fold: collected so that later jobs do not carry every fold's plan.
+        m = ws.spark.createDataFrame(m.collect(), m.schema)
         rows = m if rows is None else rows.unionByName(m)
     return rows, results
 

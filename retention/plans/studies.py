@@ -59,10 +59,16 @@ def _write(spark: SparkSession, root: str, study: str, metrics: DataFrame, by: l
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Stack small metric tables.
+
+    Each part is a handful of metric rows at the end of a long plan (fit,
+    score, aggregate); they are collected one at a time and stacked as
+    plain rows, so no job carries the plans of every fit at once.
+    """
+    spark = parts[0].sparkSession
+    schema = parts[0].schema
+    rows = [r for p in parts for r in p.select(*schema.fieldNames()).collect()]
+    return spark.createDataFrame(rows, schema)
 
 
 def ablation_study(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:

@@ -184,3 +184,18 @@ def test_ingestion_drops_copies_quarantines_and_restarts(spark):
     assert q.count() == 2
     u3 = second.where("user_id = 'u3'").collect()[0]
     assert u3["amount_in_usd"] is None and str(u3["event_time"]) == "2025-01-03 15:00:00"
+
+
+def test_strict_checks_fail_on_bad_labels(spark):
+    from retention.operators.checks import DatasetError
+    from retention.plans.cohorts import check_dataset_job, load_sources_job
+    from tests.conftest import data_root
+
+    root = data_root("odd")
+    counts = {r["split"]: r for r in check_dataset_job(spark, root).collect()}
+    assert sum(r["bad_labels"] for r in counts.values()) > 0
+    with pytest.raises(DatasetError):
+        check_dataset_job(spark, root, strict=True)
+    with pytest.raises(DatasetError):
+        load_sources_job(spark, root, strict=True)
+    assert load_sources_job(spark, data_root("sf0.001"), strict=True).count() == 5
