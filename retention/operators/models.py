@@ -44,6 +44,11 @@ class ModelMismatch(ValueError):
     pass
 
 
+def _session() -> SparkSession:
+    """The active session; driver threads other than the main one fall back to the default session."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def _partitioned(df: DataFrame, rows: int, rows_per_partition: int = 50_000) -> DataFrame:
     """Partition count proportional to the training size (a few tasks for small cohorts)."""
     cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
@@ -116,7 +121,7 @@ class BoostedModel:
 
     def leaf_table(self) -> DataFrame:
         """(class, tree, leaf, weighted value) for every leaf of every member; size is bounded by rounds x 2^depth."""
-        spark = SparkSession.getActiveSession()
+        spark = _session()
         path = self.save_members()
         parts = []
         for c in self.classes:
@@ -160,7 +165,7 @@ class BoostedModel:
 
     def save_members(self) -> str:
         if self.path is None:
-            spark = SparkSession.getActiveSession()
+            spark = _session()
             self.path = os.path.join(checkpoint_root(spark), "models", uuid.uuid4().hex)
             for c, m in self.members.items():
                 m.write().overwrite().save(os.path.join(self.path, f"member_{c}"))
@@ -187,10 +192,12 @@ def fit_boosted(
     max_levels = max(2, settings.max_bins - 2)
     levels = fit_levels(train, spec.categorical, max_levels)
     pooled = pool_levels(train, levels)
-    stages = [
-        StringIndexer(inputCol=c, outputCol=f"_ix_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in spec.categorical
-    ]
+    # One indexer over all categorical columns: a single pass over the training rows.
+    stages = (
+        [StringIndexer(inputCols=list(spec.categorical), outputCols=[f"_ix_{c}" for c in spec.categorical],
+                       handleInvalid="keep", stringOrderType="alphabetAsc")]
+        if spec.categorical else []
+    )
     inputs = [f"_ix_{c}" if c in spec.categorical else c for c in spec.columns]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     encoder = Pipeline(stages=stages).fit(pooled)
@@ -264,7 +271,7 @@ def save_model(model: BoostedModel, path: str, multipliers: dict | None = None,
         "multipliers": multipliers or {},
         **(extra or {}),
     }
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "manifest")
     )
@@ -273,7 +280,7 @@ def save_model(model: BoostedModel, path: str, multipliers: dict | None = None,
 
 def load_model(path: str, expected: FeatureSpec | None = None) -> tuple[BoostedModel, dict]:
     """Load a saved model; refuse it when its feature names or order differ from ``expected``."""
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     manifest = json.loads(spark.read.text(os.path.join(path, "manifest")).collect()[0][0])
     spec = FeatureSpec(tuple(manifest["spec"]["columns"]), tuple(manifest["spec"]["categorical"]))
     if expected is not None and spec.columns != expected.columns:
@@ -287,7 +294,7 @@ def load_model(path: str, expected: FeatureSpec | None = None) -> tuple[BoostedM
 
 def feature_importance(model: BoostedModel) -> DataFrame:
     """The members' own split importances, averaged over classes, per feature, descending."""
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     names = list(model.spec.columns)
     rows = []
     for c, m in model.members.items():
@@ -336,9 +343,9 @@ def fit_logistic(train: DataFrame, spec: FeatureSpec, classes: Sequence[str] = C
     order = sorted(classes)
     label_index = F.array_position(F.array(*[F.lit(c) for c in order]), F.col(label)).cast("double") - 1
     stages = []
-    for c in spec.categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"_ix_{c}", handleInvalid="keep", stringOrderType="alphabetAsc"))
     if spec.categorical:
+        stages.append(StringIndexer(inputCols=list(spec.categorical), outputCols=[f"_ix_{c}" for c in spec.categorical],
+                                    handleInvalid="keep", stringOrderType="alphabetAsc"))
         stages.append(
             OneHotEncoder(inputCols=[f"_ix_{c}" for c in spec.categorical], outputCols=[f"_oh_{c}" for c in spec.categorical], dropLast=True, handleInvalid="keep")
         )

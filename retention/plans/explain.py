@@ -15,7 +15,7 @@ from retention.operators import explain as EX
 from retention.operators import models as MD
 from retention.operators.playbook import recommend_actions as playbook
 from retention.operators.prepare import select_feature_groups
-from retention.plans.modeling import Workspace, run_folder, workspace
+from retention.plans.modeling import Workspace, run_folder, run_parallel, workspace
 from retention.plans.training import model_folder, train_and_lock
 
 ID, LABEL, SPLIT = config.ID_COL, config.LABEL_COL, config.SPLIT_COL
@@ -26,16 +26,17 @@ NOTE = "Actions follow business rules over the user's features; they are not the
 
 def _fold_models(ws: Workspace):
     """Per fold: the linear model fitted on train, its training design means and tuned multipliers."""
-    out = []
-    for f in sorted({f for f, _ in ws.fold_sizes}):
-        cols = [ID, LABEL, *ws.spec.columns]
+    cols = [ID, LABEL, *ws.spec.columns]
+
+    def fit(f: int):
         train = ws.role(f, "train").select(*cols)
         model = MD.fit_logistic(train, ws.spec)
         means = EX.design_means(model, train)
         tuned = DEC.tune_multipliers(model.predict_proba(ws.role(f, "tuning").select(*cols)), label=LABEL).collect()[0]
         mult = {"not_churned": 1.0, "vol_churn": tuned["vol_multiplier"], "invol_churn": tuned["invol_multiplier"]}
-        out.append((f, model, means, mult))
-    return out
+        return f, model, means, mult
+
+    return run_parallel([lambda f=f: fit(f) for f in sorted({f for f, _ in ws.fold_sizes})])
 
 
 def _attributions(ws: Workspace, sample: int | None = None) -> DataFrame:
@@ -159,3 +160,36 @@ def fill_and_align_features(spark: SparkSession, root: str) -> DataFrame:
     feats = user_features(sources(spark, root))
     spec = feature_spec(feats.where(F.col(SPLIT) == "train"))
     return align_schema(feats.where(F.col(SPLIT) == "test"), spec)
+
+
+def error_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The last fold's adjusted walk-forward predictions: five error tables written to the run folder.
+
+    Transitions, numeric profiles, segment lifts, confident errors (raw
+    probability at least 0.70) and per-class error counts; the transitions
+    are returned.  Runs the walk-forward evaluation first when its
+    predictions are missing.
+    """
+    from retention.operators import errors as ER
+    from retention.operators import metrics as MET
+    from retention.plans.features import sources, user_features
+    from retention.plans.modeling import walk_forward_evaluation
+
+    preds_path = os.path.join(run_folder(spark, root, "walk_forward_evaluation"), "predictions")
+    if not os.path.exists(preds_path):
+        walk_forward_evaluation(spark, root)
+    preds = spark.read.parquet(preds_path)
+    last = preds.agg(F.max("fold")).collect()[0][0]
+    scored = preds.where(F.col("fold") == last).select(
+        ID, "actual", F.col("adjusted_pred").alias("predicted"),
+        F.greatest(*[F.col(f"p_{c}") for c in CLASSES]).alias("max_probability"))
+    feats = user_features(sources(spark, root)).drop(LABEL, SPLIT)
+    enriched = ER.with_transition(scored.join(feats, ID, "left"))
+    out = run_folder(spark, root, "error_analysis")
+    transitions = ER.error_transitions(scored)
+    transitions.write.mode("overwrite").parquet(os.path.join(out, "transitions"))
+    ER.error_numeric_profile(enriched, config.NUMERIC_ERROR_FEATURES).write.mode("overwrite").parquet(os.path.join(out, "numeric_profile"))
+    ER.error_segment_lift(enriched, config.CATEGORICAL_ERROR_FEATURES).write.mode("overwrite").parquet(os.path.join(out, "segment_lift"))
+    ER.confident_errors(enriched, 0.70, ["subscription_plan", "country_code"]).write.mode("overwrite").parquet(os.path.join(out, "confident_errors"))
+    MET.class_error_counts(scored, actual="actual").write.mode("overwrite").parquet(os.path.join(out, "class_error_counts"))
+    return spark.read.parquet(os.path.join(out, "transitions"))

@@ -34,6 +34,21 @@ CLASSES = config.CLASSES
 QUICK = BoostSettings(rounds=8, depth=4, rate=0.3, min_rows_per_leaf=5, patience=4)
 
 
+def run_parallel(tasks, workers: int = 4) -> list:
+    """Run independent fits (folds, variants) as concurrent Spark jobs from driver threads; results keep task order.
+
+    Small cohorts leave most executor slots idle during a single fit, so
+    independent fits share the cluster instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 @dataclass
 class Workspace:
     """Features, feature spec and folds of one job, computed once."""
@@ -206,16 +221,20 @@ def tree_baseline(spark: SparkSession, root: str, settings: BoostSettings = QUIC
 
 def walk_forward(ws: Workspace, settings: BoostSettings, spec: FeatureSpec | None = None, folds=None,
                  seed_offset: bool = True) -> tuple[DataFrame, list[FoldResult]]:
-    results = []
-    rows = None
-    for f in folds if folds is not None else sorted({f for f, _ in ws.fold_sizes}):
-        s = BoostSettings(**{**settings.__dict__, "seed": settings.seed + (f if seed_offset else 0)})
-        res = evaluate_fold(ws, f, s, spec)
-        results.append(res)
-        m = fold_metrics(res, {"raw_argmax": "raw_pred", "tuning_selected_adjustment": "adjusted_pred"})
-        # A few metric rows per fold: collected so that later jobs do not carry every fold's plan.
-        m = ws.spark.createDataFrame(m.collect(), m.schema)
-        rows = m if rows is None else rows.unionByName(m)
+    chosen = list(folds if folds is not None else sorted({f for f, _ in ws.fold_sizes}))
+
+    def task(f: int):
+        def run():
+            s = BoostSettings(**{**settings.__dict__, "seed": settings.seed + (f if seed_offset else 0)})
+            res = evaluate_fold(ws, f, s, spec)
+            m = fold_metrics(res, {"raw_argmax": "raw_pred", "tuning_selected_adjustment": "adjusted_pred"})
+            # A few metric rows per fold: collected so that later jobs do not carry every fold's plan.
+            return res, m.collect(), m.schema
+        return run
+
+    outcome = run_parallel([task(f) for f in chosen])
+    results = [r for r, _, _ in outcome]
+    rows = ws.spark.createDataFrame([row for _, rs, _ in outcome for row in rs], outcome[0][2])
     return rows, results
 
 

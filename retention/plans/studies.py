@@ -23,7 +23,7 @@ from retention.operators import metrics as MET
 from retention.operators import models as MD
 from retention.operators.prepare import select_feature_groups
 from retention.plans.features import sources
-from retention.plans.modeling import QUICK, QUICK_TREE, Workspace, evaluate_fold, ordinal_frame, run_folder, walk_forward, workspace
+from retention.plans.modeling import QUICK, QUICK_TREE, Workspace, evaluate_fold, ordinal_frame, run_folder, run_parallel, workspace
 
 ID, LABEL = config.ID_COL, config.LABEL_COL
 CLASSES = config.CLASSES
@@ -74,29 +74,35 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def ablation_study(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
     """Eleven feature-set variants on folds 0 and 1; only ``all_adjusted`` applies tuned multipliers."""
     ws = workspace(spark, root)
-    parts = []
-    for name, include, exclude, adjust in ABLATIONS:
-        spec = select_feature_groups(ws.spec, include, exclude)
-        for f in STUDY_FOLDS:
+
+    def task(name, include, exclude, adjust, f):
+        def run():
+            spec = select_feature_groups(ws.spec, include, exclude)
             res = evaluate_fold(ws, f, settings, spec, adjust=adjust)
             col = "adjusted_pred" if adjust else "raw_pred"
-            parts.append(_metrics_row(res, f, col).select(F.lit(name).alias("variant"), "fold",
-                                                          F.lit(len(spec.columns)).alias("feature_count"), "weighted_f1", "macro_f1", "accuracy"))
+            return _metrics_row(res, f, col).select(F.lit(name).alias("variant"), "fold",
+                                                    F.lit(len(spec.columns)).alias("feature_count"), "weighted_f1", "macro_f1", "accuracy")
+        return run
+
+    parts = run_parallel([task(*v, f) for v in ABLATIONS for f in STUDY_FOLDS])
     return _write(spark, root, "ablation_study", _union(parts), ["variant"])
 
 
 def _windows(spark: SparkSession, root: str, windows, folds, settings: BoostSettings) -> DataFrame:
     base = workspace(spark, root)
-    parts = []
-    for days in windows:
-        ws = base if days == base.days else workspace(spark, root, days, bundle=base.bundle, folds=base.folds)
-        for f in folds:
+    spaces = {d: (base if d == base.days else workspace(spark, root, d, bundle=base.bundle, folds=base.folds)) for d in windows}
+
+    def task(days, f):
+        def run():
+            ws = spaces[days]
             res = evaluate_fold(ws, f, settings)
-            parts.append(_metrics_row(res, f, "adjusted_pred").select(
+            return _metrics_row(res, f, "adjusted_pred").select(
                 F.lit(days).cast("int").alias("window_days"), "fold", F.lit(len(ws.spec.columns)).alias("feature_count"),
                 F.lit(ws.fold_sizes.get((f, "evaluation"), 0)).cast("long").alias("evaluation_rows"),
-                "weighted_f1", "macro_f1", "accuracy"))
-    return _union(parts)
+                "weighted_f1", "macro_f1", "accuracy")
+        return run
+
+    return _union(run_parallel([task(d, f) for d in windows for f in folds]))
 
 
 def observation_window_study(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
@@ -156,13 +162,16 @@ def screen_settings(quick: bool = True) -> dict[str, BoostSettings]:
 def hyperparameter_screen(spark: SparkSession, root: str, quick: bool = True) -> DataFrame:
     """Four named settings on folds 0 and 1 with rounds picked on tuning and adjusted decisions."""
     ws = workspace(spark, root)
-    parts = []
-    for name, s in screen_settings(quick).items():
-        for f in STUDY_FOLDS:
+
+    def task(name, s, f):
+        def run():
             res = evaluate_fold(ws, f, s)
-            parts.append(_metrics_row(res, f, "adjusted_pred").select(
+            return _metrics_row(res, f, "adjusted_pred").select(
                 F.lit(name).alias("setting"), "fold", F.lit(res.best_round).cast("int").alias("best_round"),
-                "weighted_f1", "macro_f1", "accuracy"))
+                "weighted_f1", "macro_f1", "accuracy")
+        return run
+
+    parts = run_parallel([task(n, s, f) for n, s in screen_settings(quick).items() for f in STUDY_FOLDS])
     return _write(spark, root, "hyperparameter_screen", _union(parts), ["setting"])
 
 
@@ -175,31 +184,35 @@ def _eval_metrics(pred: DataFrame, model: str, fold: int, predicted: str = "pred
 
 def baseline_metrics(ws: Workspace, models=None, settings: BoostSettings = QUICK) -> DataFrame:
     wanted = set(models or ("majority", "stratified", "logistic", "tree", "simple_boosted", "raw_argmax", "tuning_selected_adjustment"))
-    parts = []
     folds = sorted({f for f, _ in ws.fold_sizes})
-    for f in folds:
-        cols = [ID, LABEL, *ws.spec.columns]
-        train = ws.role(f, "train").select(*cols)
-        ev = ws.role(f, "evaluation").select(*cols)
-        if "majority" in wanted:
-            parts.append(_eval_metrics(BL.majority_baseline(train, ev), "majority", f))
-        if "stratified" in wanted:
-            parts.append(_eval_metrics(BL.stratified_baseline(train, ev, 42), "stratified", f))
-        if "logistic" in wanted:
-            lm = MD.fit_logistic(train, ws.spec)
-            parts.append(_eval_metrics(DEC.raw_decision(lm.predict_proba(ev)), "logistic", f, actual=LABEL))
-        if "tree" in wanted:
-            tr, te, spec = ordinal_frame(train, ev, ws.spec)
-            tm = MD.fit_boosted(tr, spec, QUICK_TREE)
-            parts.append(_eval_metrics(DEC.raw_decision(tm.predict_proba(te)), "tree", f, actual=LABEL))
-        if "simple_boosted" in wanted:
-            res = evaluate_fold(ws, f, settings, select_feature_groups(ws.spec, ["simple"]), adjust=False)
-            parts.append(_eval_metrics(res.evaluation, "simple_boosted", f, predicted="raw_pred", actual=LABEL))
-        if wanted & {"raw_argmax", "tuning_selected_adjustment"}:
-            res = evaluate_fold(ws, f, BoostSettings(**{**settings.__dict__, "seed": settings.seed + f}))
-            parts.append(_eval_metrics(res.evaluation, "raw_argmax", f, predicted="raw_pred", actual=LABEL))
-            parts.append(_eval_metrics(res.evaluation, "tuning_selected_adjustment", f, predicted="adjusted_pred", actual=LABEL))
-    return _union(parts)
+    return _union([p for ps in run_parallel([lambda f=f: _fold_baselines(ws, f, wanted, settings) for f in folds]) for p in ps])
+
+
+def _fold_baselines(ws: Workspace, f: int, wanted: set, settings: BoostSettings) -> list[DataFrame]:
+    parts = []
+    cols = [ID, LABEL, *ws.spec.columns]
+    train = ws.role(f, "train").select(*cols)
+    ev = ws.role(f, "evaluation").select(*cols)
+    if "majority" in wanted:
+        parts.append(_eval_metrics(BL.majority_baseline(train, ev), "majority", f))
+    if "stratified" in wanted:
+        parts.append(_eval_metrics(BL.stratified_baseline(train, ev, 42), "stratified", f))
+    if "logistic" in wanted:
+        lm = MD.fit_logistic(train, ws.spec)
+        parts.append(_eval_metrics(DEC.raw_decision(lm.predict_proba(ev)), "logistic", f, actual=LABEL))
+    if "tree" in wanted:
+        tr, te, spec = ordinal_frame(train, ev, ws.spec)
+        tm = MD.fit_boosted(tr, spec, QUICK_TREE)
+        parts.append(_eval_metrics(DEC.raw_decision(tm.predict_proba(te)), "tree", f, actual=LABEL))
+    if "simple_boosted" in wanted:
+        res = evaluate_fold(ws, f, settings, select_feature_groups(ws.spec, ["simple"]), adjust=False)
+        parts.append(_eval_metrics(res.evaluation, "simple_boosted", f, predicted="raw_pred", actual=LABEL))
+    if wanted & {"raw_argmax", "tuning_selected_adjustment"}:
+        res = evaluate_fold(ws, f, BoostSettings(**{**settings.__dict__, "seed": settings.seed + f}))
+        parts.append(_eval_metrics(res.evaluation, "raw_argmax", f, predicted="raw_pred", actual=LABEL))
+        parts.append(_eval_metrics(res.evaluation, "tuning_selected_adjustment", f, predicted="adjusted_pred", actual=LABEL))
+    spark = ws.spark
+    return [spark.createDataFrame(p.collect(), p.schema) for p in parts]
 
 
 def upsert(existing: DataFrame | None, fresh: DataFrame, key: str = "model") -> DataFrame:
