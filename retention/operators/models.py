@@ -339,7 +339,7 @@ def fit_logistic(train: DataFrame, spec: FeatureSpec, classes: Sequence[str] = C
     medians = {c: stats[f"med_{c}"] for c in numeric}
     scales = {c: (stats[f"sd_{c}"] if stats[f"sd_{c}"] else 1.0) for c in numeric}
     n = stats["_n"]
-    levels = fit_levels(train, spec.categorical, max_levels=10_000, min_count=min_count)
+    levels = fit_levels(train, spec.categorical, max_levels=1_000, min_count=min_count)
     order = sorted(classes)
     label_index = F.array_position(F.array(*[F.lit(c) for c in order]), F.col(label)).cast("double") - 1
     stages = []
