@@ -15,6 +15,7 @@ from retention import config
 
 CLASSES = config.CLASSES
 SHORT = {"not_churned": "not", "vol_churn": "vol", "invol_churn": "invol"}
+OTHER = "other"
 
 
 def _cell(a: str, p: str) -> str:
@@ -26,12 +27,18 @@ def confusion_counts(
 ) -> DataFrame:
     """One row per group with a count column per (actual, predicted) pair."""
     w = weight if weight is not None else F.lit(1)
+    known = F.col(actual).isin(*classes)
     cells = [
         F.coalesce(F.sum(F.when((F.col(actual) == a) & (F.col(predicted) == p), w)), F.lit(0)).cast("long").alias(_cell(a, p))
         for a in classes
         for p in classes
     ]
-    return df.groupBy(*by).agg(*cells)
+    # Rows whose actual label is missing or outside the class list still count as predictions.
+    others = [
+        F.coalesce(F.sum(F.when(~F.coalesce(known, F.lit(False)) & (F.col(predicted) == p), w)), F.lit(0)).cast("long").alias(_cell(OTHER, p))
+        for p in classes
+    ]
+    return df.groupBy(*by).agg(*cells, *others)
 
 
 def _div(num: Column, den: Column) -> Column:
@@ -43,14 +50,18 @@ def metrics_from_counts(counts: DataFrame, classes: Sequence[str] = CLASSES) ->
     def cell(a: str, p: str) -> Column:
         return F.col(_cell(a, p))
 
-    n = sum((cell(a, p) for a in classes for p in classes), F.lit(0))
+    def other(p: str) -> Column:
+        name = _cell(OTHER, p)
+        return F.col(name) if name in counts.columns else F.lit(0)
+
+    n = sum((cell(a, p) for a in classes for p in classes), F.lit(0)) + sum((other(p) for p in classes), F.lit(0))
     correct = sum((cell(c, c) for c in classes), F.lit(0))
     cols: dict[str, Column] = {"users": n.cast("long"), "accuracy": _div(correct, n)}
     f1s, weighted = [], F.lit(0.0)
     for c in classes:
         tp = cell(c, c)
         support = sum((cell(c, p) for p in classes), F.lit(0))
-        predicted = sum((cell(a, c) for a in classes), F.lit(0))
+        predicted = sum((cell(a, c) for a in classes), F.lit(0)) + other(c)
         f1 = _div(2 * tp, support + predicted)
         cols[f"precision_{c}"] = _div(tp, predicted)
         cols[f"recall_{c}"] = _div(tp, support)

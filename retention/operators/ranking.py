@@ -16,6 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other (null is a group of its own)."""
+    if not keys:
+        raise ValueError("join_on needs keys")
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _buckets(df: DataFrame) -> int:
     return max(8, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
@@ -40,7 +52,7 @@ def cumulative_before(
     probs = [i / n for i in range(1, n)]
     if group:
         bounds = work.groupBy(*group).agg(F.percentile_approx("_k", probs, 10000).alias("_bounds"))
-        work = work.join(bounds, group, "left")
+        work = join_on(work, bounds, group, "left")
         bucket = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_k")))
     else:
         row = work.agg(F.percentile_approx("_k", probs, 10000).alias("b")).collect()[0]["b"] or []
@@ -60,7 +72,7 @@ def cumulative_before(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        work.join(offsets, [*group, "_bucket"], "left")
+        join_on(work, offsets, [*group, "_bucket"], "left")
         .withColumn(out, F.col("_offset") + F.coalesce(F.sum("_w").over(inside), F.lit(0)))
         .drop("_w", "_k", "_bucket", "_offset")
     )
@@ -81,7 +93,7 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = cumulative_before(counts, value, weight=F.col("_c"), group=group, out="_before")
     sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
-    ranked = ranked.join(sizes, group, "inner")
+    ranked = join_on(ranked, sizes, group, "inner")
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.floor(F.col("_n") / 2)
 
