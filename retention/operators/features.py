@@ -98,17 +98,36 @@ def attempt_feature_names(days: float = config.WINDOW_DAYS) -> list[str]:
     ]
 
 
+# Distinct counts over small value domains (dates of one window, codes, brands, countries): a per-user set
+# of at most a few hundred values, kept inside the main aggregation.
+BOUNDED_DISTINCT = {
+    "attempt_active_days": "event_date",
+    "attempt_distinct_failures": "failure_code",
+    "attempt_distinct_cards": "card_brand",
+    "attempt_distinct_card_countries": "card_country",
+}
+# Distinct counts over open domains (transaction ids, bank names): exact counts in their own aggregation,
+# whose first stage is keyed by (user, value) so a heavy user is spread over many tasks.
+OPEN_DISTINCT = {"attempt_unique_transactions": "transaction_id", "attempt_distinct_banks": "bank_name"}
+
+
 def attempt_features(clocked_attempts: DataFrame, days: float = config.WINDOW_DAYS) -> DataFrame:
-    """All payment-attempt features in one aggregation over the user's clocked attempts."""
-    exprs = (
-        attempt_activity_exprs()
-        + attempt_distinct_exprs()
-        + attempt_horizon_exprs(days)
-        + failure_code_exprs()
-        + flag_rate_exprs()
-        + last_attribute_exprs()
+    """All payment-attempt features per user: one main aggregation plus one exact distinct-count aggregation.
+
+    Mixing many exact distinct counts with the other aggregates would copy
+    every row once per distinct column; splitting them keeps the main pass
+    a single map-side-combined aggregation.
+    """
+    main = clocked_attempts.groupBy(ID).agg(
+        *attempt_activity_exprs(),
+        *[F.size(F.collect_set(F.col(c))).cast("long").alias(name) for name, c in BOUNDED_DISTINCT.items()],
+        *attempt_horizon_exprs(days),
+        *failure_code_exprs(),
+        *flag_rate_exprs(),
+        *last_attribute_exprs(),
     )
-    return clocked_attempts.groupBy(ID).agg(*exprs).select(ID, *attempt_feature_names(days))
+    wide = clocked_attempts.groupBy(ID).agg(*[F.count_distinct(F.col(c)).alias(name) for name, c in OPEN_DISTINCT.items()])
+    return main.join(wide, ID, "inner").select(ID, *attempt_feature_names(days))
 
 
 # ---------------------------------------------------------------- purchases

@@ -199,3 +199,24 @@ def test_strict_checks_fail_on_bad_labels(spark):
     with pytest.raises(DatasetError):
         load_sources_job(spark, root, strict=True)
     assert load_sources_job(spark, data_root("sf0.001"), strict=True).count() == 5
+
+
+def test_features_do_not_depend_on_partitioning(spark):
+    from retention.sources.tables import load_sources
+    from tests.conftest import data_root
+
+    b = load_sources(spark, data_root("odd"))
+    shuffled = SourceBundle(*[b.table(n).repartition(7) for n in ("subscribers", "user_properties", "quiz_answers", "payment_attempts", "purchases")])
+    from tests.conftest import assert_same_rows
+
+    # Sums of doubles may differ in the last bits with another row order, hence the tolerance.
+    assert_same_rows(user_features(shuffled).toPandas(), user_features(b).toPandas())
+
+
+def test_feature_plan_stays_on_the_jvm(spark):
+    from tests.conftest import data_root
+    from retention.plans.features import build_user_features
+
+    plan = build_user_features(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "FileScan parquet" in plan
