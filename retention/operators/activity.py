@@ -106,3 +106,35 @@ def true_rate(df: DataFrame, by: str, col: str) -> DataFrame:
         F.coalesce(F.try_divide(F.count_if(is_true), F.count_if(known)), F.lit(0.0)).cast("double").alias("true_rate"),
         F.count_if(known).alias("recognized"),
     )
+
+
+def payment_recovery(parsed_attempts: DataFrame, id_col: str = config.ID_COL) -> DataFrame:
+    """How often a failed payment is later recovered by a successful retry of the same transaction.
+
+    Per (user, transaction): the earliest failure and its code (lower-cased,
+    ties to the smallest code), and the earliest success after it.  Per
+    failure code: failed transactions, recovered ones, the recovery rate and
+    the mean hours from first failure to recovery.  The first aggregation is
+    keyed by (user, transaction), so a user with many cards spreads over
+    many tasks.
+    """
+    rows = parsed_attempts.where(F.col(id_col).isNotNull() & F.col("transaction_id").isNotNull() & F.col("event_time").isNotNull())
+    fail_key = F.when(F.col("is_failure"), F.struct(F.col("event_time").alias("at"), F.lower(F.col("failure_code")).alias("code")))
+    first = rows.groupBy(id_col, "transaction_id").agg(F.min(fail_key).alias("_f"))
+    failed = first.where(F.col("_f").isNotNull()).select(
+        id_col, "transaction_id", F.col("_f.at").alias("failed_at"), F.col("_f.code").alias("failure_code")
+    )
+    successes = rows.where(~F.col("is_failure")).select(id_col, "transaction_id", F.col("event_time").alias("ok_at"))
+    joined = failed.join(successes, [id_col, "transaction_id"], "left")
+    per_tx = joined.groupBy(id_col, "transaction_id", "failure_code", "failed_at").agg(
+        F.min(F.when(F.col("ok_at") > F.col("failed_at"), F.col("ok_at"))).alias("recovered_at")
+    )
+    hours = (F.unix_micros("recovered_at") - F.unix_micros("failed_at")) / F.lit(3_600_000_000.0)
+    per_code = per_tx.groupBy("failure_code").agg(
+        F.count(F.lit(1)).alias("failed_transactions"),
+        F.count("recovered_at").alias("recovered_transactions"),
+        F.avg(hours).alias("mean_hours_to_recovery"),
+    )
+    return per_code.withColumn("recovery_rate", F.col("recovered_transactions") / F.col("failed_transactions")).select(
+        "failure_code", "failed_transactions", "recovered_transactions", "recovery_rate", "mean_hours_to_recovery"
+    )

@@ -189,3 +189,10 @@ def cross_ratios_job(spark: SparkSession, root: str) -> DataFrame:
 def build_user_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per subscriber with profile, quiz, attempt, purchase and cross features, inactive users included."""
     return user_features(sources(spark, root))
+
+
+def payment_recovery_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery of failed payments by later successful retries of the same transaction, per failure code."""
+    from retention.operators.activity import payment_recovery
+
+    return payment_recovery(parse_attempt_rows(sources(spark, root).payment_attempts))

@@ -163,3 +163,28 @@ SELECT u.user_id,
        CAST(coalesce(a.ad, 0) + coalesce(p.pd, 0) AS BIGINT) AS activity_days_total
 FROM users u LEFT JOIN a ON u.user_id = a.user_id LEFT JOIN p ON u.user_id = p.user_id
 """
+
+PAYMENT_RECOVERY_SQL = f"""
+WITH r AS (
+  SELECT user_id, transaction_id, {parsed_time('transaction_time')} AS t, failure_code FROM payment_attempts
+  WHERE user_id IS NOT NULL AND transaction_id IS NOT NULL
+),
+r2 AS (SELECT * FROM r WHERE t IS NOT NULL),
+f AS (
+  SELECT user_id, transaction_id, min(t) AS failed_at FROM r2 WHERE failure_code IS NOT NULL GROUP BY ALL
+),
+fc AS (
+  SELECT f.user_id, f.transaction_id, f.failed_at, min(lower(r2.failure_code)) AS failure_code
+  FROM f JOIN r2 ON f.user_id = r2.user_id AND f.transaction_id = r2.transaction_id AND r2.t = f.failed_at
+  WHERE r2.failure_code IS NOT NULL GROUP BY ALL
+),
+rec AS (
+  SELECT fc.*, (SELECT min(s.t) FROM r2 s WHERE s.user_id = fc.user_id AND s.transaction_id = fc.transaction_id
+                AND s.failure_code IS NULL AND s.t > fc.failed_at) AS recovered_at
+  FROM fc
+)
+SELECT failure_code, count(*) AS failed_transactions, count(recovered_at) AS recovered_transactions,
+       count(recovered_at) / count(*) AS recovery_rate,
+       avg((epoch_us(recovered_at) - epoch_us(failed_at)) / 3600000000.0) AS mean_hours_to_recovery
+FROM rec GROUP BY failure_code
+"""
