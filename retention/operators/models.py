@@ -168,7 +168,7 @@ class BoostedModel:
             spark = _session()
             self.path = os.path.join(checkpoint_root(spark), "models", uuid.uuid4().hex)
             for c, m in self.members.items():
-                m.write().overwrite().save(os.path.join(self.path, f"member_{c}"))
+                m.write().save(os.path.join(self.path, f"member_{c}"))
         return self.path
 
 
@@ -259,9 +259,9 @@ def fit_impute_medians(train: DataFrame, numeric: Sequence[str]) -> dict:
 # ------------------------------------------------------------------ persistence
 def save_model(model: BoostedModel, path: str, multipliers: dict | None = None, extra: dict | None = None) -> None:
     """Encoder, members and a manifest with the feature list, classes, levels, rounds and multipliers."""
-    model.encoder.write().overwrite().save(os.path.join(path, "encoder"))
+    model.encoder.write().save(os.path.join(path, "encoder"))
     for c, m in model.members.items():
-        m.write().overwrite().save(os.path.join(path, f"member_{c}"))
+        m.write().save(os.path.join(path, f"member_{c}"))
     manifest = {
         "spec": json.loads(model.spec.to_json()),
         "classes": list(model.classes),
@@ -272,7 +272,7 @@ def save_model(model: BoostedModel, path: str, multipliers: dict | None = None,
         **(extra or {}),
     }
     spark = _session()
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.text(
         os.path.join(path, "manifest")
     )
     model.path = path

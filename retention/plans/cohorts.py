@@ -45,7 +45,7 @@ def load_sources_job(spark: SparkSession, root: str, strict: bool = False) -> Da
     """
     b = sources(spark, root)
     report = label_report(b.subscribers)
-    report.write.mode("overwrite").json(os.path.join(run_folder(spark, root, "load_sources"), "validation"))
+    report.write.json(os.path.join(run_folder(spark, root, "load_sources"), "validation"))
     if strict:
         r = report.collect()[0]
         if r["null_ids"] or r["bad_labels"] or not r["classes_complete"]:

@@ -16,7 +16,8 @@ from retention.operators import models as MD
 from retention.operators.playbook import recommend_actions as playbook
 from retention.operators.prepare import select_feature_groups
 from retention.plans.modeling import Workspace, run_folder, run_parallel, workspace
-from retention.plans.training import model_folder, train_and_lock
+from retention.plans.training import train_and_lock
+from retention.session import latest_run
 
 ID, LABEL, SPLIT = config.ID_COL, config.LABEL_COL, config.SPLIT_COL
 CLASSES = config.CLASSES
@@ -58,7 +59,7 @@ def attribution_analysis(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     attr = _attributions(ws)
     folder = run_folder(spark, root, "attribution_analysis")
-    attr.write.mode("overwrite").partitionBy("fold").parquet(os.path.join(folder, "attributions"))
+    attr.write.partitionBy("fold").parquet(os.path.join(folder, "attributions"))
     saved = spark.read.parquet(os.path.join(folder, "attributions"))
     return EX.attribution_importance(saved)
 
@@ -115,10 +116,11 @@ def top_contributors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _locked_predictions(spark: SparkSession, root: str) -> DataFrame:
-    path = os.path.join(run_folder(spark, root, "train_and_lock"), "predictions_detailed")
-    if not os.path.exists(os.path.join(model_folder(spark, root), "manifest")):
+    run = latest_run(spark, root, "train_and_lock", "predictions_detailed")
+    if run is None:
         train_and_lock(spark, root)
-    return spark.read.parquet(path)
+        run = latest_run(spark, root, "train_and_lock", "predictions_detailed")
+    return spark.read.parquet(os.path.join(run, "predictions_detailed"))
 
 
 def recommend_actions(spark: SparkSession, root: str) -> DataFrame:
@@ -175,10 +177,11 @@ def error_analysis(spark: SparkSession, root: str) -> DataFrame:
     from retention.plans.features import sources, user_features
     from retention.plans.modeling import walk_forward_evaluation
 
-    preds_path = os.path.join(run_folder(spark, root, "walk_forward_evaluation"), "predictions")
-    if not os.path.exists(preds_path):
+    run = latest_run(spark, root, "walk_forward_evaluation", "predictions")
+    if run is None:
         walk_forward_evaluation(spark, root)
-    preds = spark.read.parquet(preds_path)
+        run = latest_run(spark, root, "walk_forward_evaluation", "predictions")
+    preds = spark.read.parquet(os.path.join(run, "predictions"))
     last = preds.agg(F.max("fold")).collect()[0][0]
     scored = preds.where(F.col("fold") == last).select(
         ID, "actual", F.col("adjusted_pred").alias("predicted"),
@@ -187,9 +190,9 @@ def error_analysis(spark: SparkSession, root: str) -> DataFrame:
     enriched = ER.with_transition(scored.join(feats, ID, "left"))
     out = run_folder(spark, root, "error_analysis")
     transitions = ER.error_transitions(scored)
-    transitions.write.mode("overwrite").parquet(os.path.join(out, "transitions"))
-    ER.error_numeric_profile(enriched, config.NUMERIC_ERROR_FEATURES).write.mode("overwrite").parquet(os.path.join(out, "numeric_profile"))
-    ER.error_segment_lift(enriched, config.CATEGORICAL_ERROR_FEATURES).write.mode("overwrite").parquet(os.path.join(out, "segment_lift"))
-    ER.confident_errors(enriched, 0.70, ["subscription_plan", "country_code"]).write.mode("overwrite").parquet(os.path.join(out, "confident_errors"))
-    MET.class_error_counts(scored, actual="actual").write.mode("overwrite").parquet(os.path.join(out, "class_error_counts"))
+    transitions.write.parquet(os.path.join(out, "transitions"))
+    ER.error_numeric_profile(enriched, config.NUMERIC_ERROR_FEATURES).write.parquet(os.path.join(out, "numeric_profile"))
+    ER.error_segment_lift(enriched, config.CATEGORICAL_ERROR_FEATURES).write.parquet(os.path.join(out, "segment_lift"))
+    ER.confident_errors(enriched, 0.70, ["subscription_plan", "country_code"]).write.parquet(os.path.join(out, "confident_errors"))
+    MET.class_error_counts(scored, actual="actual").write.parquet(os.path.join(out, "class_error_counts"))
     return spark.read.parquet(os.path.join(out, "transitions"))

@@ -248,15 +248,15 @@ def walk_forward_evaluation(spark: SparkSession, root: str, settings: BoostSetti
         p = r.evaluation.select(F.lit(r.fold).cast("int").alias("fold"), ID, F.col(LABEL).alias("actual"), "raw_pred", "adjusted_pred",
                                 *[f"p_{c}" for c in CLASSES], *[f"score_{c}" for c in CLASSES])
         preds = p if preds is None else preds.unionByName(p)
-    preds.write.mode("overwrite").partitionBy("fold").parquet(os.path.join(out, "predictions"))
+    preds.write.partitionBy("fold").parquet(os.path.join(out, "predictions"))
     saved = spark.read.parquet(os.path.join(out, "predictions"))
     long = saved.select("fold", "actual", F.explode(F.array(
         F.struct(F.lit("raw_argmax").alias("variant"), F.col("raw_pred").alias("predicted")),
         F.struct(F.lit("tuning_selected_adjustment").alias("variant"), F.col("adjusted_pred").alias("predicted")),
     )).alias("_v")).select("fold", "actual", "_v.*")
-    MET.confusion_matrix(long, actual="actual", by=["fold", "variant"]).write.mode("overwrite").parquet(os.path.join(out, "confusion_matrices"))
+    MET.confusion_matrix(long, actual="actual", by=["fold", "variant"]).write.parquet(os.path.join(out, "confusion_matrices"))
     metrics = metrics.cache()
-    MET.metric_summary(metrics, by=["variant"]).write.mode("overwrite").parquet(os.path.join(out, "summary"))
+    MET.metric_summary(metrics, by=["variant"]).write.parquet(os.path.join(out, "summary"))
     sizes = ws.spark.createDataFrame(
         [(f, ws.fold_sizes.get((f, "train"), 0), ws.fold_sizes.get((f, "tuning"), 0), ws.fold_sizes.get((f, "evaluation"), 0))
          for f in sorted({f for f, _ in ws.fold_sizes})],

@@ -10,7 +10,6 @@ is missing).
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from retention.operators import models as MD
 from retention.operators.prepare import select_feature_groups
 from retention.plans.features import sources
 from retention.plans.modeling import QUICK, QUICK_TREE, Workspace, evaluate_fold, ordinal_frame, run_folder, run_parallel, workspace
+from retention.session import latest_run
 
 ID, LABEL = config.ID_COL, config.LABEL_COL
 CLASSES = config.CLASSES
@@ -52,9 +52,9 @@ def _metrics_row(result, fold: int, column: str) -> DataFrame:
 
 def _write(spark: SparkSession, root: str, study: str, metrics: DataFrame, by: list[str]) -> DataFrame:
     folder = run_folder(spark, root, study)
-    metrics.write.mode("overwrite").parquet(os.path.join(folder, "metrics"))
+    metrics.write.parquet(os.path.join(folder, "metrics"))
     saved = spark.read.parquet(os.path.join(folder, "metrics"))
-    MET.metric_summary(saved, by=by).write.mode("overwrite").parquet(os.path.join(folder, "summary"))
+    MET.metric_summary(saved, by=by).write.parquet(os.path.join(folder, "summary"))
     return saved
 
 
@@ -115,7 +115,7 @@ def challenger_window_evaluation(spark: SparkSession, root: str, settings: Boost
     """The 3-day window against the 14-day window, once, on the last fold."""
     out = _windows(spark, root, (3, 14), (2,), settings).drop("fold")
     folder = run_folder(spark, root, "challenger_window_evaluation")
-    out.write.mode("overwrite").parquet(os.path.join(folder, "summary"))
+    out.write.parquet(os.path.join(folder, "summary"))
     return spark.read.parquet(os.path.join(folder, "summary"))
 
 
@@ -225,17 +225,15 @@ def upsert(existing: DataFrame | None, fresh: DataFrame, key: str = "model") ->
 
 def _store_metrics(spark: SparkSession, root: str, fresh: DataFrame) -> DataFrame:
     """Upsert into the stored metric table; the new version is written beside the old one, then becomes current."""
-    folder = run_folder(spark, root, "compare_baselines")
-    current = os.path.join(folder, "metrics")
-    existing = spark.read.parquet(current) if os.path.exists(current) else None
+    previous = latest_run(spark, root, "compare_baselines", "metrics")
+    existing = spark.read.parquet(os.path.join(previous, "metrics")) if previous else None
     merged = upsert(existing, fresh)
-    staging = os.path.join(folder, f"metrics_{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").parquet(staging)
-    table = spark.read.parquet(staging)
-    table.write.mode("overwrite").parquet(current)
-    out = spark.read.parquet(current)
+    # The new version goes to a new run folder; earlier versions stay as they were.
+    folder = run_folder(spark, root, "compare_baselines")
+    merged.write.parquet(os.path.join(folder, "metrics"))
+    out = spark.read.parquet(os.path.join(folder, "metrics"))
     summary = MET.metric_summary(out, by=["model"]).orderBy(F.desc("weighted_f1_mean"), "model")
-    summary.write.mode("overwrite").parquet(os.path.join(folder, "summary"))
+    summary.write.parquet(os.path.join(folder, "summary"))
     return out
 
 
@@ -248,17 +246,17 @@ def compare_baselines(spark: SparkSession, root: str, settings: BoostSettings =
 def upsert_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Re-run the two model-free baselines and replace only their rows in the stored metric table."""
     ws = workspace(spark, root)
-    folder = run_folder(spark, root, "compare_baselines")
-    if not os.path.exists(os.path.join(folder, "metrics")):
+    if latest_run(spark, root, "compare_baselines", "metrics") is None:
         compare_baselines(spark, root)
     return _store_metrics(spark, root, baseline_metrics(ws, models=("majority", "stratified")))
 
 
 def _summary(spark: SparkSession, root: str, study: str, runner) -> DataFrame:
-    path = os.path.join(run_folder(spark, root, study), "summary")
-    if not os.path.exists(path):
+    run = latest_run(spark, root, study, "summary")
+    if run is None:
         runner(spark, root)
-    return spark.read.parquet(path)
+        run = latest_run(spark, root, study, "summary")
+    return spark.read.parquet(os.path.join(run, "summary"))
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,7 +45,45 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, root: str, job: str) -> str:
-    """A stable output folder per job and source folder inside the shared checkpoint folder."""
+def job_folder(spark: SparkSession, root: str, job: str) -> str:
+    """The folder holding every run of ``job`` over the tables under ``root``, in the shared checkpoint folder."""
     digest = hashlib.sha256(os.path.abspath(root).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "retention_runs", digest, job)
+
+
+def run_folder(spark: SparkSession, root: str, job: str) -> str:
+    """A new folder for one run of ``job``; runs never overwrite each other's outputs.
+
+    Names sort by start time, so the latest complete run is found by listing.
+    """
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    return os.path.join(job_folder(spark, root, job), f"run={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folder names of ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def latest_run(spark: SparkSession, root: str, job: str, output: str) -> str | None:
+    """The newest run of ``job`` whose ``output`` was written completely (its ``_SUCCESS`` marker exists)."""
+    base = job_folder(spark, root, job)
+    for name in reversed(list_folders(spark, base)):
+        folder = os.path.join(base, name)
+        if path_exists(spark, os.path.join(folder, output, "_SUCCESS")):
+            return folder
+    return None

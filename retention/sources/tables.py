@@ -151,9 +151,9 @@ def source_counts(bundle: SourceBundle) -> DataFrame:
     return out
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Overwrite a result table; later stages read it back by path."""
-    writer = df.write.mode("overwrite").format(fmt)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a result table that later stages read back by path; an existing table is kept unless ``mode`` says otherwise."""
+    writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:

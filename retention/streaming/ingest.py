@@ -6,23 +6,25 @@ stateful de-duplication on that key with no watermark, so a copy is
 dropped however late it arrives.  The key state lives in the query's
 checkpoint (RocksDB), spread over the shuffle partitions.
 
-Each micro-batch is written by ``foreachBatch`` into folders named by its
-batch id with overwrite semantics: a batch replayed after a failure
-rewrites the same folders, so a stop at any point followed by a restart
-gives the same final tables, with no row lost or written twice.
+Each micro-batch is written by ``foreachBatch`` into a new attempt folder
+under its batch id, and readers take exactly one complete attempt per
+batch.  A batch replayed after a failure therefore adds a second copy that
+is never read, so a stop at any point followed by a restart gives the same
+final tables, with no row lost or written twice and no file removed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.functions.parsing import nan_to_null, parse_event_time
-from retention.session import checkpoint_root, prepare
+from retention.session import checkpoint_root, list_folders, path_exists, prepare
 from retention.sources.tables import SCHEMAS, table_path
 
 CLEAN_COLUMNS = (
@@ -60,13 +62,28 @@ def _prepared(stream: DataFrame) -> DataFrame:
 def _writer(paths: IngestPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
         good = F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
-        folder = f"batch_id={batch_id}"
-        batch.where(good).select(*CLEAN_COLUMNS, "row_key").write.mode("overwrite").parquet(os.path.join(paths.clean, folder))
-        batch.where(~good).write.mode("overwrite").parquet(os.path.join(paths.quarantine, folder))
+        # Each attempt at a batch writes a folder of its own; readers take one complete attempt per batch.
+        attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.persist()
+        batch.where(good).select(*CLEAN_COLUMNS, "row_key").write.parquet(os.path.join(paths.clean, attempt))
+        batch.where(~good).write.parquet(os.path.join(paths.quarantine, attempt))
+        batch.unpersist()
 
     return write
 
 
+def committed_batches(spark: SparkSession, table: str) -> list[str]:
+    """One complete attempt folder per batch (the first in name order that carries a ``_SUCCESS`` marker)."""
+    chosen = []
+    for batch in list_folders(spark, table):
+        for attempt in list_folders(spark, os.path.join(table, batch)):
+            folder = os.path.join(table, batch, attempt)
+            if path_exists(spark, os.path.join(folder, "_SUCCESS")):
+                chosen.append(folder)
+                break
+    return chosen
+
+
 def ingest_attempts(spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None) -> IngestPaths:
     """Run the ingestion stream over everything available in ``source`` and stop.
 
@@ -97,13 +114,23 @@ def ingest_attempts(spark: SparkSession, source: str, target: str, max_files_per
     return paths
 
 
+CLEAN_SCHEMA = (
+    "user_id string, transaction_id string, event_time timestamp, amount_in_usd double, failure_code string, "
+    "card_brand string, bank_name string, card_country string, received_at timestamp"
+)
+
+
 def read_clean(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The clean attempts table (empty with the declared columns before the first batch)."""
-    try:
-        return spark.read.parquet(paths.clean).select(*CLEAN_COLUMNS)
-    except Exception:
-        schema = "user_id string, transaction_id string, event_time timestamp, amount_in_usd double, failure_code string, card_brand string, bank_name string, card_country string, received_at timestamp"
-        return spark.createDataFrame([], schema)
+    """The clean attempts table: every committed batch once (empty before the first batch)."""
+    folders = committed_batches(spark, paths.clean)
+    if not folders:
+        return spark.createDataFrame([], CLEAN_SCHEMA)
+    return spark.read.parquet(*folders).select(*CLEAN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame | None:
+    folders = committed_batches(spark, paths.quarantine)
+    return spark.read.parquet(*folders) if folders else None
 
 
 def ingest_payment_attempts(spark: SparkSession, root: str) -> DataFrame:

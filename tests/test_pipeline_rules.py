@@ -180,7 +180,9 @@ def test_ingestion_drops_copies_quarantines_and_restarts(spark):
     second = read_clean(spark, paths)
     assert first == [("u1", "ch_1"), ("u3", "ch_4")]
     assert sorted(tuple(r) for r in second.select("user_id", "transaction_id").collect()) == first
-    q = spark.read.parquet(paths.quarantine)
+    from retention.streaming.ingest import read_quarantine
+
+    q = read_quarantine(spark, paths)
     assert q.count() == 2
     u3 = second.where("user_id = 'u3'").collect()[0]
     assert u3["amount_in_usd"] is None and str(u3["event_time"]) == "2025-01-03 15:00:00"
