@@ -115,9 +115,34 @@ class BoostedModel:
             out = self._member_outputs(encoded)
             margins = {c: vector_to_array(F.col(f"_raw_{c}"))[1] for c in self.classes}
             return _normalized(out.select(*kept, *[margins[c].alias(f"_m_{c}") for c in self.classes]), self.classes, kept)
-        staged = self.staged_margins(encoded, kept, max_round=r)
-        last = staged.where(F.col("round") == r).drop("round")
-        return _normalized(last, self.classes, kept)
+        # The first r trees: each row adds up its leaves' values inside one projection, no shuffle.
+        out = self._member_outputs(encoded, leaves=True)
+        margins = {}
+        for c in self.classes:
+            width, values = self.leaf_values()[c]
+            table = F.from_json(F.lit(json.dumps(values)), "array<double>")  # folded into one literal
+            leaves = F.slice(vector_to_array(F.col(f"_leaf_{c}")), 1, r)
+            picked = F.transform(leaves, lambda leaf, i: F.element_at(table, i * width + leaf.cast("int") + 1))
+            margins[c] = F.aggregate(picked, F.lit(0.0), lambda acc, v: acc + v)
+        return _normalized(out.select(*kept, *[margins[c].alias(f"_m_{c}") for c in self.classes]), self.classes, kept)
+
+    def leaf_values(self) -> dict[str, tuple[int, list[float]]]:
+        """Per class: (leaf slots per tree, weighted leaf values tree after tree); bounded by rounds x 2^depth."""
+        flat = self.leaf_tables.get("flat")
+        if flat is None:
+            table = self.leaf_tables.get("all")
+            if table is None:
+                table = self.leaf_tables["all"] = self.leaf_table()
+            cells: dict[str, dict[tuple[int, int], float]] = {c: {} for c in self.classes}
+            for row in table.collect():
+                cells[row["class"]][(row["tree"], row["leaf"])] = row["value"]
+            flat = {}
+            for c, cell in cells.items():
+                width = max(leaf for _, leaf in cell) + 1
+                trees = max(tree for tree, _ in cell) + 1
+                flat[c] = (width, [cell.get((t, k), 0.0) for t in range(trees) for k in range(width)])
+            self.leaf_tables["flat"] = flat
+        return flat
 
     def leaf_table(self) -> DataFrame:
         """(class, tree, leaf, weighted value) for every leaf of every member; size is bounded by rounds x 2^depth."""

@@ -1,5 +1,5 @@
-"""Explanation jobs: attributions of linear fold models, permutation importance, top contributors,
-recommended actions and per-user insights.
+"""Explanation jobs: exact tree attributions and permutation importance of the main model's fold fits,
+top contributors, recommended actions and per-user insights.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from retention import config
 from retention.operators import decisions as DEC
 from retention.operators import explain as EX
-from retention.operators import models as MD
 from retention.operators.playbook import recommend_actions as playbook
 from retention.operators.prepare import select_feature_groups
-from retention.plans.modeling import Workspace, run_folder, run_parallel, workspace
+from retention.operators.treeshap import tree_attributions
+from retention.plans.modeling import QUICK, FoldResult, Workspace, evaluate_fold, run_folder, run_parallel, workspace
 from retention.plans.training import train_and_lock
 from retention.session import latest_run
 
@@ -25,34 +25,25 @@ SAMPLE_USERS = 1500
 NOTE = "Actions follow business rules over the user's features; they are not the model's attribution."
 
 
-def _fold_models(ws: Workspace):
-    """Per fold: the linear model fitted on train, its training design means and tuned multipliers."""
-    cols = [ID, LABEL, *ws.spec.columns]
-
-    def fit(f: int):
-        train = ws.role(f, "train").select(*cols)
-        model = MD.fit_logistic(train, ws.spec)
-        means = EX.design_means(model, train)
-        tuned = DEC.tune_multipliers(model.predict_proba(ws.role(f, "tuning").select(*cols)), label=LABEL).collect()[0]
-        mult = {"not_churned": 1.0, "vol_churn": tuned["vol_multiplier"], "invol_churn": tuned["invol_multiplier"]}
-        return f, model, means, mult
-
-    return run_parallel([lambda f=f: fit(f) for f in sorted({f for f, _ in ws.fold_sizes})])
+def _fold_results(ws: Workspace, folds: list[int] | None = None) -> list[FoldResult]:
+    """Per fold: the main model fitted on train, with its round and multipliers chosen on tuning (fits run concurrently)."""
+    chosen = folds if folds is not None else sorted({f for f, _ in ws.fold_sizes})
+    return run_parallel([lambda f=f: evaluate_fold(ws, f, QUICK) for f in chosen])
 
 
 def _attributions(ws: Workspace, sample: int | None = None) -> DataFrame:
     parts = None
-    for f, model, means, _ in _fold_models(ws):
-        ev = ws.role(f, "evaluation").select(ID, *ws.spec.columns)
+    for result in _fold_results(ws):
+        ev = ws.role(result.fold, "evaluation").select(ID, *ws.spec.columns)
         if sample is not None:
             ev = ev.join(EX.sample_users(ev, sample), ID, "inner")
-        a = EX.linear_attributions(model, ev, means).withColumn("fold", F.lit(f).cast("int"))
+        a = tree_attributions(result.model, ev).withColumn("fold", F.lit(result.fold).cast("int"))
         parts = a if parts is None else parts.unionByName(a)
     return parts
 
 
 def attribution_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Per-user additive attributions of each fold's linear model on its evaluation users, summarized per fold, class and feature.
+    """Per-user exact tree attributions of each fold's main model on its evaluation users, summarized per fold, class and feature.
 
     The per-user table is written to the run folder; the summary is returned.
     """
@@ -75,17 +66,23 @@ def attribution_stability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _permutation(ws: Workspace) -> DataFrame:
-    parts = None
-    for f, model, _, mult in _fold_models(ws):
-        ev = ws.role(f, "evaluation").select(ID, LABEL, *ws.spec.columns)
+    """Permutation importance of each fold's main model, the folds scored concurrently."""
 
-        def score(df: DataFrame, m=model) -> DataFrame:
-            return m.predict_proba(df, keep=(ID, LABEL, "variant"))
+    def fold_drops(result: FoldResult) -> DataFrame:
+        ev = ws.role(result.fold, "evaluation").select(ID, LABEL, *ws.spec.columns)
 
-        p = EX.permutation_importance(score, ev, list(ws.spec.columns), mult).withColumn("fold", F.lit(f).cast("int"))
-        p = ws.spark.createDataFrame(p.collect(), p.schema)  # one row per feature
-        parts = p if parts is None else parts.unionByName(p)
-    return parts
+        def score(df: DataFrame) -> DataFrame:
+            return result.model.predict_proba(df, keep=(ID, LABEL, "variant"))
+
+        p = EX.permutation_importance(score, ev, list(ws.spec.columns), result.multipliers)
+        p = p.withColumn("fold", F.lit(result.fold).cast("int"))
+        return ws.spark.createDataFrame(p.collect(), p.schema)  # one row per feature
+
+    parts = run_parallel([lambda r=r: fold_drops(r) for r in _fold_results(ws)])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -108,11 +105,11 @@ def top_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 def top_contributors(spark: SparkSession, root: str) -> DataFrame:
     """For last-fold evaluation users: the three highest and lowest attributions toward the adjusted prediction."""
     ws = workspace(spark, root)
-    f, model, means, mult = _fold_models(ws)[-1]
-    ev = ws.role(f, "evaluation").select(ID, LABEL, *ws.spec.columns)
-    pred = DEC.weighted_decision(model.predict_proba(ev), mult)
-    attr = EX.linear_attributions(model, ev, means)
-    return EX.top_contributors(attr, pred, ev.select(ID, *ws.spec.columns), ws.spec.numeric)
+    result = _fold_results(ws, [max(f for f, _ in ws.fold_sizes)])[0]
+    ev = ws.role(result.fold, "evaluation").select(ID, *ws.spec.columns)
+    pred = result.evaluation.select(ID, F.col("adjusted_pred").alias("predicted"))
+    attr = tree_attributions(result.model, ev)
+    return EX.top_contributors(attr, pred, ev, ws.spec.numeric)
 
 
 def _locked_predictions(spark: SparkSession, root: str) -> DataFrame:
