@@ -213,7 +213,12 @@ def fit_boosted(
     label: str = LABEL,
     rows: int | None = None,
 ) -> BoostedModel:
-    """One binary boosted-tree model per class on the filled features of ``train``."""
+    """One binary boosted-tree model per class on the filled features of ``train``.
+
+    Only rows whose label is one of ``classes`` are learned from; a run that
+    tolerates bad labels (counted by the dataset checks) leaves them out here.
+    """
+    train = train.where(F.col(label).isin(*classes))
     max_levels = max(2, settings.max_bins - 2)
     levels = fit_levels(train, spec.categorical, max_levels)
     pooled = pool_levels(train, levels)
@@ -354,7 +359,11 @@ def _scale_impute(df: DataFrame, medians: dict, scales: dict) -> DataFrame:
 
 
 def fit_logistic(train: DataFrame, spec: FeatureSpec, classes: Sequence[str] = CLASSES, label: str = LABEL, min_count: int = 5) -> LogisticModel:
-    """Median/mode imputation, pooled one-hot indicators, unit-std scaling, then multinomial L2 logistic regression (C = 1)."""
+    """Median/mode imputation, pooled one-hot indicators, unit-std scaling, then multinomial L2 logistic regression (C = 1).
+
+    Rows whose label is not one of ``classes`` are left out of the fit.
+    """
+    train = train.where(F.col(label).isin(*classes))
     numeric = list(spec.numeric)
     stats = train.agg(
         *[F.median(c).alias(f"med_{c}") for c in numeric],

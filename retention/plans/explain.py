@@ -55,6 +55,14 @@ def attribution_analysis(spark: SparkSession, root: str) -> DataFrame:
     return EX.attribution_importance(saved)
 
 
+def tree_attributions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every last-fold evaluation user's exact attributions under that fold's main model, per class and feature, bias included."""
+    ws = workspace(spark, root)
+    result = _fold_results(ws, [max(f for f, _ in ws.fold_sizes)])[0]
+    ev = ws.role(result.fold, "evaluation").select(ID, *ws.spec.columns)
+    return tree_attributions(result.model, ev).withColumn("fold", F.lit(result.fold).cast("int"))
+
+
 def attribution_importance(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute attribution per fold, class and feature over at most 1,500 sampled evaluation users."""
     return EX.attribution_importance(_attributions(workspace(spark, root), SAMPLE_USERS))
