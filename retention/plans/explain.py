@@ -111,13 +111,20 @@ def top_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 
 
 def top_contributors(spark: SparkSession, root: str) -> DataFrame:
-    """For last-fold evaluation users: the three highest and lowest attributions toward the adjusted prediction."""
-    ws = workspace(spark, root)
-    result = _fold_results(ws, [max(f for f, _ in ws.fold_sizes)])[0]
-    ev = ws.role(result.fold, "evaluation").select(ID, *ws.spec.columns)
-    pred = result.evaluation.select(ID, F.col("adjusted_pred").alias("predicted"))
-    attr = tree_attributions(result.model, ev)
-    return EX.top_contributors(attr, pred, ev, ws.spec.numeric)
+    """For every test-split user scored by the locked model: the three highest and three lowest attributions
+    toward its adjusted prediction, with the feature's value.  Locks a model first when none is saved.
+    """
+    from retention.operators import models as MD
+    from retention.operators.prepare import align_schema
+    from retention.plans.features import sources, user_features
+    from retention.plans.training import locked_run, saved_feature_list
+
+    pred = _locked_predictions(spark, root)
+    model, _ = MD.load_model(os.path.join(locked_run(spark, root), "model"), expected=saved_feature_list(spark, root))
+    feats = user_features(sources(spark, root))
+    test = align_schema(feats.where(F.col(SPLIT) == "test"), model.spec).select(ID, *model.spec.columns)
+    attr = tree_attributions(model, test)
+    return EX.top_contributors(attr, pred.select(ID, F.col("predicted_class").alias("predicted")), test, model.spec.numeric)
 
 
 def _locked_predictions(spark: SparkSession, root: str) -> DataFrame:
