@@ -110,23 +110,38 @@ def top_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
         "rank", "feature", "mean_weighted_f1_drop", "mean_macro_f1_drop")
 
 
-def top_contributors(spark: SparkSession, root: str) -> DataFrame:
-    """For every test-split user scored by the locked model: the three highest and three lowest attributions
-    toward its adjusted prediction, with the feature's value.  Locks a model first when none is saved.
-    """
+def _locked_contributors(spark: SparkSession, root: str, pred: DataFrame, feats: DataFrame) -> DataFrame:
+    """Top and bottom attributions of the locked model for the test users in ``pred``."""
     from retention.operators import models as MD
     from retention.operators.prepare import align_schema
-    from retention.plans.features import sources, user_features
     from retention.plans.training import locked_run, saved_feature_list
 
-    pred = _locked_predictions(spark, root)
     model, _ = MD.load_model(os.path.join(locked_run(spark, root), "model"), expected=saved_feature_list(spark, root))
-    feats = user_features(sources(spark, root))
     test = align_schema(feats.where(F.col(SPLIT) == "test"), model.spec).select(ID, *model.spec.columns)
     attr = tree_attributions(model, test)
     return EX.top_contributors(attr, pred.select(ID, F.col("predicted_class").alias("predicted")), test, model.spec.numeric)
 
 
+def top_contributors(spark: SparkSession, root: str) -> DataFrame:
+    """For every test-split user scored by the locked model: the three highest and three lowest attributions
+    toward its adjusted prediction, with the feature's value.  Locks a model first when none is saved.
+    """
+    from retention.plans.features import sources, user_features
+
+    pred = _locked_predictions(spark, root)
+    return _locked_contributors(spark, root, pred, user_features(sources(spark, root)))
+
+
+def wide_contributors(contributors: DataFrame, k: int = 3) -> DataFrame:
+    """One row per user: ``top_<i>_*`` and ``bottom_<i>_*`` feature, value and contribution columns (one shuffle)."""
+    cells = []
+    for direction in ("top", "bottom"):
+        for i in range(1, k + 1):
+            hit = (F.col("direction") == direction) & (F.col("rank") == i)
+            cells += [F.max(F.when(hit, F.col(c))).alias(f"{direction}_{i}_{c}") for c in ("feature", "value", "contribution")]
+    return contributors.groupBy(ID).agg(*cells)
+
+
 def _locked_predictions(spark: SparkSession, root: str) -> DataFrame:
     run = latest_run(spark, root, "train_and_lock", "predictions_detailed")
     if run is None:
@@ -145,18 +160,23 @@ def recommend_actions(spark: SparkSession, root: str) -> DataFrame:
     return out.select(ID, "predicted_class", *[f"{k}_{i}" for i in (1, 2, 3) for k in ("signal", "action")])
 
 
-def user_insights(spark: SparkSession, root: str) -> DataFrame:
-    """Per scored user: prediction, priority band and margin, probabilities, decision scores, three actions and a note."""
+def user_insights(spark: SparkSession, root: str, attributions: bool = True) -> DataFrame:
+    """Per scored user: prediction, priority band and margin, probabilities, decision scores, three actions and a note;
+    with ``attributions``, also the three strongest attributions for and against the prediction.
+    """
     from retention.plans.features import sources, user_features
 
     pred = _locked_predictions(spark, root)
     feats = user_features(sources(spark, root))
     banded = DEC.priority_band(pred)
     acted = playbook(banded.join(feats.drop(*[c for c in banded.columns if c != ID]), ID, "left"))
-    return acted.select(
+    out = acted.select(
         ID, "predicted_class", "band", "margin", *[f"prob_{c}" for c in CLASSES], *[f"score_{c}" for c in CLASSES],
         *[f"{k}_{i}" for i in (1, 2, 3) for k in ("signal", "action")], F.lit(NOTE).alias("note"),
     )
+    if attributions:
+        out = out.join(wide_contributors(_locked_contributors(spark, root, pred, feats)), ID, "left")
+    return out
 
 
 def select_feature_groups_job(spark: SparkSession, root: str) -> DataFrame:
