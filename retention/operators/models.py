@@ -25,7 +25,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention import config
@@ -117,13 +117,7 @@ class BoostedModel:
             return _normalized(out.select(*kept, *[margins[c].alias(f"_m_{c}") for c in self.classes]), self.classes, kept)
         # The first r trees: each row adds up its leaves' values inside one projection, no shuffle.
         out = self._member_outputs(encoded, leaves=True)
-        margins = {}
-        for c in self.classes:
-            width, values = self.leaf_values()[c]
-            table = F.from_json(F.lit(json.dumps(values)), "array<double>")  # folded into one literal
-            leaves = F.slice(vector_to_array(F.col(f"_leaf_{c}")), 1, r)
-            picked = F.transform(leaves, lambda leaf, i: F.element_at(table, i * width + leaf.cast("int") + 1))
-            margins[c] = F.aggregate(picked, F.lit(0.0), lambda acc, v: acc + v)
+        margins = {c: F.aggregate(F.slice(self._leaf_value_array(c), 1, r), F.lit(0.0), lambda acc, v: acc + v) for c in self.classes}
         return _normalized(out.select(*kept, *[margins[c].alias(f"_m_{c}") for c in self.classes]), self.classes, kept)
 
     def leaf_values(self) -> dict[str, tuple[int, list[float]]]:
@@ -188,6 +182,61 @@ class BoostedModel:
             *keep, "round", *[F.col(c).alias(f"_m_{c}") for c in self.classes]
         )
 
+    def staged_counts(self, encoded: DataFrame, label: str, classes: Sequence[str] | None = None) -> DataFrame:
+        """(round, actual, predicted, n): raw-decision counts after every fitted round, summed over the rows.
+
+        Each row's cumulative margins need only that row, so they are
+        computed where the row sits, in Arrow batches, and every batch emits
+        its own small count table; only those counts (rounds x classes^2 per
+        batch) are shuffled.  ``actual`` is null for labels outside the class
+        list; ties go to the alphabetically first class, as in decisions.
+        """
+        classes = list(classes or self.classes)
+        order = sorted(classes)
+        out = self._member_outputs(encoded, leaves=True)
+        picked = {c: self._leaf_value_array(c) for c in classes}
+        rows = out.select(F.col(label).cast("string").alias("_y"), *[picked[c].alias(f"_v{k}") for k, c in enumerate(order)])
+        n_cls = len(order)
+
+        def count(batches):
+            import numpy as np
+            import pandas as pd
+
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                actual = pdf["_y"].map({c: k for k, c in enumerate(order)}).fillna(n_cls).to_numpy().astype(np.int64)
+                rounds = len(pdf["_v0"].iloc[0])
+                total = np.zeros((rounds, (n_cls + 1) * n_cls), dtype=np.int64)
+                step = max(1, 4_000_000 // max(1, rounds * n_cls))
+                for lo in range(0, len(pdf), step):
+                    part = slice(lo, lo + step)
+                    probs = []
+                    for k in range(n_cls):
+                        margin = np.cumsum(np.stack(pdf[f"_v{k}"].iloc[part].to_numpy()).astype(np.float64), axis=1)
+                        probs.append(1.0 / (1.0 + np.exp(-2.0 * margin)))
+                    norm = sum(probs, np.zeros_like(probs[0]))
+                    pred = np.argmax(np.stack([p / norm for p in probs]), axis=0)  # (rows, rounds), first maximum wins
+                    cell = actual[part][:, None] * n_cls + pred
+                    for r in range(rounds):
+                        total[r] += np.bincount(cell[:, r], minlength=(n_cls + 1) * n_cls)
+                r_idx, c_idx = np.nonzero(total)
+                yield pd.DataFrame({
+                    "round": (r_idx + 1).astype(np.int32),
+                    "actual": [order[c // n_cls] if c // n_cls < n_cls else None for c in c_idx],
+                    "predicted": [order[c % n_cls] for c in c_idx],
+                    "n": total[r_idx, c_idx],
+                })
+
+        counts = rows.mapInPandas(count, "round int, actual string, predicted string, n long")
+        return counts.groupBy("round", "actual", "predicted").agg(F.sum("n").alias("n"))
+
+    def _leaf_value_array(self, c: str) -> Column:
+        """Per row: the weighted value of the leaf it reaches in every fitted tree of member ``c``."""
+        width, values = self.leaf_values()[c]
+        table = F.from_json(F.lit(json.dumps(values)), "array<double>")  # folded into one literal
+        return F.transform(vector_to_array(F.col(f"_leaf_{c}")), lambda leaf, i: F.element_at(table, i * width + leaf.cast("int") + 1))
+
     def save_members(self) -> str:
         if self.path is None:
             spark = _session()
@@ -258,11 +307,8 @@ def fit_boosted(
 
 def staged_scores(model: BoostedModel, tuning: DataFrame, label: str = LABEL, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Weighted F1 of raw decisions on ``tuning`` after every round: one row per round."""
-    encoded = model.encode(tuning)
-    margins = model.staged_margins(encoded, [ID, label])
-    probs = _normalized(margins, classes, [ID, label, "round"])
-    decided = raw_decision(probs, classes)
-    counts = confusion_counts(decided, label, "predicted", ["round"], classes)
+    staged = model.staged_counts(model.encode(tuning), label, classes)
+    counts = confusion_counts(staged, "actual", "predicted", ["round"], classes, weight=F.col("n"))
     return metrics_from_counts(counts, classes).select("round", "weighted_f1", "macro_f1", "accuracy")
 
 
