@@ -14,7 +14,7 @@ from retention.llm.shared import stash
 DAMPING = 0.85
 ROUNDS, CHANGE = 12, 1e-3
 #: Distrust as a share of all that is known of a host, from which it is blocked.
-THRESHOLD = 0.5
+THRESHOLD = 0.4
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
