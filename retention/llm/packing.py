@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from retention.llm.shared import stash
 
-#: Words whose ids a Python worker remembers; it then starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Words after which a Python worker forgets those that it has not met lately.
+REMEMBERED_WORDS = 500_000
 
 
 class CorpusTokenizer:
@@ -28,40 +28,58 @@ class CorpusTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
         probe = ["Probe", "texts, it's", "x2"]
         self.by_word = self._whole([" \n".join(probe), " " + probe[0]]) == [b"".join(self._whole(probe)), self._whole(probe[:1])[0]]
-        self.plain_words = all(self._plain(w) == self._whole([w])[0] for w in ("Probe", "token", "QUERY"))
+        self.letters = self._model_letters() if self.by_word else {}
+        self.words = _Words(self)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _plain(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], dtype="<u4").tobytes()
-
-    def _word(self, word: bytes) -> bytes:
-        """Ids of a word not met before; a sentence mark after plain letters is a token of its own."""
-        found = self.known.get(word)
-        if found is None:
-            if self.plain_words and word.isalpha():
-                found = self._plain(word.decode())
-            elif self.plain_words and word[-1:] in b".," and word[:-1].isalpha():
-                found = self._word(word[:-1]) + self._word(word[-1:])
-            else:
-                found = self._whole([word.decode()])[0]
-            self.known[word] = found
-        return found
+    def _model_letters(self) -> dict[int, str]:
+        """How the model spells each letter of Western languages; empty if words of letters aren't one piece for it."""
+        letters = [chr(c) for c in range(256) if chr(c).isalpha()]
+        split, clean = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
+        self.letters = {ord(c): "".join(p for p, _ in split.pre_tokenize_str(clean.normalize_str(c))) for c in letters} if split and clean else {}
+        trial = ["Probe", "QUERY", "Élèveß", "señor", "".join(letters)]
+        return self.letters if [self.spelled(w) for w in trial] == self._whole(trial) else {}
+
+    def spelled(self, word: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))], dtype="<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
             return self._whole([text.decode()])[0]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = text.split()
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            return b"".join([self._word(w) for w in words])
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.age()
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+
+class _Words(dict):
+    """Ids by word, found when a word is first asked for."""
+
+    def __init__(self, tokenizer: CorpusTokenizer):
+        self.tokenizer = tokenizer
+        self.older: dict[bytes, bytes] = {}
+
+    def age(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word in self.older:
+            self[word] = found = self.older[word]
+            return found
+        text = word.decode()
+        if self.tokenizer.letters and text[-1] in ".," and text[:-1].isalpha() and max(text) < "\u0100":
+            # A mark after letters is a token of its own.
+            found = self[word[:-1]] + self[word[-1:]]
+        elif self.tokenizer.letters and text.isalpha() and max(text) < "\u0100":
+            found = self.tokenizer.spelled(text)
+        else:
+            found = self.tokenizer._whole([text])[0]
+        self[word] = found
+        return found
 
 
 _TOKENIZERS: dict[str, CorpusTokenizer] = {}
@@ -83,7 +101,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary())
             for at in range(0, len(texts), 500):
-                found = [encoder.encode(t.as_py() or b"") + end for t in texts[at : at + 500]]
+                found = [encoder.encode(t or b"") + end for t in texts[at : at + 500].to_pylist()]
                 sizes = np.array([len(f) // 4 for f in found], dtype=np.int64)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
