@@ -26,6 +26,8 @@ TREES, DEPTH = 12, 5
 SMALL_NODE = 400
 #: Sketch agreement from which a pair is confirmed, and from which one link per cluster is enough.
 POSSIBLE, STRONG = 0.55, 0.85
+#: Partners that a text proposes in each round of those that are possible; the rounds go on until one finds no link.
+PARTNERS = 1
 #: Texts compared with one copy of a common partner.
 PARTNERS_PER_TASK = 200
 
@@ -125,18 +127,19 @@ def tree_nodes(sets: DataFrame) -> DataFrame:
     return dealt.union(pivots)
 
 
-def _propose(tokens: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of one node to confirm.
+def _propose(tokens: np.ndarray, sizes: np.ndarray, group: np.ndarray, tried: int) -> tuple[list[tuple[int, int]], bool]:
+    """Pairs of one node to confirm, and whether there are more.
 
-    All pairs are compared by their sketches.  Among clearly similar texts
-    the links of a spanning tree are enough.  Beyond its own cluster each
-    text proposes its most similar partner in every other cluster.
+    All pairs of different groups are compared by their sketches.  At first
+    the links of a spanning tree are enough among clearly similar texts.
+    Beyond that each text proposes its most similar partners, in later rounds
+    (`tried` counts the partners so far) the next ones.
     """
     left, right, agree = [], [], []
     for i in range(len(tokens) - 1):
         share = (tokens[i + 1 :] == tokens[i]).mean(axis=1)
         low, high = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-        found = np.flatnonzero((share >= POSSIBLE) & (100 * low >= SIMILARITY * high))
+        found = np.flatnonzero((share >= POSSIBLE) & (100 * low >= SIMILARITY * high) & (group[i + 1 :] != group[i]))
         left += [i] * len(found)
         right += (found + i + 1).tolist()
         agree += share[found].tolist()
@@ -148,41 +151,83 @@ def _propose(tokens: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
             x = parent[x]
         return x
 
-    out, weak = [], []
+    out, more = [], False
+    partners = [0] * len(tokens)
     for k in np.argsort(-np.array(agree), kind="stable").tolist():
         i, j = left[k], right[k]
-        if agree[k] < STRONG:
-            weak.append((i, j))
-        elif (a := root(i)) != (b := root(j)):
-            parent[a] = b
+        if not tried:
+            a, b = root(i), root(j)
+            if a == b:
+                continue
+            if agree[k] >= STRONG:
+                parent[a] = b
+                out.append((i, j))
+                continue
+        if min(partners[i], partners[j]) < tried + PARTNERS:
+            partners[i] += 1
+            partners[j] += 1
             out.append((i, j))
-    met: set[tuple[int, int]] = set()
-    for i, j in weak:
-        a, b = root(i), root(j)
-        if a != b and ((i, b) not in met or (j, a) not in met):
-            met |= {(i, b), (j, a)}
-            out.append((i, j))
-    return out
+        else:
+            more = True
+    return out, more
 
 
-def candidate_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Distinct pairs of documents (left < right) that some node proposes."""
+def candidate_pairs(members: DataFrame, tried: int) -> DataFrame:
+    """Distinct pairs (left < right) that some node proposes, and a row with the node and no right for each node with more.
+
+    `members` has node, doc_id, component_id, n_shingles and tokens.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "node"):
-            node, docs, sizes = (group.column(k).to_numpy() for k in (0, 1, 2))
-            tokens = np.frombuffer(b"".join(x.as_py() for x in group.column(3)), dtype="<u4").reshape(len(node), -1)
+        for table in whole_groups(batches, "node"):
+            node, docs, group, sizes = (table.column(k).to_numpy() for k in range(4))
+            tokens = np.frombuffer(b"".join(x.as_py() for x in table.column(4)), dtype="<u4").reshape(len(node), -1)
             cuts = np.flatnonzero(np.diff(node)) + 1
             left, right = [], []
             for at, to in zip(np.append(0, cuts).tolist(), np.append(cuts, len(node)).tolist()):
-                for i, j in _propose(tokens[at:to], sizes[at:to]) if to - at > 1 else ():
-                    left.append(docs[at + i])
-                    right.append(docs[at + j])
-            a, b = np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["left", "right"])
-
-    rows = nodes.join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id").select("node", "doc_id", "n_shingles", "tokens")
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "left long, right long").where("left < right").distinct()
+                if to - at > 1:
+                    pairs, more = _propose(tokens[at:to], sizes[at:to], group[at:to], tried)
+                    for i, j in pairs:
+                        a, b = int(docs[at + i]), int(docs[at + j])
+                        left.append(min(a, b))
+                        right.append(max(a, b))
+                    if more:
+                        left.append(int(node[at]))
+                        right.append(None)
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["left", "right"])
+
+    rows = members.select("node", "doc_id", "component_id", "n_shingles", "tokens")
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "left long, right long").where("right is null or left < right").distinct()
+
+
+def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per linked document: doc_id and component_id.
+
+    Links are confirmed in rounds.  Each round only looks for links between
+    documents that are not connected yet, in nodes that have untried pairs,
+    and the search ends when a round finds none.
+    """
+    nodes = stash(tree_nodes(sets))
+    links = tried = found = None
+    rounds = 0
+    while True:
+        own = F.col("doc_id") if found is None else F.coalesce("component_id", "doc_id")
+        rows = nodes if found is None else nodes.join(found, "doc_id", "left")
+        members = rows.withColumn("component_id", own).join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
+        proposed = stash(candidate_pairs(members, rounds * PARTNERS))
+        pairs = proposed.where("right is not null")
+        fresh = pairs if tried is None else stash(pairs.join(tried, ["left", "right"], "left_anti"))
+        new = stash(confirmed_links(docs, fresh))
+        if rounds and new.isEmpty():
+            return found
+        links = new if links is None else links.union(new)
+        tried = pairs if tried is None else tried.union(pairs)
+        found = components(links)
+        more = proposed.where("right is null").select(F.col("left").alias("node"))
+        if more.isEmpty():
+            return found
+        nodes = nodes.join(more, "node", "left_semi")
+        rounds += 1
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -195,7 +240,8 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     routed = pairs.join(many, "left").withColumn("part", F.pmod(F.xxhash64("right"), F.col("parts")))
     heads = many.select("left", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     routes = routed.select(F.col("right").alias("doc_id"), "left", "part").union(heads.select(F.col("left").alias("doc_id"), "left", "part"))
-    wanted = attach(docs.select("doc_id", "text"), routes.groupBy("doc_id").agg(F.collect_list(F.struct("left", "part")).alias("to"))).where("to is not null")
+    routes = stash(routes.groupBy("doc_id").agg(F.collect_list(F.struct("left", "part")).alias("to")))
+    wanted = attach(docs.select("doc_id", "text"), routes).where("to is not null")
     texts = wanted.select("doc_id", "text", F.explode("to").alias("to")).select(
         F.xxhash64("to.left", "to.part").alias("group"), F.col("to.left").alias("left"), "doc_id", "text"
     )
@@ -224,19 +270,23 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Per linked document: doc_id, component_id, the smallest doc_id that its links lead to.
 
-    Each round takes the smallest label among the neighbours and then the
-    label of that label, so distances halve from round to round.
+    Each round joins every document to its smallest neighbour and keeps only
+    the links between the groups that result, so the links dwindle quickly.
     """
-    both = stash(links.select("left", "right").union(links.select("right", "left")))
-    labels = stash(both.groupBy(F.col("left").alias("doc_id")).agg(F.least(F.min("right"), F.col("doc_id")).alias("label")))
-    while True:
-        near = both.join(labels.withColumnRenamed("doc_id", "right"), "right").groupBy(F.col("left").alias("doc_id")).agg(F.min("label").alias("seen"))
-        lower = labels.join(near, "doc_id").select("doc_id", F.col("label").alias("old"), F.least("label", "seen").alias("label"))
-        ahead = labels.select(F.col("doc_id").alias("label"), F.col("label").alias("next"))
-        new = stash(lower.join(ahead, "label", "left").select("doc_id", "old", F.least("label", "next").alias("label")))
-        labels = new.select("doc_id", "label")
-        if new.where("label != old").isEmpty():
-            return labels.withColumnRenamed("label", "component_id")
+    edges = stash(links.select("left", "right").distinct())
+    labels = edges.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct().withColumn("component_id", F.col("doc_id"))
+    while not edges.isEmpty():
+        both = edges.union(edges.select("right", "left"))
+        up = both.groupBy("left").agg(F.least(F.min("right"), F.col("left")).alias("up"))
+        top = up.select(F.col("left").alias("up"), F.col("up").alias("top"))
+        step = stash(up.join(top, "up").select(F.col("left").alias("component_id"), "top"))
+        labels = stash(labels.join(step, "component_id", "left").select("doc_id", F.coalesce("top", "component_id").alias("component_id")))
+        ends = [step.select(F.col("component_id").alias(c), F.col("top").alias(f"new_{c}")) for c in ("left", "right")]
+        edges = stash(
+            edges.join(ends[0], "left").join(ends[1], "right").where("new_left != new_right")
+            .select(F.col("new_left").alias("left"), F.col("new_right").alias("right")).distinct()
+        )
+    return labels
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -254,8 +304,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = filled.drop("tokens").join(classes.where("copies > 1").drop("copies"), ["n_shingles", "set_a", "set_b"]).select("doc_id", "first_id")
     classed = stash(profiles.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first_id", F.coalesce("first_id", "doc_id")))
     sets = stash(filled.select("doc_id", "n_shingles", "tokens").join(classed.where("doc_id = first_id").select("doc_id"), "doc_id"))
-    pairs = stash(candidate_pairs(tree_nodes(sets), sets))
-    found = components(confirmed_links(docs, pairs))
+    found = linked_components(docs, sets)
     result = classed.join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component_id", "first_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
