@@ -271,3 +271,26 @@ def feature_names(days: float = config.WINDOW_DAYS) -> list[str]:
         *purchase_feature_names(days),
         *CROSS_FEATURE_NAMES,
     ]
+
+
+def feature_families(days: float = config.WINDOW_DAYS) -> dict[str, list[str]]:
+    """The named families that studies switch on and off; a feature may be in several."""
+    attempts, purchases = attempt_feature_names(days), purchase_feature_names(days)
+    codes = [f"failure_{c}_count" for c in config.FAILURE_CODES]
+    per_day = {side: [f"{side}_{what}_d{h}" for h in A.fitting_horizons(days) for what in parts]
+               for side, parts in (("attempt", ("count", "failures")), ("purchase", ("count", "spend")))}
+    timing = [f"{side}_{what}" for side in per_day for what in ("active_days", "first_day", "last_day", "span_days")]
+    card_checks = ["is_3d_secure_rate", "is_3d_secure_authenticated_rate", "is_prepaid_rate",
+                   *[f"attempt_last_{c}" for c in ("card_3d_secure_support", "card_funding", "cvc_check", "failure_code")]]
+    failures = ["attempt_failure_count", "attempt_failure_rate", "attempt_distinct_failures", "failures_per_purchase",
+                *[c for c in per_day["attempt"] if "failures" in c]]
+    return {
+        "basic": list(config.PROPERTY_FEATURES),
+        "signup": ["signup_weekday", "signup_hour", "signup_is_weekend"],
+        "quiz": QUIZ_FEATURE_NAMES,
+        "attempts": [c for c in attempts if c not in codes],
+        "purchase": [*purchases, "purchase_attempt_gap"],
+        "temporal": per_day["attempt"] + per_day["purchase"] + timing,
+        "payment": failures + codes + card_checks,
+        "cross": CROSS_FEATURE_NAMES,
+    }

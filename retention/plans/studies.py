@@ -255,6 +255,8 @@ def _summary(spark: SparkSession, root: str, study: str, runner) -> DataFrame:
     run = latest_run(spark, root, study, "summary")
     if run is None:
         runner(spark, root)
+        # The study's results are on disk; its feature tables and models would only take memory from the next one.
+        spark.catalog.clearCache()
         run = latest_run(spark, root, study, "summary")
     return spark.read.parquet(os.path.join(run, "summary"))
 
@@ -283,10 +285,11 @@ STUDIES = {
 }
 
 
-def experiment_registry(spark: SparkSession, root: str, notes: DataFrame | None = None) -> DataFrame:
-    """The five study summaries in one table with group, scope and status (default ``measured``)."""
+def experiment_registry(spark: SparkSession, root: str, notes: DataFrame | None = None, studies=tuple(STUDIES)) -> DataFrame:
+    """The study summaries in one table with group, scope and status (default ``measured``)."""
     parts = []
-    for study, (group, key, runner) in STUDIES.items():
+    for study in studies:
+        group, key, runner = STUDIES[study]
         s = _summary(spark, root, study, runner)
         if study == "challenger_window_evaluation":
             s = s.select(key, F.col("weighted_f1").alias("weighted_f1_mean"), F.lit(None).cast("double").alias("weighted_f1_std"),
@@ -315,7 +318,7 @@ CONTRASTS = (
 
 def experiment_contrasts(spark: SparkSession, root: str) -> DataFrame:
     """Paired study variants side by side: with and without payment, with and without quiz, 14 against 3 days."""
-    reg = experiment_registry(spark, root)
+    reg = experiment_registry(spark, root, studies=sorted({study for _, study, _, _ in CONTRASTS}))
     pairs = spark.createDataFrame(list(CONTRASTS), "contrast string, study string, with_variant string, without_variant string")
     a = reg.select("study", F.col("variant").alias("with_variant"), F.col("weighted_f1_mean").alias("with_weighted_f1"),
                    F.col("macro_f1_mean").alias("with_macro_f1"))

@@ -81,6 +81,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table and cast its declared columns by name.
 
+    Text that doesn't read as its column's type becomes null.
     Fails on a missing path or required column.  Optional declared columns
     that are absent are added as nulls; index columns named ``Unnamed*`` or
     ``_c0`` (left by CSV exports) are dropped.
@@ -97,7 +98,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     declared = []
     for field in schema.fields:
         if field.name in df.columns:
-            declared.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            declared.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             declared.append(F.lit(None).cast(field.dataType).alias(field.name))
     extras = [F.col(c) for c in df.columns if c not in schema.fieldNames()]

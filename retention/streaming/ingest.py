@@ -1,7 +1,7 @@
 """Streaming ingestion of payment attempts into a clean table and a quarantine table.
 
 The source is read as a stream with a declared schema.  Every row gets a
-content key (SHA-256 of the whole row); exact copies are dropped by a
+content key (SHA-256 of the whole row, times to the microsecond); exact copies are dropped by a
 stateful de-duplication on that key with no watermark, so a copy is
 dropped however late it arrives.  The key state lives in the query's
 checkpoint (RocksDB), spread over the shuffle partitions.
@@ -40,6 +40,10 @@ CLEAN_COLUMNS = (
 )
 
 
+# Tables whose row keys were made in another way are not continued.
+KEY_VERSION = 2
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     clean: str
@@ -52,8 +56,9 @@ def ingest_paths(base: str) -> IngestPaths:
 
 
 def _prepared(stream: DataFrame) -> DataFrame:
-    cols = stream.columns
-    keyed = stream.withColumn("row_key", F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
+    # JSON text would cut times to milliseconds, and rows that differ by less would count as copies.
+    cells = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in stream.dtypes]
+    keyed = stream.withColumn("row_key", F.sha2(F.to_json(F.struct(*cells)), 256))
     return keyed.dropDuplicates(["row_key"]).withColumns(
         {"event_time": parse_event_time("transaction_time"), "amount_in_usd": nan_to_null("amount_in_usd")}
     )
@@ -141,7 +146,7 @@ def ingest_payment_attempts(spark: SparkSession, root: str) -> DataFrame:
     stream instead of starting over.
     """
     source = table_path(root, "payment_attempts")
-    digest = hashlib.sha256(os.path.abspath(source).encode()).hexdigest()[:16]
+    digest = hashlib.sha256(f"{os.path.abspath(source)} {KEY_VERSION}".encode()).hexdigest()[:16]
     target = os.path.join(checkpoint_root(spark), "ingest_payment_attempts", digest)
     paths = ingest_attempts(spark, source, target)
     return read_clean(spark, paths)

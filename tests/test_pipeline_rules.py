@@ -36,32 +36,41 @@ def _props(spark, rows):
     ).withColumn("loaded_at", F.to_timestamp(F.lit("2025-01-01 00:00:00")))
 
 
-def _bundle(spark):
-    subs = spark.createDataFrame([("u1", "not_churned", "train"), ("u2", "vol_churn", "train"), ("u2", "vol_churn", "train")], SCHEMAS["subscribers"])
-    props = _props(spark, [("u1", "2025-01-01 00:00:00+00:00"), ("u2", "2025-01-01 00:00:00+00:00")])
-    quiz = spark.createDataFrame([(1, "u1", None, None, None, None, None, None, None, "developer")], SCHEMAS["quiz_answers"])
-    att = _attempts(spark, [("u1", "ch_1", "2025-01-02 00:00:00+00:00", 10.0, None),
-                            ("u1", "ch_2", "2025-01-03 00:00:00+00:00", 10.0, "card_declined")])
-    pur = spark.createDataFrame([("u1", "pi_1", "2025-01-02 00:00:00+00:00", 10.0, "subscription", None)], SCHEMAS["purchases"])
-    return SourceBundle(subs, props, quiz, att, pur)
-
-
-def test_one_row_per_user_with_inactive_users(spark):
-    rows = {r["user_id"]: r for r in user_features(_bundle(spark)).collect()}
-    assert set(rows) == {"u1", "u2"}
-    u1 = rows["u1"]
-    assert (u1["attempt_count"], u1["attempt_failure_count"], u1["attempt_success_count"]) == (2, 1, 1)
-    assert u1["attempt_failure_rate"] == 0.5
-    assert (u1["purchase_count"], u1["purchase_amount_sum"]) == (1, 10.0)
-    assert rows["u2"]["attempt_count"] is None
-
-
-def test_feature_table_has_94_inputs_in_order(spark):
-    df = user_features(_bundle(spark))
-    spec = feature_spec(df)
-    assert len(spec.columns) == 94
-    assert "user_id" not in spec.columns and "churn_status" not in spec.columns
-    assert len(FT.feature_names(1)) == 82 and len(FT.feature_names(3)) == 86 and len(FT.feature_names(7)) == 90
+def _shop(spark):
+    """Four subscribers: one who pays and fails, one with a single late purchase, one silent, one without a profile."""
+    subs = [("amir", "invol_churn", "train"), ("bela", "not_churned", "train"), ("caro", "vol_churn", "train"), ("dana", None, "test")]
+    attempts = [
+        ("amir", "t1", "2025-03-05 09:00:00+00:00", 20.0, "expired_card"),
+        ("amir", "t2", "2025-03-05 09:30:00+00:00", 20.0, "expired_card"),
+        ("amir", "t3", "2025-03-07 23:10:00+00:00", 5.0, None),
+        ("amir", "t4", "2025-03-30 10:00:00+00:00", 99.0, None),  # after the first 14 days
+        ("bela", "t5", "2025-03-12 08:00:00+00:00", 12.5, None),
+    ]
+    purchases = [("amir", "p1", "2025-03-07 23:10:00+00:00", 5.0, "subscription", None), ("bela", "p2", "2025-03-12 08:00:00+00:00", 12.5, "subscription", None),
+                 ("bela", "p3", "2025-03-13 08:00:00+00:00", 2.5, "gift", None)]
+    return SourceBundle(
+        spark.createDataFrame(subs, SCHEMAS["subscribers"]),
+        _props(spark, [("amir", "2025-03-04 00:00:00+00:00"), ("bela", "2025-03-08 12:00:00+00:00"), ("caro", "2025-03-09 00:00:00+00:00")]),
+        spark.createDataFrame([], SCHEMAS["quiz_answers"]),
+        _attempts(spark, attempts),
+        spark.createDataFrame(purchases, SCHEMAS["purchases"]),
+    )
+
+
+def test_features_of_a_small_shop(spark):
+    rows = {r["user_id"]: r for r in user_features(_shop(spark)).collect()}
+    assert sorted(rows) == ["amir", "bela", "caro", "dana"]
+    amir, bela = rows["amir"], rows["bela"]
+    assert (amir["attempt_count"], amir["failure_expired_card_count"], amir["attempt_active_days"]) == (3, 2, 2)
+    assert amir["attempt_amount_sum"] == 45.0 and amir["attempts_per_purchase"] == 1.5
+    assert (bela["purchase_count"], bela["purchase_amount_mean"], bela["purchase_last_type"]) == (2, 7.5, "gift")
+    assert rows["caro"]["attempt_count"] is None and rows["dana"]["signup_hour"] is None
+
+
+def test_shorter_windows_have_fewer_features(spark):
+    spec = feature_spec(user_features(_shop(spark)))
+    assert list(spec.columns) == FT.feature_names(14)
+    assert [len(FT.feature_names(d)) for d in (1, 3, 7, 14)] == [82, 86, 90, 94]
 
 
 def test_window_end_is_exclusive_and_start_inclusive(spark):
@@ -122,28 +131,40 @@ def test_global_rank_equals_row_number_with_ties_in_key(spark):
     assert list(expect["rank"]) == list(range(5000))
 
 
-def test_alignment_fills_and_drops(spark):
-    spec = FeatureSpec(("category", "value"), ("category",))
-    df = spark.createDataFrame([("u1", None, 3.0)], "user_id string, category string, extra double")
-    row = align_schema(df, spec).collect()[0]
-    assert row.asDict() == {"user_id": "u1", "category": "unknown", "value": 0.0}
+def test_new_tables_are_brought_into_the_saved_order(spark):
+    saved = FeatureSpec(("visits", "plan", "spend", "region"), ("plan", "region"))
+    new = spark.createDataFrame([("k1", 7.0, "Pro", None), ("k2", float("nan"), None, 4), ("k3", float("-inf"), "", 0)], "user_id string, spend double, plan string, clicks int")
+    got = {r["user_id"]: tuple(r)[1:] for r in align_schema(new, saved).collect()}
+    assert got == {"k1": (0.0, "Pro", 7.0, "unknown"), "k2": (0.0, "unknown", 0.0, "unknown"), "k3": (0.0, "", 0.0, "unknown")}
+    assert fill_features(new, feature_spec(new)).where("spend is null or isnan(spend)").count() == 0
 
 
-def test_missing_values_filled(spark):
-    df = spark.createDataFrame([("u1", None, float("nan"), float("inf"))], "user_id string, cat string, num double, big double")
-    spec = feature_spec(df)
-    assert spec.categorical == ("cat",)
-    r = fill_features(df, spec).collect()[0]
-    assert (r["cat"], r["num"], r["big"]) == ("unknown", 0.0, 0.0)
-
-
-def test_feature_group_sizes(spark):
-    spec = feature_spec(user_features(_bundle(spark)))
+def test_feature_families(spark):
+    spec = FeatureSpec(tuple(FT.feature_names(14)), ())
     sizes = {g: len(select_feature_groups(spec, [g]).columns) for g in
              ("basic", "quiz", "signup", "purchase", "temporal", "payment", "attempts", "cross", "simple")}
     assert sizes == {"basic": 2, "quiz": 12, "signup": 3, "purchase": 21, "temporal": 24, "payment": 23, "attempts": 44, "cross": 5, "simple": 23}
 
 
+def test_value_drift_lists_values_of_either_cohort(spark):
+    from retention.operators.drift import categorical_drift, cohort_distribution, value_drift
+
+    rows = [("historical_train", "a"), ("historical_train", "b"), ("test", "b"), ("test", "c"), ("test", "c"), ("test", "c")]
+    shares = cohort_distribution(spark.createDataFrame(rows, "cohort string, plan string"), ["plan"])
+    got = {r["value"]: (r["count"], r["share"], r["base_share"]) for r in value_drift(shares, categorical_drift(shares)).collect()}
+    assert got == {"a": (0, 0.0, 0.5), "b": (1, 0.25, 0.5), "c": (3, 0.75, 0.0)}
+
+
+def test_rows_a_microsecond_apart_are_no_copies(spark):
+    from retention.streaming.ingest import ingest_attempts, read_clean
+
+    rows = _attempts(spark, [("u1", "ch_1", "2025-01-02 00:00:00+00:00", 1.0, None)]).drop("received_at")
+    times = spark.createDataFrame([("2025-01-02 00:00:00.123456",), ("2025-01-02 00:00:00.123457",), ("2025-01-02 00:00:00.123457",)], "t string")
+    source = os.path.join(tempfile.mkdtemp(prefix="ingest-src-"), "part1")
+    rows.crossJoin(times.select(F.to_timestamp("t").alias("received_at"))).write.parquet(source)
+    assert read_clean(spark, ingest_attempts(spark, source, tempfile.mkdtemp(prefix="ingest-out-"))).count() == 2
+
+
 def test_playbook_pads_to_three(spark):
     cols = "user_id string, predicted_class string, failure_insufficient_funds_count double, failure_card_declined_count double, " \
            "attempt_failure_rate double, quiz_cost_concern double, activity_days_total double, purchase_count double"
