@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retention import config
 from retention.operators import features as FT
 from retention.operators.clock import event_clock, parse_attempt_rows, parse_purchase_rows
+from retention.operators.lateness import arrived_in_time, event_features, feature_skew
 from retention.operators.properties import dedupe_properties, signup_anchors, signup_calendar
 from retention.session import prepare
 from retention.sources.tables import SourceBundle, load_sources
@@ -196,3 +197,18 @@ def payment_recovery_job(spark: SparkSession, root: str) -> DataFrame:
     from retention.operators.activity import payment_recovery
 
     return payment_recovery(parse_attempt_rows(sources(spark, root).payment_attempts))
+
+
+def scoring_time_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per attempt, purchase and cross feature: for how many users it changes when events that arrive late are missing.
+
+    Users are scored when their window closes.  Events received later are in
+    the training table but not in the features that the score was based on.
+    """
+    b = sources(spark, root)
+    users = b.subscribers.select(ID).distinct().join(anchors(b), ID, "left_semi")
+    attempts, purchases = clocked_attempts(b), clocked_purchases(b)
+    return feature_skew(
+        event_features(users, attempts, purchases),
+        event_features(users, arrived_in_time(attempts), arrived_in_time(purchases)),
+    )

@@ -1,6 +1,7 @@
 """DuckDB reference queries for the feature jobs in ``features.py``."""
 
 from retention import config
+from retention.operators.lateness import EVENT_FEATURES
 from retention.plans.sql_fragments import CLOCKED_ATTEMPTS, CLOCKED_PURCHASES, FIRST_PROPS, flag, nan_null, parsed_time
 
 _FLAGS = ", ".join(f"{flag(f)} AS {f}" for f in config.CARD_FLAGS)
@@ -188,3 +189,37 @@ SELECT failure_code, count(*) AS failed_transactions, count(recovered_at) AS rec
        avg((epoch_us(recovered_at) - epoch_us(failed_at)) / 3600000000.0) AS mean_hours_to_recovery
 FROM rec GROUP BY failure_code
 """
+
+_PARTS = (ATTEMPT_ACTIVITY_STATS_SQL, ATTEMPT_DISTINCT_PROFILE_SQL, ATTEMPT_HORIZON_TOTALS_SQL, FAILURE_CODE_COUNTS_SQL,
+          ATTEMPT_FLAG_RATES_SQL, LAST_KNOWN_ATTEMPT_ATTRIBUTES_SQL, PURCHASE_ACTIVITY_SQL, PURCHASE_HORIZON_TOTALS_SQL, CROSS_RATIOS_SQL)
+
+
+def _event_features(attempts: str, purchases: str) -> str:
+    """All event features per anchored user, over the given tables instead of the whole ones."""
+    joins = " ".join(f"LEFT JOIN ({part}) AS part{k} USING (user_id)" for k, part in enumerate(_PARTS))
+    text = f"SELECT * FROM (SELECT DISTINCT user_id FROM subscribers) AS u SEMI JOIN anchors USING (user_id) {joins}"
+    return text.replace("FROM payment_attempts t", f"FROM {attempts} t").replace("FROM purchases t", f"FROM {purchases} t")
+
+
+def _in_time(table: str) -> str:
+    return (f"SELECT t.* FROM {table} t JOIN anchors USING (user_id) "
+            "WHERE epoch_us(t.received_at) - epoch_us(anchors.signup) < 14 * 86400000000")
+
+
+def _skew(feature: str) -> str:
+    text = feature.startswith("attempt_last_") and feature != "attempt_last_day" or feature == "purchase_last_type"
+    apart = "true" if text else f"abs(c.{feature} - o.{feature}) > 0.000001"
+    return (f"SELECT '{feature}' AS feature, count(*) AS users, "
+            f"count(*) FILTER (WHERE c.{feature} IS DISTINCT FROM o.{feature} AND coalesce({apart}, true)) AS changed_users, "
+            f"count(*) FILTER (WHERE c.{feature} IS NOT NULL AND o.{feature} IS NULL) AS missing_users "
+            "FROM complete c JOIN on_time o USING (user_id)")
+
+
+SCORING_TIME_SKEW_SQL = f"""
+WITH {FIRST_PROPS},
+attempts_in_time AS MATERIALIZED ({_in_time('payment_attempts')}),
+purchases_in_time AS MATERIALIZED ({_in_time('purchases')}),
+complete AS MATERIALIZED ({_event_features('payment_attempts', 'purchases')}),
+on_time AS MATERIALIZED ({_event_features('attempts_in_time', 'purchases_in_time')})
+{' UNION ALL '.join(map(_skew, EVENT_FEATURES))}
+"""
