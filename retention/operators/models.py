@@ -14,12 +14,13 @@ cohort without refitting.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
@@ -33,7 +34,7 @@ from retention.config import BoostSettings
 from retention.operators.decisions import raw_decision
 from retention.operators.metrics import confusion_counts, metrics_from_counts
 from retention.operators.prepare import FeatureSpec
-from retention.session import checkpoint_root
+from retention.session import checkpoint_root, list_folders, path_exists
 
 ID, LABEL = config.ID_COL, config.LABEL_COL
 CLASSES = config.CLASSES
@@ -325,6 +326,45 @@ def best_iteration(per_round: Sequence[tuple[int, float]], patience: int) -> int
     return best_round
 
 
+def fit_once(train: DataFrame, spec: FeatureSpec, settings: BoostSettings, rows: int | None = None, label: str = LABEL) -> BoostedModel:
+    """`fit_boosted`, or the saved model of an earlier fit on the same rows, features and settings.
+
+    Fits are saved in the shared checkpoint folder under a fingerprint of the
+    training rows, so changed data always leads to a new fit.
+    """
+    cells = F.xxhash64(label, *spec.columns)
+    mark = train.agg(F.count("*"), F.sum(cells.cast("decimal(38,0)")), F.bit_xor(cells)).collect()[0]
+    what = [str(x) for x in mark] + [spec.to_json(), {k: v for k, v in settings.__dict__.items() if k != "patience"}, label]
+    home = os.path.join(checkpoint_root(train.sparkSession), "fits", hashlib.sha256(json.dumps(what).encode()).hexdigest()[:32])
+    for name in list_folders(train.sparkSession, home):
+        # The manifest is written last.
+        if path_exists(train.sparkSession, os.path.join(home, name, "manifest", "_SUCCESS")):
+            return load_model(os.path.join(home, name), spec)[0]
+    model = fit_boosted(train, spec, settings, label=label, rows=rows)
+    save_model(model, os.path.join(home, uuid.uuid4().hex))
+    return model
+
+
+def fit_until_patience(
+    train: DataFrame, tuning: DataFrame, spec: FeatureSpec, settings: BoostSettings, rows: int | None = None, label: str = LABEL
+) -> tuple[BoostedModel, DataFrame, int]:
+    """The model, its tuning scores per round and the round that early stopping keeps.
+
+    The first trees of a long fit are those of a short one, so a short fit is
+    enough if patience runs out within it.  Otherwise twice the rounds are
+    fitted, up to the whole schedule.
+    """
+    rounds = min(settings.rounds, 2 * settings.patience)
+    while True:
+        model = fit_once(train, spec, replace(settings, rounds=rounds), rows, label)
+        scores = staged_scores(model, tuning, label)
+        scores = scores.sparkSession.createDataFrame(scores.collect(), scores.schema)  # one row per round
+        best = best_iteration([(r["round"], r["weighted_f1"]) for r in scores.collect()], settings.patience)
+        if rounds == settings.rounds or best + settings.patience <= rounds:
+            return model, scores, best
+        rounds = min(settings.rounds, 2 * rounds)
+
+
 def fit_impute_medians(train: DataFrame, numeric: Sequence[str]) -> dict:
     """Training median of each numeric column (one aggregate)."""
     if not numeric:

@@ -5,17 +5,19 @@ top contributors, recommended actions and per-user insights.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import config
+from retention.config import BoostSettings
 from retention.operators import decisions as DEC
 from retention.operators import explain as EX
 from retention.operators.playbook import recommend_actions as playbook
 from retention.operators.prepare import select_feature_groups
 from retention.operators.treeshap import tree_attributions
-from retention.plans.modeling import QUICK, FoldResult, Workspace, evaluate_fold, run_folder, run_parallel, workspace
+from retention.plans.modeling import FoldResult, Workspace, evaluate_fold, fold_predictions, run_folder, run_parallel, workspace
 from retention.plans.training import train_and_lock
 from retention.session import latest_run
 
@@ -25,10 +27,10 @@ SAMPLE_USERS = 1500
 NOTE = "Actions follow business rules over the user's features; they are not the model's attribution."
 
 
-def _fold_results(ws: Workspace, folds: list[int] | None = None) -> list[FoldResult]:
+def _fold_results(ws: Workspace, folds: list[int] | None = None, settings: BoostSettings = config.MAIN_MODEL) -> list[FoldResult]:
     """Per fold: the main model fitted on train, with its round and multipliers chosen on tuning (fits run concurrently)."""
     chosen = folds if folds is not None else sorted({f for f, _ in ws.fold_sizes})
-    return run_parallel([lambda f=f: evaluate_fold(ws, f, QUICK) for f in chosen])
+    return run_parallel([lambda f=f: evaluate_fold(ws, f, replace(settings, seed=settings.seed + f)) for f in chosen])
 
 
 def _attributions(ws: Workspace, sample: int | None = None) -> DataFrame:
@@ -55,10 +57,10 @@ def attribution_analysis(spark: SparkSession, root: str) -> DataFrame:
     return EX.attribution_importance(saved)
 
 
-def tree_attributions_job(spark: SparkSession, root: str) -> DataFrame:
+def tree_attributions_job(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """Every last-fold evaluation user's exact attributions under that fold's main model, per class and feature, bias included."""
     ws = workspace(spark, root)
-    result = _fold_results(ws, [max(f for f, _ in ws.fold_sizes)])[0]
+    result = _fold_results(ws, [max(f for f, _ in ws.fold_sizes)], settings)[0]
     ev = ws.role(result.fold, "evaluation").select(ID, *ws.spec.columns)
     return tree_attributions(result.model, ev).withColumn("fold", F.lit(result.fold).cast("int"))
 
@@ -207,13 +209,8 @@ def error_analysis(spark: SparkSession, root: str) -> DataFrame:
     from retention.operators import errors as ER
     from retention.operators import metrics as MET
     from retention.plans.features import sources, user_features
-    from retention.plans.modeling import walk_forward_evaluation
 
-    run = latest_run(spark, root, "walk_forward_evaluation", "predictions")
-    if run is None:
-        walk_forward_evaluation(spark, root)
-        run = latest_run(spark, root, "walk_forward_evaluation", "predictions")
-    preds = spark.read.parquet(os.path.join(run, "predictions"))
+    preds = fold_predictions(spark, root)
     last = preds.agg(F.max("fold")).collect()[0][0]
     scored = preds.where(F.col("fold") == last).select(
         ID, "actual", F.col("adjusted_pred").alias("predicted"),

@@ -19,21 +19,16 @@ from retention.config import BoostSettings
 from retention.operators import decisions as DEC
 from retention.operators import metrics as MET
 from retention.operators import models as MD
+from retention.operators.segment_quality import segment_quality
 from retention.operators.prepare import FeatureSpec, align_schema, feature_spec, fill_features, select_feature_groups
 from retention.plans import cohorts as CO
 from retention.plans.features import first_properties, sources, user_features
-from retention.session import checkpoint_root, run_folder
+from retention.session import checkpoint_root, latest_run, run_folder
 from retention.sources.tables import SourceBundle
 
 ID, LABEL, SPLIT = config.ID_COL, config.LABEL_COL, config.SPLIT_COL
 CLASSES = config.CLASSES
 
-# Settings of the registered model jobs.  MLlib runs each boosting round as
-# several Spark jobs, so the sample-data jobs use a short schedule; the
-# library defaults (``config.MAIN_MODEL``) keep the full one.
-QUICK = BoostSettings(rounds=8, depth=4, rate=0.3, min_rows_per_leaf=5, patience=4)
-
-
 def run_parallel(tasks, workers: int = 4) -> list:
     """Run independent fits (folds, variants) as concurrent Spark jobs from driver threads; results keep task order.
 
@@ -107,12 +102,10 @@ def evaluate_fold(ws: Workspace, fold: int, settings: BoostSettings, spec: Featu
     train = ws.role(fold, "train").select(*cols)
     tuning = ws.role(fold, "tuning").select(*cols)
     evaluation = ws.role(fold, "evaluation").select(*cols)
-    model = MD.fit_boosted(train, spec, settings, rows=ws.fold_sizes.get((fold, "train")))
-    per_round = [(r["round"], r["weighted_f1"]) for r in MD.staged_scores(model, tuning).collect()]
-    best = MD.best_iteration(per_round, settings.patience)
+    model, scores, best = MD.fit_until_patience(train, tuning, spec, settings, ws.fold_sizes.get((fold, "train")), label)
     model.rounds = best
     tuned = {"not_churned": 1.0, "vol_churn": 1.0, "invol_churn": 1.0}
-    tuning_f1 = dict(per_round)[best]
+    tuning_f1 = scores.where(F.col("round") == best).collect()[0]["weighted_f1"]
     if adjust:
         row = DEC.tune_multipliers(model.predict_proba(tuning), label=label).collect()[0]
         tuned.update({"vol_churn": row["vol_multiplier"], "invol_churn": row["invol_multiplier"]})
@@ -145,7 +138,7 @@ def _prediction_rows(result: FoldResult, predicted: str = "raw_pred") -> DataFra
                                     F.col(predicted).alias("predicted"))
 
 
-def boosted_classifier(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
+def boosted_classifier(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """The main model fitted on the last fold's train role; probabilities and raw decisions on its evaluation role.
 
     The model is saved with its feature names and classes.
@@ -153,25 +146,24 @@ def boosted_classifier(spark: SparkSession, root: str, settings: BoostSettings =
     ws = workspace(spark, root)
     f = _last(ws)
     cols = [ID, LABEL, *ws.spec.columns]
-    model = MD.fit_boosted(ws.role(f, "train").select(*cols), ws.spec, settings, rows=ws.fold_sizes.get((f, "train")))
+    model = MD.fit_once(ws.role(f, "train").select(*cols), ws.spec, settings, ws.fold_sizes.get((f, "train")))
     MD.save_model(model, os.path.join(run_folder(spark, root, "boosted_classifier"), "model"))
     probs = model.predict_proba(ws.role(f, "evaluation").select(*cols))
     return DEC.raw_decision(probs).select(ID, F.col(LABEL).alias("actual"), "p_not_churned", "p_vol_churn", "p_invol_churn", "predicted")
 
 
-def best_iteration(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
-    """Tuning weighted F1 after every boosting round of the last fold's model, and the round early stopping keeps."""
+def best_iteration(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
+    """Tuning weighted F1 after every boosting round fitted for the last fold, and the round early stopping keeps."""
     ws = workspace(spark, root)
     f = _last(ws)
     cols = [ID, LABEL, *ws.spec.columns]
-    model = MD.fit_boosted(ws.role(f, "train").select(*cols), ws.spec, settings, rows=ws.fold_sizes.get((f, "train")))
-    staged = MD.staged_scores(model, ws.role(f, "tuning").select(*cols)).cache()
-    best = MD.best_iteration([(r["round"], r["weighted_f1"]) for r in staged.collect()], settings.patience)
+    train, tuning = (ws.role(f, r).select(*cols) for r in ("train", "tuning"))
+    _, staged, best = MD.fit_until_patience(train, tuning, ws.spec, settings, ws.fold_sizes.get((f, "train")))
     return staged.select(F.col("round").cast("int").alias("round"), "weighted_f1", "macro_f1", "accuracy",
                          (F.col("round") == best).alias("chosen"))
 
 
-def simple_baseline(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
+def simple_baseline(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """The main learner on the small feature group, early-stopped on tuning weighted F1."""
     ws = workspace(spark, root)
     spec = select_feature_groups(ws.spec, ["simple"])
@@ -190,7 +182,6 @@ def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 TREE_BASELINE = BoostSettings(rounds=180, depth=5, rate=0.08, l2=1.0, min_rows_per_leaf=30)
-QUICK_TREE = BoostSettings(rounds=8, depth=4, rate=0.3, l2=1.0, min_rows_per_leaf=30)
 
 
 def ordinal_frame(train: DataFrame, df: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame, FeatureSpec]:
@@ -208,7 +199,7 @@ def ordinal_frame(train: DataFrame, df: DataFrame, spec: FeatureSpec) -> tuple[D
     return encode(train), encode(df), FeatureSpec(spec.columns, ())
 
 
-def tree_baseline(spark: SparkSession, root: str, settings: BoostSettings = QUICK_TREE) -> DataFrame:
+def tree_baseline(spark: SparkSession, root: str, settings: BoostSettings = TREE_BASELINE) -> DataFrame:
     """Boosted trees on ordinal-coded features of the last fold."""
     ws = workspace(spark, root)
     f = _last(ws)
@@ -238,7 +229,7 @@ def walk_forward(ws: Workspace, settings: BoostSettings, spec: FeatureSpec | Non
     return rows, results
 
 
-def walk_forward_evaluation(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
+def walk_forward_evaluation(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """Main model on the three folds with raw and tuned decisions; writes predictions, confusion matrices and a summary."""
     ws = workspace(spark, root)
     metrics, results = walk_forward(ws, settings)
@@ -263,3 +254,26 @@ def walk_forward_evaluation(spark: SparkSession, root: str, settings: BoostSetti
         "fold int, train_rows long, tuning_rows long, evaluation_rows long",
     )
     return metrics.drop("users").join(sizes, "fold")
+
+
+def fold_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The saved predictions of the walk-forward evaluation, which runs first if there are none for these tables."""
+    if latest_run(spark, root, "walk_forward_evaluation", "summary") is None:
+        walk_forward_evaluation(spark, root)
+    return spark.read.parquet(os.path.join(latest_run(spark, root, "walk_forward_evaluation", "summary"), "predictions"))
+
+
+def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The main model's prediction for every evaluation user of the three folds, with both decisions."""
+    return fold_predictions(spark, root).select(
+        F.col("fold").cast("int").alias("fold"), ID, "actual", F.col("raw_pred").alias("raw_predicted"), F.col("adjusted_pred").alias("adjusted_predicted"),
+        *[F.col(f"p_{c}").alias(f"prob_{c}") for c in CLASSES], *[f"score_{c}" for c in CLASSES])
+
+
+def segment_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the last fold's adjusted predictions per plan, country and channel, class by class."""
+    predictions = fold_predictions(spark, root)
+    last = predictions.agg(F.max("fold")).collect()[0][0]
+    scored = predictions.where(F.col("fold") == last).select(ID, "actual", F.col("adjusted_pred").alias("predicted"))
+    profiles = first_properties(sources(spark, root)).select(ID, *config.PROFILE_CATEGORIES)
+    return segment_quality(scored.join(profiles, ID, "left"), config.PROFILE_CATEGORIES)

@@ -22,7 +22,7 @@ from retention.operators import metrics as MET
 from retention.operators import models as MD
 from retention.operators.prepare import select_feature_groups
 from retention.plans.features import sources
-from retention.plans.modeling import QUICK, QUICK_TREE, Workspace, evaluate_fold, ordinal_frame, run_folder, run_parallel, workspace
+from retention.plans.modeling import TREE_BASELINE, Workspace, evaluate_fold, ordinal_frame, run_folder, run_parallel, workspace
 from retention.session import latest_run
 
 ID, LABEL = config.ID_COL, config.LABEL_COL
@@ -71,7 +71,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def ablation_study(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
+def ablation_study(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """Eleven feature-set variants on folds 0 and 1; only ``all_adjusted`` applies tuned multipliers."""
     ws = workspace(spark, root)
 
@@ -105,13 +105,13 @@ def _windows(spark: SparkSession, root: str, windows, folds, settings: BoostSett
     return _union(run_parallel([task(d, f) for d in windows for f in folds]))
 
 
-def observation_window_study(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
+def observation_window_study(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """Features rebuilt for 1, 3, 7 and 14-day windows, evaluated with adjusted decisions on folds 0 and 1."""
     out = _windows(spark, root, (1, 3, 7, 14), STUDY_FOLDS, settings).drop("evaluation_rows")
     return _write(spark, root, "observation_window_study", out, ["window_days"])
 
 
-def challenger_window_evaluation(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
+def challenger_window_evaluation(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """The 3-day window against the 14-day window, once, on the last fold."""
     out = _windows(spark, root, (3, 14), (2,), settings).drop("fold")
     folder = run_folder(spark, root, "challenger_window_evaluation")
@@ -119,7 +119,7 @@ def challenger_window_evaluation(spark: SparkSession, root: str, settings: Boost
     return spark.read.parquet(os.path.join(folder, "summary"))
 
 
-def seed_ensemble_study(spark: SparkSession, root: str, settings: BoostSettings = QUICK,
+def seed_ensemble_study(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL,
                         seeds=config.ENSEMBLE_SEEDS) -> DataFrame:
     """One seed against the mean of three seeds; rows are subsampled so that seeds matter."""
     ws = workspace(spark, root)
@@ -148,18 +148,7 @@ def seed_ensemble_study(spark: SparkSession, root: str, settings: BoostSettings
     return _write(spark, root, "seed_ensemble_study", _union(parts), ["variant"])
 
 
-def screen_settings(quick: bool = True) -> dict[str, BoostSettings]:
-    """The four named settings; ``quick`` shortens the schedule and depth by the same amount for every setting."""
-    out = {}
-    for name, s in config.SCREEN_SETTINGS.items():
-        if quick:
-            s = BoostSettings(**{**s.__dict__, "rounds": min(s.rounds, QUICK.rounds), "depth": max(2, s.depth - 3),
-                                 "rate": s.rate * 5, "patience": QUICK.patience})
-        out[name] = s
-    return out
-
-
-def hyperparameter_screen(spark: SparkSession, root: str, quick: bool = True) -> DataFrame:
+def hyperparameter_screen(spark: SparkSession, root: str) -> DataFrame:
     """Four named settings on folds 0 and 1 with rounds picked on tuning and adjusted decisions."""
     ws = workspace(spark, root)
 
@@ -171,7 +160,7 @@ def hyperparameter_screen(spark: SparkSession, root: str, quick: bool = True) ->
                 "weighted_f1", "macro_f1", "accuracy")
         return run
 
-    parts = run_parallel([task(n, s, f) for n, s in screen_settings(quick).items() for f in STUDY_FOLDS])
+    parts = run_parallel([task(n, s, f) for n, s in config.SCREEN_SETTINGS.items() for f in STUDY_FOLDS])
     return _write(spark, root, "hyperparameter_screen", _union(parts), ["setting"])
 
 
@@ -182,7 +171,7 @@ def _eval_metrics(pred: DataFrame, model: str, fold: int, predicted: str = "pred
         F.col("users").alias("evaluation_rows"))
 
 
-def baseline_metrics(ws: Workspace, models=None, settings: BoostSettings = QUICK) -> DataFrame:
+def baseline_metrics(ws: Workspace, models=None, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     wanted = set(models or ("majority", "stratified", "logistic", "tree", "simple_boosted", "raw_argmax", "tuning_selected_adjustment"))
     folds = sorted({f for f, _ in ws.fold_sizes})
     return _union([p for ps in run_parallel([lambda f=f: _fold_baselines(ws, f, wanted, settings) for f in folds]) for p in ps])
@@ -202,7 +191,7 @@ def _fold_baselines(ws: Workspace, f: int, wanted: set, settings: BoostSettings)
         parts.append(_eval_metrics(DEC.raw_decision(lm.predict_proba(ev)), "logistic", f, actual=LABEL))
     if "tree" in wanted:
         tr, te, spec = ordinal_frame(train, ev, ws.spec)
-        tm = MD.fit_boosted(tr, spec, QUICK_TREE)
+        tm = MD.fit_once(tr, spec, TREE_BASELINE)
         parts.append(_eval_metrics(DEC.raw_decision(tm.predict_proba(te)), "tree", f, actual=LABEL))
     if "simple_boosted" in wanted:
         res = evaluate_fold(ws, f, settings, select_feature_groups(ws.spec, ["simple"]), adjust=False)
@@ -237,7 +226,7 @@ def _store_metrics(spark: SparkSession, root: str, fresh: DataFrame) -> DataFram
     return out
 
 
-def compare_baselines(spark: SparkSession, root: str, settings: BoostSettings = QUICK) -> DataFrame:
+def compare_baselines(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
     """Baselines next to the main model on the three folds; stored by upsert with a summary ranked by mean weighted F1."""
     ws = workspace(spark, root)
     return _store_metrics(spark, root, baseline_metrics(ws, settings=settings))

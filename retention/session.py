@@ -11,6 +11,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Changes when saved runs of an older version must not be read any more.
+RUN_FORMAT = "2"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session zone to UTC and keep adaptive execution on.
 
@@ -46,8 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, root: str, job: str) -> str:
-    """The folder holding every run of ``job`` over the tables under ``root``, in the shared checkpoint folder."""
-    digest = hashlib.sha256(os.path.abspath(root).encode()).hexdigest()[:16]
+    """The folder holding every run of ``job`` over the tables under ``root`` as they are now, in the shared checkpoint folder.
+
+    A table that was written anew has another size or time, so runs over the older one are no longer found.
+    """
+    fs, path = _fs(spark, root)
+    files = sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(path)) if fs.exists(path) else []
+    digest = hashlib.sha256("\n".join([RUN_FORMAT, str(fs.makeQualified(path)), *files]).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "retention_runs", digest, job)
 
 

@@ -109,3 +109,20 @@ def test_permutation_importance_ranks_planted_feature(spark, planted):
     assert set(perm) == set(SPEC.columns)
     assert max(perm, key=perm.get) in ("failures", "cost")
     assert abs(perm["noise"]) < perm["failures"]
+
+
+def test_a_fit_is_reused_until_its_rows_change(spark, planted):
+    settings = BoostSettings(rounds=2, depth=2, rate=0.3)
+    first = MD.fit_once(planted, SPEC, settings)
+    assert MD.fit_once(planted.orderBy("noise"), SPEC, settings).path == first.path
+    changed = planted.withColumn("cost", F.when(F.col("user_id") == "u00007", 99.0).otherwise(F.col("cost")))
+    assert MD.fit_once(changed, SPEC, settings).path != first.path
+
+
+def test_short_fit_gives_the_round_of_the_whole_schedule(spark, planted):
+    settings = BoostSettings(rounds=12, depth=2, rate=0.3, patience=2)
+    whole = [tuple(r) for r in MD.staged_scores(MD.fit_boosted(planted, SPEC, settings), planted).orderBy("round").collect()]
+    model, scores, best = MD.fit_until_patience(planted, planted, SPEC, settings)
+    found = [tuple(r) for r in scores.orderBy("round").collect()]
+    assert found == whole[: len(found)] and model.fitted_rounds == len(found)
+    assert best == MD.best_iteration([r[:2] for r in whole], settings.patience)
