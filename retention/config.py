@@ -171,12 +171,7 @@ FDR_ALPHA = 0.05
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Settings of the main boosted-tree learner.
-
-    ``l2`` and ``random_strength`` have no counterpart in MLlib's trees; they
-    are kept so that named settings stay comparable, and ``min_rows_per_leaf``
-    and ``subsample`` are the knobs MLlib offers instead.
-    """
+    """Settings of the boosted trees; ``random_strength`` scales the noise on split scores."""
 
     rounds: int = 650
     depth: int = 7
@@ -185,13 +180,16 @@ class BoostSettings:
     random_strength: float = 0.5
     min_rows_per_leaf: int = 1
     subsample: float = 1.0
-    max_bins: int = 64
+    max_bins: int = 32
     patience: int = 80
     seed: int = 42
 
 
 MAIN_MODEL = BoostSettings()
 
+# Most labelled rows that one boosted fit learns from.
+FIT_ROWS = 100_000
+
 # Named settings screened against each other.
 SCREEN_SETTINGS = {
     "current": BoostSettings(rounds=300, depth=7, rate=0.06, l2=5.0, random_strength=0.5, patience=60),
@@ -201,7 +199,6 @@ SCREEN_SETTINGS = {
 }
 
 ENSEMBLE_SEEDS = (42, 139, 236)
-STUDY_MAX_ROUNDS = 300
 REFIT_MIN_ROUNDS = 120
 
 

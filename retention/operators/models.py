@@ -1,15 +1,9 @@
-"""Churn classifiers on MLlib: one-vs-rest boosted trees, a logistic baseline and an ordinal-tree baseline.
-
-MLlib's gradient-boosted trees are binary, so the multiclass model fits one
-binary model per class (concurrently, from separate driver threads) and
-normalizes their probabilities.  Categorical inputs are pooled to a bounded
-set of training levels and indexed, so trees split on them as categories.
-
-Per-round ("staged") scores come from the fitted trees themselves: each
-tree's leaf values are read from the saved model, and a row's score after
-r rounds is the weighted sum of the values of the leaves it falls into in
-the first r trees.  That lets early stopping pick a round on the tuning
-cohort without refitting.
+"""Churn classifiers: boosted trees, fitted many at a time, and a logistic baseline on MLlib.
+
+A boosted fit runs in one task over a bounded number of labelled rows
+(``config.FIT_ROWS``); scoring covers every row where it sits.  A row's score
+after r rounds is the sum over its first r trees, so early stopping picks a
+round on the tuning cohort without refitting.
 """
 
 from __future__ import annotations
@@ -19,19 +13,20 @@ import json
 import os
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention import config
 from retention.config import BoostSettings
-from retention.operators.decisions import raw_decision
+from retention.operators import boosting
 from retention.operators.metrics import confusion_counts, metrics_from_counts
 from retention.operators.prepare import FeatureSpec
 from retention.session import checkpoint_root, list_folders, path_exists
@@ -40,6 +35,9 @@ ID, LABEL = config.ID_COL, config.LABEL_COL
 CLASSES = config.CLASSES
 OTHER = "__other__"
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(boosting)
+
 
 class ModelMismatch(ValueError):
     pass
@@ -83,177 +81,59 @@ def pool_levels(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
 class BoostedModel:
     spec: FeatureSpec
     classes: tuple[str, ...]
-    levels: dict[str, list[str]]
-    encoder: PipelineModel
-    members: dict[str, GBTClassificationModel]
+    trees: boosting.Ensemble
     settings: BoostSettings
     rounds: int | None = None
     path: str | None = None
-    leaf_tables: dict = field(default_factory=dict)
 
     @property
     def fitted_rounds(self) -> int:
-        return min(m.getNumTrees for m in self.members.values())
+        return self.trees.rounds
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        return self.encoder.transform(pool_levels(df, self.levels))
+    def predict_proba(self, df: DataFrame, rounds: int | None = None, keep: Sequence[str] = (ID, LABEL)) -> DataFrame:
+        """``p_<class>`` per row, adding up to 1, using the first ``rounds`` trees (default: the chosen count)."""
+        trees, r = self.trees, rounds if rounds is not None else self.rounds
 
-    def _member_outputs(self, encoded: DataFrame, leaves: bool = False) -> DataFrame:
-        out = encoded
-        for c, m in self.members.items():
-            m = m.copy()
-            m.setFeaturesCol("features").setRawPredictionCol(f"_raw_{c}").setProbabilityCol(f"_prob_{c}").setPredictionCol(f"_pred_{c}")
-            m.setLeafCol(f"_leaf_{c}" if leaves else "")
-            out = m.transform(out)
-        return out
+        @F.pandas_udf("array<double>")
+        def probabilities(rows: pd.DataFrame) -> pd.Series:
+            return pd.Series(list(trees.probabilities(rows, r)))
 
-    def predict_proba(self, df: DataFrame, rounds: int | None = None, keep: Sequence[str] = (ID, LABEL)) -> DataFrame:
-        """``p_<class>`` per row, normalized over classes, using the first ``rounds`` trees (default: the chosen count)."""
-        r = rounds if rounds is not None else self.rounds
-        encoded = self.encode(df)
         kept = [k for k in keep if k in df.columns]
-        if r is None or r >= self.fitted_rounds:
-            out = self._member_outputs(encoded)
-            margins = {c: vector_to_array(F.col(f"_raw_{c}"))[1] for c in self.classes}
-            return _normalized(out.select(*kept, *[margins[c].alias(f"_m_{c}") for c in self.classes]), self.classes, kept)
-        # The first r trees: each row adds up its leaves' values inside one projection, no shuffle.
-        out = self._member_outputs(encoded, leaves=True)
-        margins = {c: F.aggregate(F.slice(self._leaf_value_array(c), 1, r), F.lit(0.0), lambda acc, v: acc + v) for c in self.classes}
-        return _normalized(out.select(*kept, *[margins[c].alias(f"_m_{c}") for c in self.classes]), self.classes, kept)
-
-    def leaf_values(self) -> dict[str, tuple[int, list[float]]]:
-        """Per class: (leaf slots per tree, weighted leaf values tree after tree); bounded by rounds x 2^depth."""
-        flat = self.leaf_tables.get("flat")
-        if flat is None:
-            table = self.leaf_tables.get("all")
-            if table is None:
-                table = self.leaf_tables["all"] = self.leaf_table()
-            cells: dict[str, dict[tuple[int, int], float]] = {c: {} for c in self.classes}
-            for row in table.collect():
-                cells[row["class"]][(row["tree"], row["leaf"])] = row["value"]
-            flat = {}
-            for c, cell in cells.items():
-                width = max(leaf for _, leaf in cell) + 1
-                trees = max(tree for tree, _ in cell) + 1
-                flat[c] = (width, [cell.get((t, k), 0.0) for t in range(trees) for k in range(width)])
-            self.leaf_tables["flat"] = flat
-        return flat
-
-    def leaf_table(self) -> DataFrame:
-        """(class, tree, leaf, weighted value) for every leaf of every member; size is bounded by rounds x 2^depth."""
-        spark = _session()
-        path = self.save_members()
-        parts = []
-        for c in self.classes:
-            data = spark.read.parquet(os.path.join(path, f"member_{c}", "data"))
-            weights = [float(x) for x in self.members[c].treeWeights]
-            wt = spark.createDataFrame([(i, w) for i, w in enumerate(weights)], "treeID int, weight double")
-            leaves = data.where(F.col("nodeData.leftChild") == -1).select(
-                "treeID", F.col("nodeData.id").alias("_nid"), F.col("nodeData.prediction").alias("_v")
-            )
-            leaves = leaves.withColumn("leaf", (F.row_number().over(Window.partitionBy("treeID").orderBy("_nid")) - 1).cast("int"))
-            parts.append(
-                leaves.join(wt, "treeID").select(
-                    F.lit(c).alias("class"), F.col("treeID").alias("tree"), "leaf", (F.col("_v") * F.col("weight")).alias("value")
-                )
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.cache()
-
-    def staged_margins(self, encoded: DataFrame, keep: Sequence[str], max_round: int | None = None) -> DataFrame:
-        """(keep..., round, _m_<class>...) for rounds 1..max_round: cumulative leaf values per class."""
-        out = self._member_outputs(encoded, leaves=True)
-        per_class = None
-        for c in self.classes:
-            part = out.select(*keep, F.lit(c).alias("class"), F.posexplode(vector_to_array(F.col(f"_leaf_{c}"))).alias("tree", "leaf"))
-            per_class = part if per_class is None else per_class.unionByName(part)
-        per_class = per_class.withColumn("leaf", F.col("leaf").cast("int"))
-        if max_round is not None:
-            per_class = per_class.where(F.col("tree") < max_round)
-        table = self.leaf_tables.get("all")
-        if table is None:
-            table = self.leaf_table()
-            self.leaf_tables["all"] = table
-        valued = per_class.join(F.broadcast(table), ["class", "tree", "leaf"], "left")
-        w = Window.partitionBy(*keep, "class").orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = valued.withColumn("margin", F.sum("value").over(w)).withColumn("round", F.col("tree") + 1)
-        return running.groupBy(*keep, "round").pivot("class", list(self.classes)).agg(F.first("margin")).select(
-            *keep, "round", *[F.col(c).alias(f"_m_{c}") for c in self.classes]
-        )
+        scored = df.select(*kept, probabilities(F.struct(*self.spec.columns)).alias("_p"))
+        return scored.select(*kept, *[F.col("_p")[trees.classes.index(c)].alias(f"p_{c}") for c in self.classes])
 
-    def staged_counts(self, encoded: DataFrame, label: str, classes: Sequence[str] | None = None) -> DataFrame:
+    def staged_counts(self, df: DataFrame, label: str = LABEL) -> DataFrame:
         """(round, actual, predicted, n): raw-decision counts after every fitted round, summed over the rows.
 
-        Each row's cumulative margins need only that row, so they are
-        computed where the row sits, in Arrow batches, and every batch emits
-        its own small count table; only those counts (rounds x classes^2 per
-        batch) are shuffled.  ``actual`` is null for labels outside the class
-        list; ties go to the alphabetically first class, as in decisions.
+        Rows are decided where they sit; every batch emits its own small
+        count table, and only those counts (rounds x classes^2 per batch)
+        are shuffled.  ``actual`` is null for labels outside the class list;
+        ties go to the alphabetically first class, as in decisions.
         """
-        classes = list(classes or self.classes)
-        order = sorted(classes)
-        out = self._member_outputs(encoded, leaves=True)
-        picked = {c: self._leaf_value_array(c) for c in classes}
-        rows = out.select(F.col(label).cast("string").alias("_y"), *[picked[c].alias(f"_v{k}") for k, c in enumerate(order)])
-        n_cls = len(order)
+        trees = self.trees
 
         def count(batches):
             import numpy as np
-            import pandas as pd
 
+            k = len(trees.classes)
             for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                actual = pdf["_y"].map({c: k for k, c in enumerate(order)}).fillna(n_cls).to_numpy().astype(np.int64)
-                rounds = len(pdf["_v0"].iloc[0])
-                total = np.zeros((rounds, (n_cls + 1) * n_cls), dtype=np.int64)
-                step = max(1, 4_000_000 // max(1, rounds * n_cls))
-                for lo in range(0, len(pdf), step):
-                    part = slice(lo, lo + step)
-                    probs = []
-                    for k in range(n_cls):
-                        margin = np.cumsum(np.stack(pdf[f"_v{k}"].iloc[part].to_numpy()).astype(np.float64), axis=1)
-                        probs.append(1.0 / (1.0 + np.exp(-2.0 * margin)))
-                    norm = sum(probs, np.zeros_like(probs[0]))
-                    pred = np.argmax(np.stack([p / norm for p in probs]), axis=0)  # (rows, rounds), first maximum wins
-                    cell = actual[part][:, None] * n_cls + pred
-                    for r in range(rounds):
-                        total[r] += np.bincount(cell[:, r], minlength=(n_cls + 1) * n_cls)
-                r_idx, c_idx = np.nonzero(total)
+                actual = pdf["_y"].map({c: i for i, c in enumerate(trees.classes)}).fillna(k).to_numpy(dtype=np.int64)
+                total = np.zeros((trees.rounds, (k + 1) * k), dtype=np.int64)
+                for part, decided in trees.staged_decisions(pdf):
+                    cell = actual[part][:, None] * k + decided + np.arange(trees.rounds) * total.shape[1]
+                    total += np.bincount(cell.ravel(), minlength=total.size).reshape(total.shape)
+                rounds, cells = np.nonzero(total)
                 yield pd.DataFrame({
-                    "round": (r_idx + 1).astype(np.int32),
-                    "actual": [order[c // n_cls] if c // n_cls < n_cls else None for c in c_idx],
-                    "predicted": [order[c % n_cls] for c in c_idx],
-                    "n": total[r_idx, c_idx],
+                    "round": (rounds + 1).astype(np.int32),
+                    "actual": [trees.classes[c // k] if c // k < k else None for c in cells],
+                    "predicted": [trees.classes[c % k] for c in cells],
+                    "n": total[rounds, cells],
                 })
 
+        rows = df.select(F.col(label).cast("string").alias("_y"), *self.spec.columns)
         counts = rows.mapInPandas(count, "round int, actual string, predicted string, n long")
         return counts.groupBy("round", "actual", "predicted").agg(F.sum("n").alias("n"))
 
-    def _leaf_value_array(self, c: str) -> Column:
-        """Per row: the weighted value of the leaf it reaches in every fitted tree of member ``c``."""
-        width, values = self.leaf_values()[c]
-        table = F.from_json(F.lit(json.dumps(values)), "array<double>")  # folded into one literal
-        return F.transform(vector_to_array(F.col(f"_leaf_{c}")), lambda leaf, i: F.element_at(table, i * width + leaf.cast("int") + 1))
-
-    def save_members(self) -> str:
-        if self.path is None:
-            spark = _session()
-            self.path = os.path.join(checkpoint_root(spark), "models", uuid.uuid4().hex)
-            for c, m in self.members.items():
-                m.write().save(os.path.join(self.path, f"member_{c}"))
-        return self.path
-
-
-def _normalized(df: DataFrame, classes: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Binary margins to probabilities (logistic of twice the margin), normalized to sum to 1."""
-    probs = {c: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col(f"_m_{c}"))) for c in classes}
-    total = sum(probs.values(), F.lit(0.0))
-    extra = [c for c in df.columns if c not in keep and not c.startswith("_m_")]
-    return df.select(*keep, *extra, *[(probs[c] / total).alias(f"p_{c}") for c in classes])
-
 
 def fit_boosted(
     train: DataFrame,
@@ -262,55 +142,35 @@ def fit_boosted(
     classes: Sequence[str] = CLASSES,
     label: str = LABEL,
     rows: int | None = None,
+    max_rows: int = config.FIT_ROWS,
 ) -> BoostedModel:
-    """One binary boosted-tree model per class on the filled features of ``train``.
+    """Boosted trees over all classes, learned from the rows of ``train`` whose label is one of ``classes``.
 
-    Only rows whose label is one of ``classes`` are learned from; a run that
-    tolerates bad labels (counted by the dataset checks) leaves them out here.
+    Up to ``max_rows`` labelled rows are learned from as they are; of more,
+    a sample of about that size, chosen by a hash of the row.  Text levels
+    are never pooled.  ``rows`` spares a count where the caller knows it.
     """
-    train = train.where(F.col(label).isin(*classes))
-    max_levels = max(2, settings.max_bins - 2)
-    levels = fit_levels(train, spec.categorical, max_levels)
-    pooled = pool_levels(train, levels)
-    # One indexer over all categorical columns: a single pass over the training rows.
-    stages = (
-        [StringIndexer(inputCols=list(spec.categorical), outputCols=[f"_ix_{c}" for c in spec.categorical],
-                       handleInvalid="keep", stringOrderType="alphabetAsc")]
-        if spec.categorical else []
-    )
-    inputs = [f"_ix_{c}" if c in spec.categorical else c for c in spec.columns]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
-    encoder = Pipeline(stages=stages).fit(pooled)
-    encoded = encoder.transform(pooled).select(label, "features")
-    n = rows if rows is not None else encoded.count()
-    encoded = _partitioned(encoded, n).cache()
-    bins = max(settings.max_bins, max([len(v) for v in levels.values()] + [0]) + 2)
-
-    def fit_one(c: str) -> tuple[str, GBTClassificationModel]:
-        gbt = GBTClassifier(
-            featuresCol="features",
-            labelCol="_y",
-            maxIter=settings.rounds,
-            maxDepth=settings.depth,
-            stepSize=settings.rate,
-            seed=settings.seed,
-            minInstancesPerNode=settings.min_rows_per_leaf,
-            subsamplingRate=settings.subsample,
-            maxBins=bins,
-        )
-        return c, gbt.fit(encoded.withColumn("_y", (F.col(label) == c).cast("double")))
+    mark = F.xxhash64(*[c for c in (ID,) if c in train.columns], label, *spec.columns)
+    known = train.where(F.col(label).isin(*classes)).select(F.col(label).alias("_y"), mark.alias("_mark"), *spec.columns)
+    rows = known.count() if rows is None or rows > max_rows else rows
+    if rows > max_rows:
+        known = known.where(F.pmod(F.xxhash64("_mark"), F.lit(1_000_000)) < int(1_000_000 * max_rows / rows))
+    columns, categorical, order, chosen = list(spec.columns), list(spec.categorical), sorted(classes), dict(settings.__dict__)
 
-    with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-        members = dict(pool.map(fit_one, classes))
-    encoded.unpersist()
-    return BoostedModel(spec, tuple(classes), levels, encoder, members, settings)
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_mark", kind="stable", ignore_index=True)
+        return pd.DataFrame([boosting.fit_ensemble(pdf, "_y", columns, categorical, order, chosen).pack()], columns=["names", "arrays"])
 
+    fitted = known.groupBy().applyInPandas(fit, "names string, arrays binary").collect()
+    if not fitted:
+        raise ValueError("no labelled rows to learn from")
+    return BoostedModel(spec, tuple(classes), boosting.Ensemble.unpack(*fitted[0]), settings)
 
-def staged_scores(model: BoostedModel, tuning: DataFrame, label: str = LABEL, classes: Sequence[str] = CLASSES) -> DataFrame:
+
+def staged_scores(model: BoostedModel, tuning: DataFrame, label: str = LABEL) -> DataFrame:
     """Weighted F1 of raw decisions on ``tuning`` after every round: one row per round."""
-    staged = model.staged_counts(model.encode(tuning), label, classes)
-    counts = confusion_counts(staged, "actual", "predicted", ["round"], classes, weight=F.col("n"))
-    return metrics_from_counts(counts, classes).select("round", "weighted_f1", "macro_f1", "accuracy")
+    counts = confusion_counts(model.staged_counts(tuning, label), "actual", "predicted", ["round"], model.classes, weight=F.col("n"))
+    return metrics_from_counts(counts, model.classes).select("round", "weighted_f1", "macro_f1", "accuracy")
 
 
 def best_iteration(per_round: Sequence[tuple[int, float]], patience: int) -> int:
@@ -374,20 +234,17 @@ def fit_impute_medians(train: DataFrame, numeric: Sequence[str]) -> dict:
 
 # ------------------------------------------------------------------ persistence
 def save_model(model: BoostedModel, path: str, multipliers: dict | None = None, extra: dict | None = None) -> None:
-    """Encoder, members and a manifest with the feature list, classes, levels, rounds and multipliers."""
-    model.encoder.write().save(os.path.join(path, "encoder"))
-    for c, m in model.members.items():
-        m.write().save(os.path.join(path, f"member_{c}"))
+    """The trees and a manifest with the feature list, classes, rounds and multipliers; the manifest is written last."""
+    spark = _session()
+    spark.createDataFrame([model.trees.pack()], "names string, arrays binary").coalesce(1).write.parquet(os.path.join(path, "trees"))
     manifest = {
         "spec": json.loads(model.spec.to_json()),
         "classes": list(model.classes),
-        "levels": model.levels,
         "rounds": model.rounds,
         "settings": model.settings.__dict__,
         "multipliers": multipliers or {},
         **(extra or {}),
     }
-    spark = _session()
     spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.text(
         os.path.join(path, "manifest")
     )
@@ -401,23 +258,17 @@ def load_model(path: str, expected: FeatureSpec | None = None) -> tuple[BoostedM
     spec = FeatureSpec(tuple(manifest["spec"]["columns"]), tuple(manifest["spec"]["categorical"]))
     if expected is not None and spec.columns != expected.columns:
         raise ModelMismatch("saved model features differ from the feature list in name or order")
-    classes = tuple(manifest["classes"])
-    members = {c: GBTClassificationModel.load(os.path.join(path, f"member_{c}")) for c in classes}
-    encoder = PipelineModel.load(os.path.join(path, "encoder"))
-    model = BoostedModel(spec, classes, manifest["levels"], encoder, members, BoostSettings(**manifest["settings"]), manifest["rounds"], path)
+    trees = boosting.Ensemble.unpack(*spark.read.parquet(os.path.join(path, "trees")).select("names", "arrays").collect()[0])
+    model = BoostedModel(spec, tuple(manifest["classes"]), trees, BoostSettings(**manifest["settings"]), manifest["rounds"], path)
     return model, manifest
 
 
 def feature_importance(model: BoostedModel) -> DataFrame:
-    """The members' own split importances, averaged over classes, per feature, descending."""
-    spark = _session()
-    names = list(model.spec.columns)
-    rows = []
-    for c, m in model.members.items():
-        imp = m.featureImportances.toArray()
-        rows += [(c, names[i], float(imp[i])) for i in range(len(names))]
-    df = spark.createDataFrame(rows, "class string, feature string, importance double")
-    return df.groupBy("feature").agg(F.avg("importance").alias("importance")).orderBy(F.desc("importance"), "feature")
+    """Every feature's share of the gain of all splits, descending."""
+    trees = model.trees
+    gains = pd.Series(trees.gains).groupby(trees.owners).sum()
+    rows = [(c, float(g / (gains.sum() or 1.0))) for c, g in zip(trees.columns, gains)]
+    return _session().createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")
 
 
 # ------------------------------------------------------------------ logistic baseline

@@ -29,7 +29,7 @@ from retention.sources.tables import SourceBundle
 ID, LABEL, SPLIT = config.ID_COL, config.LABEL_COL, config.SPLIT_COL
 CLASSES = config.CLASSES
 
-def run_parallel(tasks, workers: int = 4) -> list:
+def run_parallel(tasks, workers: int = 8) -> list:
     """Run independent fits (folds, variants) as concurrent Spark jobs from driver threads; results keep task order.
 
     Small cohorts leave most executor slots idle during a single fit, so
@@ -181,7 +181,8 @@ def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
     return DEC.raw_decision(probs).select(ID, F.col(LABEL).alias("actual"), "p_not_churned", "p_vol_churn", "p_invol_churn", "predicted")
 
 
-TREE_BASELINE = BoostSettings(rounds=180, depth=5, rate=0.08, l2=1.0, min_rows_per_leaf=30)
+# Four levels make 16 leaves at most.
+TREE_BASELINE = BoostSettings(rounds=180, depth=4, rate=0.08, l2=1.0, random_strength=0.0, min_rows_per_leaf=30)
 
 
 def ordinal_frame(train: DataFrame, df: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame, FeatureSpec]:

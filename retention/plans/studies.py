@@ -10,6 +10,7 @@ is missing).
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,17 +122,16 @@ def challenger_window_evaluation(spark: SparkSession, root: str, settings: Boost
 
 def seed_ensemble_study(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL,
                         seeds=config.ENSEMBLE_SEEDS) -> DataFrame:
-    """One seed against the mean of three seeds; rows are subsampled so that seeds matter."""
+    """The main model with one seed against the mean of three seeds."""
     ws = workspace(spark, root)
-    sub = BoostSettings(**{**settings.__dict__, "subsample": 0.8})
     parts = []
     for f in STUDY_FOLDS:
         cols = [ID, LABEL, *ws.spec.columns]
         tuning = ws.role(f, "tuning").select(*cols)
         evaluation = ws.role(f, "evaluation").select(*cols)
         tune_probs, eval_probs = [], []
-        for s in seeds:
-            res = evaluate_fold(ws, f, BoostSettings(**{**sub.__dict__, "seed": s}), adjust=(s == seeds[0]))
+        fits = run_parallel([lambda s=s: evaluate_fold(ws, f, replace(settings, seed=s), adjust=(s == seeds[0])) for s in seeds])
+        for s, res in zip(seeds, fits):
             if s == seeds[0]:
                 parts.append(_metrics_row(res, f, "adjusted_pred").select(F.lit("single_seed").alias("variant"), "fold", "weighted_f1", "macro_f1", "accuracy"))
             tune_probs.append(res.model.predict_proba(tuning))

@@ -46,14 +46,35 @@ def test_boosted_probabilities_and_staged_scores(spark, planted):
     # The staged score after the last round equals the full model's score.
     staged = model.predict_proba(planted, rounds=4).join(model.predict_proba(planted, rounds=None), "user_id")
     assert staged.count() == 1200
-    rounds = MD.staged_scores(model, planted).collect()
-    assert sorted(r["round"] for r in rounds) == [1, 2, 3, 4, 5]
-    last = model.staged_margins(model.encode(planted), ["user_id"], max_round=5).where("round = 5")
-    full = model._member_outputs(model.encode(planted)).select("user_id", *[
-        __import__("pyspark.ml.functions", fromlist=["vector_to_array"]).vector_to_array(F.col(f"_raw_{c}"))[1].alias(f"full_{c}")
-        for c in model.classes])
-    diff = last.join(full, "user_id").select(*[F.abs(F.col(f"_m_{c}") - F.col(f"full_{c}")).alias(c) for c in model.classes])
-    assert max(max(r) for r in diff.collect()) < 1e-9
+    rounds = {r["round"]: r["accuracy"] for r in MD.staged_scores(model, planted).collect()}
+    assert sorted(rounds) == [1, 2, 3, 4, 5]
+    for r, accuracy in rounds.items():
+        decided = DEC.raw_decision(model.predict_proba(planted, rounds=r))
+        assert MET.metric_record(decided).collect()[0]["accuracy"] == pytest.approx(accuracy, abs=1e-12)
+
+
+def test_rare_levels_count_and_unseen_ones_get_the_overall_share(spark):
+    rows = spark.range(5000).select(
+        F.format_string("u%05d", "id").alias("user_id"), F.format_string("bank %03d", F.col("id") % 500).alias("bank"),
+        F.when(F.col("id") % 500 >= 250, "vol_churn").otherwise("not_churned").alias("churn_status"))
+    spec = FeatureSpec(("bank",), ("bank",))
+    model = MD.fit_boosted(rows, spec, BoostSettings(rounds=20, depth=2, rate=0.3))
+    asked = spark.createDataFrame([("a", "bank 399"), ("b", "bank 001"), ("c", "no such bank"), ("d", None)], "user_id string, bank string")
+    p = {r["user_id"]: r["p_vol_churn"] for r in model.predict_proba(asked).collect()}
+    assert p["a"] > 0.8 and p["b"] < 0.2 and p["c"] == p["d"]
+
+
+def test_a_fit_beyond_its_row_limit_learns_from_a_sample(spark, planted):
+    settings = BoostSettings(rounds=10, depth=3, rate=0.3)
+    model = MD.fit_boosted(planted, SPEC, settings, max_rows=400)
+    assert 300 < model.trees.covers[0].sum() < 500
+    assert MD.fit_boosted(planted, SPEC, settings).trees.covers[0].sum() == 1200
+    assert MET.metric_record(DEC.raw_decision(model.predict_proba(planted))).collect()[0]["accuracy"] > 0.9
+
+
+def test_no_leaf_is_smaller_than_asked(spark, planted):
+    covers = MD.fit_boosted(planted, SPEC, BoostSettings(rounds=10, depth=4, min_rows_per_leaf=30)).trees.covers
+    assert covers[covers > 0].min() >= 30
 
 
 def test_best_iteration_patience():
