@@ -1,4 +1,4 @@
-"""Encoders fitted on training users only: vocabularies, ordinal codes, imputation and scaling.
+"""Encoders fitted on training users only: vocabularies, ordinal codes and imputation.
 
 Vocabularies are computed with ``groupBy().count()`` and applied by join,
 so they never pass through the driver.
@@ -52,19 +52,3 @@ def fit_impute(train: DataFrame, numeric: Sequence[str], text: Sequence[str]) ->
         return {}
     row = train.agg(*aggs).collect()[0].asDict()
     return row
-
-
-def apply_impute(df: DataFrame, fills: dict) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fills.items() if v is not None})
-
-
-def fit_scale(train: DataFrame, numeric: Sequence[str]) -> dict:
-    """Training population std per column; constant columns keep scale 1 (unchanged)."""
-    if not numeric:
-        return {}
-    row = train.agg(*[F.stddev_pop(c).alias(c) for c in numeric]).collect()[0].asDict()
-    return {c: (v if v and v > 0 else 1.0) for c, v in row.items()}
-
-
-def apply_scale(df: DataFrame, scales: dict) -> DataFrame:
-    return df.withColumns({c: F.col(c) / F.lit(float(s)) for c, s in scales.items()})

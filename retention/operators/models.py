@@ -13,7 +13,7 @@ import json
 import os
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,12 +21,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import config
 from retention.config import BoostSettings
 from retention.operators import boosting
+from retention.operators.encoding import fit_impute
 from retention.operators.metrics import confusion_counts, metrics_from_counts
 from retention.operators.prepare import FeatureSpec
 from retention.session import checkpoint_root, list_folders, path_exists
@@ -56,16 +57,14 @@ def _partitioned(df: DataFrame, rows: int, rows_per_partition: int = 50_000) ->
 
 
 # ------------------------------------------------------------------ category pooling
-def fit_levels(train: DataFrame, columns: Sequence[str], max_levels: int, min_count: int = 1) -> dict[str, list[str]]:
-    """The most frequent training levels per categorical column (at most ``max_levels``; ties by text)."""
+def fit_levels(train: DataFrame, columns: Sequence[str], min_count: int) -> dict[str, list[str]]:
+    """Each text column's levels seen in at least ``min_count`` training rows."""
     if not columns:
         return {}
     cells = F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("level")) for c in columns])
     counts = train.select(F.explode(cells).alias("_c")).select("_c.*").groupBy("col", "level").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("col").orderBy(F.desc("n"), "level")
-    kept = counts.where(F.col("n") >= min_count).withColumn("r", F.row_number().over(w)).where(F.col("r") <= max_levels)
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for row in kept.select("col", "level").collect():
+    for row in counts.where((F.col("n") >= min_count) & F.col("level").isNotNull()).orderBy("col", "level").collect():
         levels[row["col"]].append(row["level"])
     return levels
 
@@ -225,13 +224,6 @@ def fit_until_patience(
         rounds = min(settings.rounds, 2 * rounds)
 
 
-def fit_impute_medians(train: DataFrame, numeric: Sequence[str]) -> dict:
-    """Training median of each numeric column (one aggregate)."""
-    if not numeric:
-        return {}
-    return train.agg(*[F.median(c).alias(c) for c in numeric]).collect()[0].asDict()
-
-
 # ------------------------------------------------------------------ persistence
 def save_model(model: BoostedModel, path: str, multipliers: dict | None = None, extra: dict | None = None) -> None:
     """The trees and a manifest with the feature list, classes, rounds and multipliers; the manifest is written last."""
@@ -279,10 +271,11 @@ class LogisticModel:
     pipeline: PipelineModel
     medians: dict
     scales: dict
+    levels: dict[str, list[str]]
 
     def predict_proba(self, df: DataFrame, keep: Sequence[str] = (ID, LABEL)) -> DataFrame:
         kept = [k for k in keep if k in df.columns]
-        x = _scale_impute(df, self.medians, self.scales)
+        x = pool_levels(_scale_impute(df, self.medians, self.scales), self.levels)
         out = self.pipeline.transform(x)
         arr = vector_to_array(F.col("probability"))
         order = sorted(self.classes)
@@ -290,9 +283,9 @@ class LogisticModel:
 
 
 def _scale_impute(df: DataFrame, medians: dict, scales: dict) -> DataFrame:
-    return df.withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.lit(float(medians.get(c) or 0.0))) / F.lit(float(scales[c])) for c in scales}
-    )
+    """Numbers: training median where missing, over their spread.  Text: the training mode where missing."""
+    numbers = {c: F.coalesce(F.col(c).cast("double"), F.lit(float(medians.get(c) or 0.0))) / F.lit(float(scales[c])) for c in scales}
+    return df.withColumns(numbers | {c: F.coalesce(F.col(c), F.lit(v)) for c, v in medians.items() if c not in scales})
 
 
 def fit_logistic(train: DataFrame, spec: FeatureSpec, classes: Sequence[str] = CLASSES, label: str = LABEL, min_count: int = 5) -> LogisticModel:
@@ -310,7 +303,8 @@ def fit_logistic(train: DataFrame, spec: FeatureSpec, classes: Sequence[str] = C
     medians = {c: stats[f"med_{c}"] for c in numeric}
     scales = {c: (stats[f"sd_{c}"] if stats[f"sd_{c}"] else 1.0) for c in numeric}
     n = stats["_n"]
-    levels = fit_levels(train, spec.categorical, max_levels=1_000, min_count=min_count)
+    medians |= {c: v or "unknown" for c, v in fit_impute(train, [], spec.categorical).items()}
+    levels = fit_levels(_scale_impute(train, medians, scales), spec.categorical, min_count)
     order = sorted(classes)
     label_index = F.array_position(F.array(*[F.lit(c) for c in order]), F.col(label)).cast("double") - 1
     stages = []
@@ -329,13 +323,4 @@ def fit_logistic(train: DataFrame, spec: FeatureSpec, classes: Sequence[str] = C
     )
     prepared = pool_levels(_scale_impute(train, medians, scales), levels).withColumn("_label", label_index)
     pipeline = Pipeline(stages=stages).fit(_partitioned(prepared, n))
-    return _PooledLogistic(spec, tuple(classes), pipeline, medians, scales, levels)
-
-
-@dataclass
-class _PooledLogistic(LogisticModel):
-    levels: dict = field(default_factory=dict)
-
-    def predict_proba(self, df: DataFrame, keep: Sequence[str] = (ID, LABEL)) -> DataFrame:
-        return super().predict_proba(pool_levels(df, self.levels), keep)
-
+    return LogisticModel(spec, tuple(classes), pipeline, medians, scales, levels)

@@ -33,9 +33,9 @@ def _fold_results(ws: Workspace, folds: list[int] | None = None, settings: Boost
     return run_parallel([lambda f=f: evaluate_fold(ws, f, replace(settings, seed=settings.seed + f)) for f in chosen])
 
 
-def _attributions(ws: Workspace, sample: int | None = None) -> DataFrame:
+def _attributions(ws: Workspace, sample: int | None = None, results: list[FoldResult] | None = None) -> DataFrame:
     parts = None
-    for result in _fold_results(ws):
+    for result in results or _fold_results(ws):
         ev = ws.role(result.fold, "evaluation").select(ID, *ws.spec.columns)
         if sample is not None:
             ev = ev.join(EX.sample_users(ev, sample), ID, "inner")
@@ -71,11 +71,17 @@ def attribution_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribution_stability(spark: SparkSession, root: str) -> DataFrame:
-    """How stable each feature's mean absolute attribution is across folds."""
-    return EX.attribution_stability(attribution_importance(spark, root))
+    """How stable each feature's mean absolute attribution over all evaluation users is across folds."""
+    return EX.attribution_stability(EX.attribution_importance(_attributions(workspace(spark, root))))
 
 
-def _permutation(ws: Workspace) -> DataFrame:
+def fold_importances(ws: Workspace, settings: BoostSettings = config.MAIN_MODEL) -> tuple[DataFrame, DataFrame]:
+    """Attribution strength per fold, class and feature, and permutation drops per fold and feature, of the same fits."""
+    results = _fold_results(ws, settings=settings)
+    return EX.attribution_importance(_attributions(ws, results=results)), _permutation(ws, results)
+
+
+def _permutation(ws: Workspace, results: list[FoldResult] | None = None) -> DataFrame:
     """Permutation importance of each fold's main model, the folds scored concurrently."""
 
     def fold_drops(result: FoldResult) -> DataFrame:
@@ -88,7 +94,7 @@ def _permutation(ws: Workspace) -> DataFrame:
         p = p.withColumn("fold", F.lit(result.fold).cast("int"))
         return ws.spark.createDataFrame(p.collect(), p.schema)  # one row per feature
 
-    parts = run_parallel([lambda r=r: fold_drops(r) for r in _fold_results(ws)])
+    parts = run_parallel([lambda r=r: fold_drops(r) for r in results or _fold_results(ws)])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -189,13 +195,17 @@ def select_feature_groups_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_and_align_features(spark: SparkSession, root: str) -> DataFrame:
-    """Test-split features filled (text ``unknown``, numbers 0) and put in the training column order."""
-    from retention.operators.prepare import align_schema, feature_spec
+    """Test-split features filled (text ``unknown``, numbers 0) and put in the column order saved with the locked model.
+
+    Locks a model first when none is saved.
+    """
+    from retention.operators.prepare import align_schema
     from retention.plans.features import sources, user_features
+    from retention.plans.training import saved_feature_list
 
+    _locked_predictions(spark, root)
     feats = user_features(sources(spark, root))
-    spec = feature_spec(feats.where(F.col(SPLIT) == "train"))
-    return align_schema(feats.where(F.col(SPLIT) == "test"), spec)
+    return align_schema(feats.where(F.col(SPLIT) == "test"), saved_feature_list(spark, root))
 
 
 def error_analysis(spark: SparkSession, root: str) -> DataFrame:

@@ -50,15 +50,16 @@ class Workspace:
 
     spark: SparkSession
     bundle: SourceBundle
-    features: DataFrame
+    raw: DataFrame  # with missing values
+    features: DataFrame  # with missing values filled
     spec: FeatureSpec
     folds: DataFrame
     fold_sizes: dict
     days: int
 
-    def role(self, fold: int, role: str) -> DataFrame:
+    def role(self, fold: int, role: str, filled: bool = True) -> DataFrame:
         users = self.folds.where((F.col("fold") == fold) & (F.col("role") == role)).select(ID)
-        return self.features.join(users, ID, "inner")
+        return (self.features if filled else self.raw).join(users, ID, "inner")
 
     def labelled(self) -> DataFrame:
         return self.features.where(F.col(SPLIT) == "train")
@@ -73,13 +74,14 @@ def workspace(spark: SparkSession, root: str, days: int = config.WINDOW_DAYS, bu
     checkpoint_root(spark)
     # Cached once: later plans that read the first-loaded profiles (anchors, folds) reuse it.
     first_properties(b).persist()
-    raw = user_features(b, days)
-    spec = feature_spec(raw)
-    feats = fill_features(raw, spec).persist()
-    feats = feats.checkpoint(eager=True)
+    built = user_features(b, days).persist()
+    spec = feature_spec(built)
+    saved = built.checkpoint(eager=True)
+    built.unpersist()
+    raw = saved.withColumns({c: F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")) for c in spec.numeric})
     fr = folds if folds is not None else CO.folds(b).select("fold", ID, "role").persist()
     sizes = {(r["fold"], r["role"]): r["n"] for r in fr.groupBy("fold", "role").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return Workspace(spark, b, feats, spec, fr, sizes, days)
+    return Workspace(spark, b, raw, fill_features(raw, spec), spec, fr, sizes, days)
 
 
 
@@ -176,8 +178,8 @@ def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     f = _last(ws)
     cols = [ID, LABEL, *ws.spec.columns]
-    model = MD.fit_logistic(ws.role(f, "train").select(*cols), ws.spec)
-    probs = model.predict_proba(ws.role(f, "evaluation").select(*cols))
+    model = MD.fit_logistic(ws.role(f, "train", filled=False).select(*cols), ws.spec)
+    probs = model.predict_proba(ws.role(f, "evaluation", filled=False).select(*cols))
     return DEC.raw_decision(probs).select(ID, F.col(LABEL).alias("actual"), "p_not_churned", "p_vol_churn", "p_invol_churn", "predicted")
 
 
@@ -187,14 +189,15 @@ TREE_BASELINE = BoostSettings(rounds=180, depth=4, rate=0.08, l2=1.0, random_str
 
 def ordinal_frame(train: DataFrame, df: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame, FeatureSpec]:
     """Text as its index among sorted training levels (unseen or missing -1), numbers imputed by training median."""
-    from retention.operators.encoding import ordinal_encode, ordinal_levels
+    from retention.operators.encoding import fit_impute, ordinal_encode, ordinal_levels
 
     levels = ordinal_levels(train, spec.categorical)
-    medians = MD.fit_impute_medians(train, spec.numeric)
+    medians = fit_impute(train, spec.numeric, [])
 
     def encode(x: DataFrame) -> DataFrame:
         for c in spec.categorical:
-            x = ordinal_encode(x, levels, c, f"_ord_{c}").withColumn(c, F.col(f"_ord_{c}").cast("double")).drop(f"_ord_{c}")
+            code = F.when(F.col(c).isNull(), -1).otherwise(F.col(f"_ord_{c}"))
+            x = ordinal_encode(x, levels, c, f"_ord_{c}").withColumn(c, code.cast("double")).drop(f"_ord_{c}")
         return x.withColumns({c: F.coalesce(F.col(c), F.lit(float(v or 0.0))) for c, v in medians.items()})
 
     return encode(train), encode(df), FeatureSpec(spec.columns, ())
@@ -205,7 +208,7 @@ def tree_baseline(spark: SparkSession, root: str, settings: BoostSettings = TREE
     ws = workspace(spark, root)
     f = _last(ws)
     cols = [ID, LABEL, *ws.spec.columns]
-    train, ev, spec = ordinal_frame(ws.role(f, "train").select(*cols), ws.role(f, "evaluation").select(*cols), ws.spec)
+    train, ev, spec = ordinal_frame(*(ws.role(f, r, filled=False).select(*cols) for r in ("train", "evaluation")), ws.spec)
     model = MD.fit_boosted(train, spec, settings, rows=ws.fold_sizes.get((f, "train")))
     return DEC.raw_decision(model.predict_proba(ev)).select(
         ID, F.col(LABEL).alias("actual"), "p_not_churned", "p_vol_churn", "p_invol_churn", "predicted")

@@ -182,15 +182,17 @@ def _fold_baselines(ws: Workspace, f: int, wanted: set, settings: BoostSettings)
     cols = [ID, LABEL, *ws.spec.columns]
     train = ws.role(f, "train").select(*cols)
     ev = ws.role(f, "evaluation").select(*cols)
+    # The baselines fill missing values in their own way.
+    gappy = [ws.role(f, r, filled=False).select(*cols) for r in ("train", "evaluation")]
     if "majority" in wanted:
         parts.append(_eval_metrics(BL.majority_baseline(train, ev), "majority", f))
     if "stratified" in wanted:
         parts.append(_eval_metrics(BL.stratified_baseline(train, ev, 42), "stratified", f))
     if "logistic" in wanted:
-        lm = MD.fit_logistic(train, ws.spec)
-        parts.append(_eval_metrics(DEC.raw_decision(lm.predict_proba(ev)), "logistic", f, actual=LABEL))
+        lm = MD.fit_logistic(gappy[0], ws.spec)
+        parts.append(_eval_metrics(DEC.raw_decision(lm.predict_proba(gappy[1])), "logistic", f, actual=LABEL))
     if "tree" in wanted:
-        tr, te, spec = ordinal_frame(train, ev, ws.spec)
+        tr, te, spec = ordinal_frame(*gappy, ws.spec)
         tm = MD.fit_once(tr, spec, TREE_BASELINE)
         parts.append(_eval_metrics(DEC.raw_decision(tm.predict_proba(te)), "tree", f, actual=LABEL))
     if "simple_boosted" in wanted:

@@ -147,3 +147,14 @@ def test_short_fit_gives_the_round_of_the_whole_schedule(spark, planted):
     found = [tuple(r) for r in scores.orderBy("round").collect()]
     assert found == whole[: len(found)] and model.fitted_rounds == len(found)
     assert best == MD.best_iteration([r[:2] for r in whole], settings.patience)
+
+
+def test_logistic_baseline_fills_gaps_from_training(spark, planted):
+    gappy = planted.withColumn("cost", F.when(F.col("user_id") > "u00100", F.col("cost"))).withColumn(
+        "plan", F.when(F.col("user_id") > "u00100", F.col("plan")))
+    model = MD.fit_logistic(gappy, SPEC)
+    assert (model.medians["cost"], model.medians["plan"]) == (2.0, "Basic")
+    same = spark.createDataFrame([("a", None, 1.0, None, 0.5), ("b", "Basic", 1.0, 2.0, 0.5)],
+                                 "user_id string, plan string, failures double, cost double, noise double")
+    a, b = model.predict_proba(same).orderBy("user_id").collect()
+    assert a[1:] == b[1:]
