@@ -3,7 +3,8 @@
 Several independent trees branch the documents by selected minwise tokens:
 documents stay together as long as they agree on one token after another.
 A node with few documents is compared exhaustively, a larger one branches
-again.  Proposed links are then confirmed on the full shingle sets.
+again; one that stays large to the end is compared block by block.  Proposed
+links are then confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,14 +23,16 @@ SHINGLE = 5
 #: Documents are linked when 100 x shared shingles >= SIMILARITY x all shingles of the two.
 SIMILARITY = 75
 TREES, DEPTH = 12, 5
-#: A node with more documents than this branches again.
-SMALL_NODE = 400
+#: A node with more documents than this branches again; it is also the most that one task compares at once.
+SMALL_NODE = 2000
 #: Sketch agreement from which a pair is confirmed, and from which one link per cluster is enough.
 POSSIBLE, STRONG = 0.55, 0.85
-#: Partners that a text proposes in each round of those that are possible; the rounds go on until one finds no link.
-PARTNERS = 1
+#: Partners that a text proposes in the first round of those that are possible, and how their number grows from round to round.
+PARTNERS, GROWTH = 1, 4
 #: Texts compared with one copy of a common partner.
 PARTNERS_PER_TASK = 200
+#: Pairs of texts whose sketches are compared in one numpy step.
+PAIRS_PER_STEP = 1 << 14
 
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -102,77 +105,67 @@ def tree_nodes(sets: DataFrame) -> DataFrame:
     steps = stash(
         rows.where("several").select("doc_id", "tree", F.posexplode(F.array(*[f"n{k}" for k in range(DEPTH)])).alias("level", "node"))
     )
-    sizes = steps.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
+    sizes = steps.groupBy("node").agg(F.count("*").alias("size"))
     # The first level where a document's node is small, or else the deepest.
     order = F.when(F.col("size") <= SMALL_NODE, F.col("level")).otherwise(2 * DEPTH - F.col("level"))
     leaves = (
         steps.join(sizes, "node")
         .groupBy("doc_id", "tree")
-        .agg(F.min_by(F.struct("node", "size", "pivot"), order).alias("leaf"))
-        .select("doc_id", "tree", "leaf.*")
+        .agg(F.min_by(F.struct("node", "size"), order).alias("leaf"))
+        .select("doc_id", "leaf.*")
         .where("size > 1")
     )
-    # A node that stays large to the end holds near copies of one text: it is dealt out to
-    # blocks, differently in each tree, and its first document goes to every block.
-    blocks = F.ceil(F.col("size") / SMALL_NODE).cast("int")
-    block = F.when(blocks > 1, F.pmod(F.xxhash64("doc_id", "tree"), blocks)).otherwise(0)
-    dealt = leaves.select(F.xxhash64("node", block.cast("int")).alias("node"), "doc_id")
-    pivots = (
-        leaves.where(F.col("size") > SMALL_NODE)
-        .groupBy("node")
-        .agg(F.max("size").alias("size"), F.min("pivot").alias("pivot"))
-        .select(F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "node", "pivot")
-        .select(F.xxhash64("node", "block").alias("node"), F.col("pivot").alias("doc_id"))
-    )
-    return dealt.union(pivots)
+    # A node that stays large to the end is cut into blocks of half the size, and every two blocks meet.
+    blocks = F.ceil(2 * F.col("size") / SMALL_NODE).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != own)
+    meetings = F.transform(others, lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
+    return leaves.select(F.explode(F.when(F.col("size") > SMALL_NODE, meetings).otherwise(F.array("node"))).alias("node"), "doc_id")
+
+
+def _agreement(tokens: np.ndarray) -> np.ndarray:
+    """How many tokens every two texts have in common."""
+    columns, n = np.ascontiguousarray(tokens.T), len(tokens)
+    out = np.empty((n, n), dtype=np.uint8)
+    step = max(1, PAIRS_PER_STEP // n)
+    for at in range(0, n, step):
+        out[at : at + step] = (columns[:, at : at + step, None] == columns[:, None, :]).sum(axis=0, dtype=np.uint8)
+    return out
 
 
-def _propose(tokens: np.ndarray, sizes: np.ndarray, group: np.ndarray, tried: int) -> tuple[list[tuple[int, int]], bool]:
+def _propose(tokens: np.ndarray, sizes: np.ndarray, group: np.ndarray, partners: int, first: bool) -> tuple[np.ndarray, bool]:
     """Pairs of one node to confirm, and whether there are more.
 
-    All pairs of different groups are compared by their sketches.  At first
-    the links of a spanning tree are enough among clearly similar texts.
-    Beyond that each text proposes its most similar partners, in later rounds
-    (`tried` counts the partners so far) the next ones.
+    All pairs of different groups are compared by their sketches.  In the
+    first round the links of a spanning tree are enough among clearly similar
+    texts.  Beyond that each text proposes its most similar partners.
     """
-    left, right, agree = [], [], []
-    for i in range(len(tokens) - 1):
-        share = (tokens[i + 1 :] == tokens[i]).mean(axis=1)
-        low, high = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-        found = np.flatnonzero((share >= POSSIBLE) & (100 * low >= SIMILARITY * high) & (group[i + 1 :] != group[i]))
-        left += [i] * len(found)
-        right += (found + i + 1).tolist()
-        agree += share[found].tolist()
-    parent = list(range(len(tokens)))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    out, more = [], False
-    partners = [0] * len(tokens)
-    for k in np.argsort(-np.array(agree), kind="stable").tolist():
-        i, j = left[k], right[k]
-        if not tried:
-            a, b = root(i), root(j)
-            if a == b:
-                continue
-            if agree[k] >= STRONG:
-                parent[a] = b
-                out.append((i, j))
-                continue
-        if min(partners[i], partners[j]) < tried + PARTNERS:
-            partners[i] += 1
-            partners[j] += 1
-            out.append((i, j))
-        else:
-            more = True
-    return out, more
-
-
-def candidate_pairs(members: DataFrame, tried: int) -> DataFrame:
+    agree, n = _agreement(tokens), len(tokens)
+    fits = 100 * sizes[:, None] >= SIMILARITY * sizes
+    possible = (agree >= POSSIBLE * tokens.shape[1]) & fits & fits.T & (group[:, None] != group)
+    if not possible.any():
+        return np.empty((0, 2), dtype=np.int64), False
+    chosen, label = np.zeros((n, n), dtype=bool), np.arange(n)
+    if first:
+        strong = possible & (agree >= STRONG * tokens.shape[1])
+        for i in np.flatnonzero(strong.any(axis=1)).tolist():
+            others, at = np.unique(np.where(strong[i], label, label[i]), return_index=True)
+            new = others != label[i]
+            chosen[i, at[new]] = True
+            label[np.isin(label, others[new])] = label[i]
+    open_pairs = possible & (label[:, None] != label)
+    if open_pairs.sum(axis=1).max() > partners:
+        best = np.argpartition(np.where(open_pairs, agree, 0), n - partners, axis=1)[:, n - partners :]
+        nearest = np.zeros((n, n), dtype=bool)
+        np.put_along_axis(nearest, best, True, axis=1)
+        chosen |= nearest & open_pairs
+    else:
+        chosen |= open_pairs
+    chosen |= chosen.T
+    return np.argwhere(np.triu(chosen)), bool((open_pairs & ~chosen).any())
+
+
+def candidate_pairs(members: DataFrame, partners: int, first: bool) -> DataFrame:
     """Distinct pairs (left < right) that some node proposes, and a row with the node and no right for each node with more.
 
     `members` has node, doc_id, component_id, n_shingles and tokens.
@@ -186,8 +179,8 @@ def candidate_pairs(members: DataFrame, tried: int) -> DataFrame:
             left, right = [], []
             for at, to in zip(np.append(0, cuts).tolist(), np.append(cuts, len(node)).tolist()):
                 if to - at > 1:
-                    pairs, more = _propose(tokens[at:to], sizes[at:to], group[at:to], tried)
-                    for i, j in pairs:
+                    pairs, more = _propose(tokens[at:to], sizes[at:to], group[at:to], partners, first)
+                    for i, j in pairs.tolist():
                         a, b = int(docs[at + i]), int(docs[at + j])
                         left.append(min(a, b))
                         right.append(max(a, b))
@@ -197,7 +190,7 @@ def candidate_pairs(members: DataFrame, tried: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["left", "right"])
 
     rows = members.select("node", "doc_id", "component_id", "n_shingles", "tokens")
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "left long, right long").where("right is null or left < right").distinct()
+    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compare, "left long, right long").where("right is null or left < right").distinct()
 
 
 def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,25 +202,29 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """
     nodes = stash(tree_nodes(sets))
     links = tried = found = None
-    rounds = 0
+    partners = PARTNERS
     while True:
-        own = F.col("doc_id") if found is None else F.coalesce("component_id", "doc_id")
-        rows = nodes if found is None else nodes.join(found, "doc_id", "left")
-        members = rows.withColumn("component_id", own).join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
-        proposed = stash(candidate_pairs(members, rounds * PARTNERS))
+        if found is None:
+            rows = nodes.withColumn("component_id", F.col("doc_id"))
+        else:
+            rows = stash(nodes.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")))
+            several = rows.groupBy("node").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+            rows = rows.join(several.select("node"), "node", "left_semi")
+        members = rows.join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
+        proposed = stash(candidate_pairs(members, partners, found is None))
         pairs = proposed.where("right is not null")
         fresh = pairs if tried is None else stash(pairs.join(tried, ["left", "right"], "left_anti"))
         new = stash(confirmed_links(docs, fresh))
-        if rounds and new.isEmpty():
+        if found is not None and new.isEmpty():
             return found
         links = new if links is None else links.union(new)
-        tried = pairs if tried is None else tried.union(pairs)
+        tried = fresh if tried is None else tried.union(fresh)
         found = components(links)
         more = proposed.where("right is null").select(F.col("left").alias("node"))
         if more.isEmpty():
             return found
         nodes = nodes.join(more, "node", "left_semi")
-        rounds += 1
+        partners *= GROWTH
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:

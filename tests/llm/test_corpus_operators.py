@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from retention.llm import near
 from retention.llm.boilerplate import remove_shared_lines
 from retention.llm.exact import exact_groups
 from retention.llm.languages import identify, train
@@ -81,6 +82,16 @@ def test_near_duplicates(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows} == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_every_pair_of_a_large_node_meets(spark, monkeypatch):
+    monkeypatch.setattr(near, "SMALL_NODE", 8)
+    sketch = np.arange(near.TREES * near.DEPTH, dtype="<u4").tobytes()
+    nodes = defaultdict(set)
+    for r in near.tree_nodes(spark.createDataFrame([(i, bytearray(sketch)) for i in range(40)], "doc_id long, tokens binary")).collect():
+        nodes[r["node"]].add(r["doc_id"])
+    met = {(a, b) for docs in nodes.values() for a in docs for b in docs if a < b}
+    assert len(met) == 40 * 39 // 2
+
+
 def test_remove_passages(docs, texts):
     first: dict[tuple, int] = {}
     split = {i: (t or "").encode().split() for i, t in texts.items()}
