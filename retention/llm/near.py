@@ -198,7 +198,7 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     Links are confirmed in rounds.  Each round only looks for links between
     documents that are not connected yet, in nodes that have untried pairs,
-    and the search ends when a round finds none.
+    and the search ends when no node has any.
     """
     nodes = stash(tree_nodes(sets))
     links = tried = found = None
@@ -215,11 +215,10 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = proposed.where("right is not null")
         fresh = pairs if tried is None else stash(pairs.join(tried, ["left", "right"], "left_anti"))
         new = stash(confirmed_links(docs, fresh))
-        if found is not None and new.isEmpty():
-            return found
-        links = new if links is None else links.union(new)
         tried = fresh if tried is None else tried.union(fresh)
-        found = components(links)
+        if found is None or not new.isEmpty():
+            links = new if links is None else links.union(new)
+            found = components(links)
         more = proposed.where("right is null").select(F.col("left").alias("node"))
         if more.isEmpty():
             return found

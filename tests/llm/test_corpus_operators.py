@@ -92,6 +92,30 @@ def test_every_pair_of_a_large_node_meets(spark, monkeypatch):
     assert len(met) == 40 * 39 // 2
 
 
+def test_links_among_similar_but_unlinked_texts(spark):
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(2000)]
+
+    def changed(words: list[str], n: int) -> list[str]:
+        own = list(words)
+        for at in rng.sample(range(0, 2000, 5), n):
+            own[at] = f"n{rng.random()}"
+        return own
+
+    family = [changed(base, 35) for _ in range(120)]
+    family += [changed(text, 55) for text in family[:8]]
+    sets = [{tuple(t[k : k + 5]) for k in range(1996)} for t in family]
+    label = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert len(set(label)) == 120
+    rows = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(family)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(label))
+
+
 def test_remove_passages(docs, texts):
     first: dict[tuple, int] = {}
     split = {i: (t or "").encode().split() for i, t in texts.items()}
