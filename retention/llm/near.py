@@ -138,7 +138,8 @@ def _propose(tokens: np.ndarray, sizes: np.ndarray, group: np.ndarray, partners:
 
     All pairs of different groups are compared by their sketches.  In the
     first round the links of a spanning tree are enough among clearly similar
-    texts.  Beyond that each text proposes its most similar partners.
+    texts; as none of them is confirmed yet, the pairs they spare count as
+    untried.  Beyond that each text proposes its most similar partners.
     """
     agree, n = _agreement(tokens), len(tokens)
     fits = 100 * sizes[:, None] >= SIMILARITY * sizes
@@ -162,7 +163,7 @@ def _propose(tokens: np.ndarray, sizes: np.ndarray, group: np.ndarray, partners:
     else:
         chosen |= open_pairs
     chosen |= chosen.T
-    return np.argwhere(np.triu(chosen)), bool((open_pairs & ~chosen).any())
+    return np.argwhere(np.triu(chosen)), bool((possible & ~chosen).any())
 
 
 def candidate_pairs(members: DataFrame, partners: int, first: bool) -> DataFrame:

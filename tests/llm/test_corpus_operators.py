@@ -116,6 +116,13 @@ def test_links_among_similar_but_unlinked_texts(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(label))
 
 
+def test_pairs_spared_by_unconfirmed_links_stay_open(spark):
+    sketch = bytearray(np.arange(60, dtype="<u4").tobytes())
+    rows = [(7, i, i, 100, sketch) for i in range(3)]
+    members = spark.createDataFrame(rows, "node long, doc_id long, component_id long, n_shingles long, tokens binary")
+    assert [r["left"] for r in near.candidate_pairs(members, near.PARTNERS, True).where("right is null").collect()] == [7]
+
+
 def test_remove_passages(docs, texts):
     first: dict[tuple, int] = {}
     split = {i: (t or "").encode().split() for i, t in texts.items()}
