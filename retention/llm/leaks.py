@@ -122,14 +122,40 @@ class ItemIndex:
             d, i = divmod(p, len(self.item_ids))
             if n < COVERAGE * self.n_windows[i]:
                 continue
-            slots = set()
-            for w, at in zip(word[pair == p].tolist(), self.place[entry[pair == p]].tolist()):
-                for k in range(WINDOW):
-                    if self.tokens[i][at + k] <= _UNIT:
-                        slots.add((int(self.values[i][at + k]), int(own[w + k])))
-            # One value of the item must always have become the same value in the document.
-            if not slots or len({a for a, _ in slots}) >= COVERAGE * len(slots):
-                yield words.rows.start + d, i, n, len(slots), sum(a != b for a, b in slots)
+            at, to = self.place[entry[pair == p]], word[pair == p]
+            slots = self._slots(i, at, to, own)
+            if not _consistent(slots):
+                # The document may hold the item several times, each time with other values.
+                whole = [(m, s) for m, s in self._occurrences(i, at, to, own) if m >= COVERAGE * self.n_windows[i] and _consistent(s)]
+                if not whole:
+                    continue
+                n, slots = max(whole, key=lambda x: (x[0], -sum(a != b for a, b in x[1])))
+            yield words.rows.start + d, i, n, len(slots), sum(a != b for a, b in slots)
+
+    def _slots(self, item: int, places: np.ndarray, found: np.ndarray, own: np.ndarray) -> set[tuple[int, int]]:
+        """Values of the item's placeholders with those at the same places of the document."""
+        slots = set()
+        for at, w in zip(places.tolist(), found.tolist()):
+            for k in range(WINDOW):
+                if self.tokens[item][at + k] <= _UNIT:
+                    slots.add((int(self.values[item][at + k]), int(own[w + k])))
+        return slots
+
+    def _occurrences(self, item: int, places: np.ndarray, found: np.ndarray, own: np.ndarray) -> Iterator[tuple[int, set[tuple[int, int]]]]:
+        """Matched windows and slots around each offset between document and item; two copies lie an item's length apart."""
+        order = np.argsort(found - places, kind="stable")
+        places, found = places[order], found[order]
+        offsets, reach = found - places, len(self.tokens[item]) // 2
+        for offset in np.unique(offsets):
+            near = slice(np.searchsorted(offsets, offset - reach), np.searchsorted(offsets, offset + reach, side="right"))
+            closest = np.argsort(np.abs(offsets[near] - offset), kind="stable")
+            at, first = np.unique(places[near][closest], return_index=True)
+            yield len(at), self._slots(item, at, found[near][closest][first], own)
+
+
+def _consistent(slots: set[tuple[int, int]]) -> bool:
+    """Whether one value of the item has mostly become the same value in the document."""
+    return len({a for a, _ in slots}) >= COVERAGE * len(slots)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -138,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts are compared by windows of five words, without regard to the case
     of A to Z and with placeholders for numbers, names and units.  A document
     holds an item if it has three quarters of the item's windows and its
-    placeholders were filled consistently.  Items with fewer than five words,
+    placeholders were filled consistently, at least in one place.  Items with fewer than five words,
     or with little but placeholders, are too common to be searched; null and
     empty texts hold nothing.  Texts are read where they lie; only the
     benchmark travels, in blocks of bounded size.

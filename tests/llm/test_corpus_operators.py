@@ -192,6 +192,14 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(args[0], args[1].limit(0)).collect() == []
 
 
+def test_leaks_that_occur_twice_with_other_values(spark):
+    item = "A farmer called Tom sells 12 baskets of ripe plums to Anna and then buys 7 small goats from Tom for his farm"
+    other = item.replace("Tom", "Peter").replace("Anna", "Maria").replace("12", "340").replace("7 ", "15 ")
+    docs = spark.createDataFrame([(1, f"{item} {other}"), (2, f"{other}. Next one: {other.replace('Peter', 'Paul')}")], "doc_id long, text string")
+    got = {r["doc_id"]: r["n_changed"] for r in find_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string")).collect()}
+    assert set(got) == {1, 2} and got[1] == 0 < got[2]
+
+
 def test_shared_lines_go(spark):
     rows = [(i, f"own line {i}\n All rights reserved \n\nend {i}", f"s{i}") for i in range(12)]
     rows += [(20, "All rights reserved", None), (21, None, "s1"), (22, "", "s2"), (23, "on nine sites", "s0")]
