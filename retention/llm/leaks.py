@@ -19,6 +19,8 @@ WINDOW = 5
 COVERAGE = 0.75
 #: Words of a window that must not be placeholders.
 MIN_LITERALS = 3
+#: The same where words that open a sentence are taken for names.
+MIN_LITERALS_NAMED = 2
 #: Benchmark items that are sent to the executors at once; more are searched in several blocks.
 ITEMS_PER_BLOCK = 50_000
 
@@ -43,11 +45,12 @@ def _unit_hashes() -> np.ndarray:
 _UNITS = _unit_hashes()
 
 
-def templates(words: WordBatch) -> tuple[WordBatch, np.ndarray]:
-    """The words with typed placeholders for numbers, units and names, and each word's own hash.
+def templates(words: WordBatch) -> tuple[WordBatch, WordBatch, np.ndarray]:
+    """The words with typed placeholders for numbers, units and names, in two forms, and each word's own hash.
 
-    Marks around a word are left out.  A name is a capitalised word that
-    opens neither a sentence nor a line.
+    Marks around a word are left out.  A name is a capitalised word.  One that
+    opens a sentence or a line may be a name or not: it stays in the first
+    form and has a placeholder in the second.
     """
     start, end = words.start.copy(), words.end.copy()
     for _ in range(3):
@@ -62,11 +65,13 @@ def templates(words: WordBatch) -> tuple[WordBatch, np.ndarray]:
     follows[1:] = ~_STOP[words.raw[words.end[:-1] - 1]] & (words.raw[words.start[1:] - 1] != 10)
     opening = words.first[:-1]
     follows[opening[opening < len(start)]] = False
-    out = own.copy()
-    out[capital & follows] = _NAME
-    out[np.isin(own, _UNITS)] = _UNIT
-    out[digits[end] > digits[start]] = _NUMBER
-    return replace(words, hashes=out), own
+    unit, number = np.isin(own, _UNITS), digits[end] > digits[start]
+    forms = []
+    for name in (capital & follows, capital):
+        out = own.copy()
+        out[name], out[unit], out[number] = _NAME, _UNIT, _NUMBER
+        forms.append(replace(words, hashes=out))
+    return *forms, own
 
 
 @dataclass
@@ -84,37 +89,49 @@ class ItemIndex:
     @classmethod
     def build(cls, items: list[tuple[int, str]]) -> ItemIndex:
         windows, item, place, tokens, values = [], [], [], [], []
+        n_windows = np.zeros(len(items), dtype=np.int64)
         for words in word_batches(pa.array([t for _, t in items], pa.string())):
-            typed, own = templates(words)
+            typed, named, own = templates(words)
             hashes, first = shingles(typed, WINDOW)
+            named_hashes, _ = shingles(named, WINDOW)
             for k, row in enumerate(range(words.rows.start, words.rows.stop)):
                 t = typed.hashes[words.first[k] : words.first[k + 1]]
+                u = named.hashes[words.first[k] : words.first[k + 1]]
                 tokens.append(t)
                 values.append(own[words.first[k] : words.first[k + 1]])
                 for at in range(len(t) - WINDOW + 1):
                     if (t[at : at + WINDOW] > _UNIT).sum() >= MIN_LITERALS:
-                        windows.append(hashes[first[k] + at])
-                        item.append(row)
-                        place.append(at)
+                        n_windows[row] += 1
+                        forms = {hashes[first[k] + at]}
+                        if (u[at : at + WINDOW] > _UNIT).sum() >= MIN_LITERALS_NAMED:
+                            forms.add(named_hashes[first[k] + at])
+                        windows += forms
+                        item += [row] * len(forms)
+                        place += [at] * len(forms)
         order = np.argsort(np.array(windows, dtype=np.uint64), kind="stable")
         owner = np.array(item, dtype=np.int64)
         return cls(
             np.array(windows, dtype=np.uint64)[order], owner[order], np.array(place, dtype=np.int64)[order],
-            np.array([i for i, _ in items], dtype=np.int64), np.bincount(owner, minlength=len(items)), tokens, values,
+            np.array([i for i, _ in items], dtype=np.int64), n_windows, tokens, values,
         )
 
     def search(self, words: WordBatch) -> Iterator[tuple[int, int, int, int, int]]:
         """Document (as a row of the batch), item, matched windows, placeholders seen, and how many had another value."""
-        typed, own = templates(words)
+        typed, named, own = templates(words)
         hashes, first = shingles(typed, WINDOW)
+        named_hashes, _ = shingles(named, WINDOW)
+        other = np.flatnonzero(named_hashes != hashes)
+        start = np.append(np.arange(len(hashes)), other)
+        hashes = np.append(hashes, named_hashes[other])
         low = np.searchsorted(self.windows, hashes)
         hit = np.flatnonzero(self.windows[np.minimum(low, len(self.windows) - 1)] == hashes)
         if not len(hit):
             return
         low, many = low[hit], np.searchsorted(self.windows, hashes[hit], side="right") - low[hit]
-        doc = np.searchsorted(first, hit, side="right") - 1
+        start = start[hit]
+        doc = np.searchsorted(first, start, side="right") - 1
         entry = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
-        word = np.repeat(words.first[doc] + hit - first[doc], many)
+        word = np.repeat(words.first[doc] + start - first[doc], many)
         pair = np.repeat(doc, many) * len(self.item_ids) + self.item[entry]
         seen = np.unique(np.stack([pair, self.place[entry]]), axis=1)[0]
         pairs, found = np.unique(seen, return_counts=True)
@@ -137,7 +154,7 @@ class ItemIndex:
         slots = set()
         for at, w in zip(places.tolist(), found.tolist()):
             for k in range(WINDOW):
-                if self.tokens[item][at + k] <= _UNIT:
+                if self.tokens[item][at + k] <= _UNIT or self.values[item][at + k] != own[w + k]:
                     slots.add((int(self.values[item][at + k]), int(own[w + k])))
         return slots
 

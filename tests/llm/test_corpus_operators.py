@@ -200,6 +200,13 @@ def test_leaks_that_occur_twice_with_other_values(spark):
     assert set(got) == {1, 2} and got[1] == 0 < got[2]
 
 
+def test_leaks_with_names_that_open_sentences(spark):
+    item = "Tom has 12 apples. Tom gives 3 to Anna. How many apples does Tom keep?"
+    docs = spark.createDataFrame([(1, item.replace("Tom", "Sam")), (2, item)], "doc_id long, text string")
+    got = {r["doc_id"]: r["n_changed"] for r in find_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string")).collect()}
+    assert got == {1: 1, 2: 0}
+
+
 def test_shared_lines_go(spark):
     rows = [(i, f"own line {i}\n All rights reserved \n\nend {i}", f"s{i}") for i in range(12)]
     rows += [(20, "All rights reserved", None), (21, None, "s1"), (22, "", "s2"), (23, "on nine sites", "s0")]
