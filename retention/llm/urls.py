@@ -12,7 +12,8 @@ from retention.llm.shared import stash
 
 #: Share of a host's rank that comes over links; the rest comes from its own seeds.
 DAMPING = 0.85
-ROUNDS, CHANGE = 12, 1e-3
+#: Ranks are final when none changes by more than this in a round.
+CHANGE = 1e-3
 #: Distrust as a share of all that is known of a host, from which it is blocked.
 THRESHOLD = 0.4
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -70,7 +71,8 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     seeds = stash(nodes.select("host", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("trusted", "blocked")]))
     own = F.lit(1 - DAMPING)
     ranks = seeds.select("host", (own * F.col("trusted")).alias("trust"), (own * F.col("blocked")).alias("distrust"))
-    for _ in range(ROUNDS):
+    # The sum of all changes shrinks by DAMPING at least in each round, so this always ends.
+    while True:
         sent = edges.join(ranks, edges["source"] == ranks["host"]).select(
             F.col("target").alias("host"), (F.col("trust") * F.col("forward")).alias("trust"), F.lit(0.0).alias("distrust")
         )
@@ -87,8 +89,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
         new = stash(step.join(old, "host"))
         ranks = new.select("host", "trust", "distrust")
         if new.where((F.abs(F.col("trust") - F.col("t")) > CHANGE) | (F.abs(F.col("distrust") - F.col("d")) > CHANGE)).isEmpty():
-            break
-    return ranks
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:

@@ -19,7 +19,7 @@ from retention.llm.packing import CorpusTokenizer, pack
 from retention.llm.pages import extract_text, main_texts
 from retention.llm.passages import remove_passages
 from retention.llm.toxicity import learn_lexicon, score_toxicity
-from retention.llm.urls import judge_urls
+from retention.llm.urls import judge_urls, spread_trust
 
 DOCS = "doc_id long, text string, lang string, source string, length long, kept string"
 
@@ -240,6 +240,13 @@ def test_url_rules_and_trust(spark):
     assert got[4][3] == "allow" and got[5] == ("", "", None, "allow") == got[6] and got[7][2] is None
 
 
+def test_trust_settles_between_hosts_that_link_to_each_other(spark):
+    seeds = spark.createDataFrame([("a", 1.0, 0.0)], "host string, trusted double, blocked double")
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "source string, target string, links long")
+    trust = {r["host"]: r["trust"] for r in spread_trust(seeds, links).collect()}
+    assert abs(trust["a"] - 0.15 / (1 - 0.85**2)) < 0.01 and abs(trust["b"] - 0.85 * trust["a"]) < 0.01
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
