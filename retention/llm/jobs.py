@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.llm.boilerplate import remove_shared_lines
+from retention.llm.codebooks import compress
 from retention.llm.exact import exact_groups
 from retention.llm.languages import identify, train_on_corpus
 from retention.llm.leaks import find_leaks
@@ -16,8 +18,11 @@ from retention.llm.packing import pack
 from retention.llm.pages import extract_text
 from retention.llm.passages import remove_passages
 from retention.llm.shared import read
+from retention.llm.topk import build_index, search
 from retention.llm.toxicity import learn_from_corpus, score_toxicity
 from retention.llm.urls import judge_urls
+from retention.llm.vectors import integer_vectors, widest
+from retention.llm.whitening import whiten
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Score from which a text counts as toxic.
@@ -91,3 +96,27 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier ones, with a checksum of what stays."""
     found = remove_passages(read(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def most_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of largest inner product with every fiftieth one, exactly."""
+    table = read(spark, root, "embeddings")
+    vectors = integer_vectors(table, 256, widest(table, "embedding")[1])
+    return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), 5)
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector in four bytes, with its error and that of all vectors of its label."""
+    coded, books = compress(read(spark, root, "embeddings"), 1024)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    text = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", text.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 leading uncorrelated components of every vector, each of unit variance."""
+    found = whiten(read(spark, root, "embeddings"), 64, 32)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
