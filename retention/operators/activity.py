@@ -2,9 +2,8 @@
 
 Each builder returns a list of aggregate expressions, so that a feature
 family becomes a single ``groupBy(user_id).agg(...)``: one shuffle on the
-user key with map-side partial aggregation.  Distinct counts are exact; the
-planner expands them so that the first aggregation is keyed by
-``(user_id, value)``, which spreads a heavy user over many tasks.
+user key with map-side partial aggregation.  Distinct counts are exact and
+part of the same aggregation, so no row is copied for them.
 """
 
 from __future__ import annotations
@@ -32,9 +31,17 @@ def activity_stats(prefix: str, amount: str = "amount", count_name: str | None =
     ]
 
 
-def distinct_counts(columns: dict[str, Column]) -> list[Column]:
-    """Exact count of distinct non-null values per output name."""
-    return [F.count_distinct(c).alias(name) for name, c in columns.items()]
+def distinct_counts(columns: dict[str, str]) -> list[Column]:
+    """Exact count of distinct non-null values per output name.
+
+    ``transaction_id`` counts the rows that open a transaction, so the input
+    comes from ``mark_transactions``.  The values of other columns are held
+    as one set per user: dates of the window, codes, brands, countries, banks.
+    """
+    return [
+        (F.count_if("opens_transaction") if c == "transaction_id" else F.size(F.collect_set(c)).cast("long")).alias(name)
+        for name, c in columns.items()
+    ]
 
 
 def fitting_horizons(days: float, horizons: Sequence[int] = config.HORIZONS) -> list[int]:

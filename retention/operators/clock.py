@@ -8,7 +8,7 @@ window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention import config
@@ -65,27 +65,64 @@ def parse_purchase_rows(purchases: DataFrame) -> DataFrame:
     )
 
 
+#: Events of one user that a task takes at most, if the user's transactions allow it.
+EVENTS_PER_SLICE = 200_000
+#: Users whose events are spread, at most.  Any other user has less than a ten-thousandth of all events.
+MOST_HEAVY = 10_000
+#: One transaction in so many is counted to find heavy users.
+_SAMPLED = 16
+
+
+def heavy_users(events: DataFrame, id_col: str = config.ID_COL, per_slice: int = EVENTS_PER_SLICE) -> DataFrame:
+    """Users with many events and the number of slices theirs are dealt into: ``user_id, slices``.
+
+    Estimated from a fixed sixteenth of the transactions, reading ids only.
+    The estimate decides how work is spread, never a result.
+    """
+    counted = events.where(F.col(id_col).isNotNull() & (F.pmod(F.xxhash64("transaction_id"), F.lit(_SAMPLED)) == 0))
+    slices = F.ceil(F.count(F.lit(1)) * _SAMPLED / per_slice).cast("int").alias("slices")
+    return counted.groupBy(id_col).agg(slices).where("slices > 1").orderBy(F.desc("slices"), id_col).limit(MOST_HEAVY)
+
+
 def event_clock(
     events: DataFrame,
     anchors: DataFrame,
     days: float = config.WINDOW_DAYS,
     time_col: str = "event_time",
     id_col: str = config.ID_COL,
+    per_slice: int = EVENTS_PER_SLICE,
 ) -> DataFrame:
     """Inner join of events to their user's signup, keeping ``0 <= event_day < days``.
 
     Rows of unknown users, users without a signup and rows without a time
     drop out.  The comparison runs on integer microseconds, so an event one
-    second before the window's end stays and one at the end does not.  The
-    join is on ``user_id`` alone; the optimizer decides between a broadcast
-    of the anchors (when they are small at run time) and a shuffle join,
-    whose skewed partitions adaptive execution splits.
+    second before the window's end stays and one at the end does not.
+
+    The join is on the user and ``event_slice``.  Most users have one slice;
+    a heavy user's transactions are dealt into several, and only such users'
+    signups are copied, once per slice.  All events of one transaction share
+    a slice.
     """
+    heavy = F.broadcast(heavy_users(events, id_col, per_slice))  # MOST_HEAVY rows at most
+    slices = F.coalesce("slices", F.lit(1))
+    dealt = events.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull()).join(heavy, id_col, "left")
+    dealt = dealt.withColumn("event_slice", F.pmod(F.xxhash64("transaction_id"), slices).cast("int")).drop("slices")
+    copied = anchors.select(id_col, "signup").join(heavy, id_col, "left")
+    copied = copied.withColumn("event_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("slices")
     elapsed = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("signup"))
     limit = int(round(days * MICROS_PER_DAY))
     return (
-        events.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull())
-        .join(anchors.select(id_col, "signup"), id_col, "inner")
+        dealt.join(copied, [id_col, "event_slice"], "inner")
         .where((elapsed >= 0) & (elapsed < F.lit(limit)))
         .withColumn("event_day", elapsed / F.lit(MICROS_PER_DAY))
     )
+
+
+def mark_transactions(clocked: DataFrame, id_col: str = config.ID_COL) -> DataFrame:
+    """Adds ``opens_transaction``: is the row the first of its user's transaction?
+
+    Counting these rows counts distinct transactions, in any window that
+    starts at signup, without holding a user's transaction ids together.
+    """
+    own = Window.partitionBy(id_col, "event_slice", "transaction_id").orderBy("event_day")
+    return clocked.withColumn("opens_transaction", F.col("transaction_id").isNotNull() & (F.row_number().over(own) == 1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retention import config
 from retention.operators import activity as A
+from retention.operators.clock import mark_transactions
 
 ID = config.ID_COL
 
@@ -27,12 +28,12 @@ def attempt_activity_exprs() -> list[Column]:
 def attempt_distinct_exprs() -> list[Column]:
     return A.distinct_counts(
         {
-            "attempt_unique_transactions": F.col("transaction_id"),
-            "attempt_active_days": F.col("event_date"),
-            "attempt_distinct_failures": F.col("failure_code"),
-            "attempt_distinct_cards": F.col("card_brand"),
-            "attempt_distinct_banks": F.col("bank_name"),
-            "attempt_distinct_card_countries": F.col("card_country"),
+            "attempt_unique_transactions": "transaction_id",
+            "attempt_active_days": "event_date",
+            "attempt_distinct_failures": "failure_code",
+            "attempt_distinct_cards": "card_brand",
+            "attempt_distinct_banks": "bank_name",
+            "attempt_distinct_card_countries": "card_country",
         }
     )
 
@@ -98,36 +99,47 @@ def attempt_feature_names(days: float = config.WINDOW_DAYS) -> list[str]:
     ]
 
 
-# Distinct counts over small value domains (dates of one window, codes, brands, countries): a per-user set
-# of at most a few hundred values, kept inside the main aggregation.
-BOUNDED_DISTINCT = {
-    "attempt_active_days": "event_date",
-    "attempt_distinct_failures": "failure_code",
-    "attempt_distinct_cards": "card_brand",
-    "attempt_distinct_card_countries": "card_country",
-}
-# Distinct counts over open domains (transaction ids, bank names): exact counts in their own aggregation,
-# whose first stage is keyed by (user, value) so a heavy user is spread over many tasks.
-OPEN_DISTINCT = {"attempt_unique_transactions": "transaction_id", "attempt_distinct_banks": "bank_name"}
-
-
 def attempt_features(clocked_attempts: DataFrame, days: float = config.WINDOW_DAYS) -> DataFrame:
-    """All payment-attempt features per user: one main aggregation plus one exact distinct-count aggregation.
+    """All payment-attempt features per user, in one aggregation over one pass of the attempts."""
+    return _per_user(clocked_attempts, _attempt_exprs(days)).select(ID, *attempt_feature_names(days))
 
-    Mixing many exact distinct counts with the other aggregates would copy
-    every row once per distinct column; splitting them keeps the main pass
-    a single map-side-combined aggregation.
-    """
-    main = clocked_attempts.groupBy(ID).agg(
+
+def _attempt_exprs(days: float) -> list[Column]:
+    return [
         *attempt_activity_exprs(),
-        *[F.size(F.collect_set(F.col(c))).cast("long").alias(name) for name, c in BOUNDED_DISTINCT.items()],
+        *attempt_distinct_exprs(),
         *attempt_horizon_exprs(days),
         *failure_code_exprs(),
         *flag_rate_exprs(),
         *last_attribute_exprs(),
-    )
-    wide = clocked_attempts.groupBy(ID).agg(*[F.count_distinct(F.col(c)).alias(name) for name, c in OPEN_DISTINCT.items()])
-    return main.join(wide, ID, "inner").select(ID, *attempt_feature_names(days))
+    ]
+
+
+def _per_user(clocked: DataFrame, exprs: list[Column]) -> DataFrame:
+    return mark_transactions(clocked).groupBy(ID).agg(*exprs)
+
+
+def _per_window(clocked: DataFrame, exprs: list[Column], windows: Sequence[int]) -> DataFrame:
+    """As `_per_user`, for several observation windows at once: each event counts in every window that it falls into."""
+    holding = F.filter(F.array(*[F.lit(w) for w in sorted(windows)]), lambda w: F.col("event_day") < w)
+    return mark_transactions(clocked).withColumn("window_days", F.explode(holding)).groupBy("window_days", ID).agg(*exprs)
+
+
+def attempt_features_by_window(clocked_attempts: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Attempt features of every window in one pass: ``window_days, user_id`` and the columns of the widest window.
+
+    The attempts are those of the widest window.  A row has columns of
+    horizons beyond its own window too; ``attempt_feature_names`` of the
+    window leaves them out.
+    """
+    widest = max(windows)
+    return _per_window(clocked_attempts, _attempt_exprs(widest), windows).select("window_days", ID, *attempt_feature_names(widest))
+
+
+def purchase_features_by_window(clocked_purchases: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Purchase features of every window in one pass, like those of attempts."""
+    widest = max(windows)
+    return _per_window(clocked_purchases, _purchase_exprs(widest), windows).select("window_days", ID, *purchase_feature_names(widest))
 
 
 # ---------------------------------------------------------------- purchases
@@ -157,9 +169,9 @@ def purchase_activity_exprs() -> list[Column]:
         A.activity_stats("purchase")
         + A.distinct_counts(
             {
-                "purchase_unique_transactions": F.col("transaction_id"),
-                "purchase_active_days": F.col("event_date"),
-                "purchase_type_nunique": F.col("purchase_type"),
+                "purchase_unique_transactions": "transaction_id",
+                "purchase_active_days": "event_date",
+                "purchase_type_nunique": "purchase_type",
             }
         )
         + [
@@ -181,8 +193,12 @@ def purchase_horizon_exprs(days: float = config.WINDOW_DAYS) -> list[Column]:
 
 
 def purchase_features(clocked_purchases: DataFrame, days: float = config.WINDOW_DAYS) -> DataFrame:
-    exprs = purchase_activity_exprs() + purchase_horizon_exprs(days)
-    return clocked_purchases.groupBy(ID).agg(*exprs).select(ID, *purchase_feature_names(days))
+    """All purchase features per user, in one aggregation over one pass of the purchases."""
+    return _per_user(clocked_purchases, _purchase_exprs(days)).select(ID, *purchase_feature_names(days))
+
+
+def _purchase_exprs(days: float) -> list[Column]:
+    return purchase_activity_exprs() + purchase_horizon_exprs(days)
 
 
 # ---------------------------------------------------------------- quiz

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention import config
@@ -41,13 +41,16 @@ def signup_anchors(first_rows: DataFrame, id_col: str = config.ID_COL) -> DataFr
 
 def signup_calendar(first_rows: DataFrame, id_col: str = config.ID_COL) -> DataFrame:
     """UTC weekday (Monday 0), hour and weekend mark of the signup; the absolute time is dropped."""
+    return first_rows.select(id_col, *calendar_columns())
+
+
+def calendar_columns() -> list[Column]:
     wd = F.weekday("signup")
-    return first_rows.select(
-        id_col,
+    return [
         wd.cast("int").alias("signup_weekday"),
         F.hour("signup").cast("int").alias("signup_hour"),
         F.coalesce((wd >= 5).cast("int"), F.lit(0)).alias("signup_is_weekend"),
-    )
+    ]
 
 
 def property_cardinality(properties: DataFrame, id_col: str = config.ID_COL) -> DataFrame:

@@ -1,18 +1,20 @@
 """Exact global ranks and running sums without a single-task window.
 
 A window without ``partitionBy`` moves every row into one task.  Instead,
-rows are cut into buckets by approximate quantiles of a numeric sort key;
-each bucket's total is summed, the offsets of earlier buckets are added
-from a small table, and a window runs within each bucket only.  Rows with
-equal keys always share a bucket, so the result is exact even though the
-bucket bounds are approximate.
+rows are cut into buckets by approximate quantiles of the sort key; each
+bucket's total is summed, the offsets of earlier buckets are added from a
+small table, and a window runs within each bucket only.  The result is
+exact whatever the bounds are, as long as equal keys share a bucket.
+
+Without groups, the bounds are on the whole sort key, tiebreaks included,
+so many rows with one equal first key are still ranked by several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -32,6 +34,23 @@ def _buckets(df: DataFrame) -> int:
     return max(8, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
+def _edges(df: DataFrame, key: Column, buckets: int) -> list[Row]:
+    """Sort keys that cut the rows into about equal buckets, from the 50 rows per bucket with the smallest hashes."""
+    sample = df.select(key.alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(50 * buckets)
+    ordered = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys")).first()["keys"]
+    return [ordered[i * len(ordered) // buckets] for i in range(1, buckets)] if ordered else []
+
+
+def _place_among(key: Column, edges: Sequence[Row]) -> Column:
+    """How many edges are at or below the key, found by halving."""
+    if not edges:
+        return F.lit(0)
+    middle = len(edges) // 2
+    edge = F.struct(*[F.lit(v).alias(name) for name, v in edges[middle].asDict().items()])
+    above = _place_among(key, edges[middle + 1 :]) + (middle + 1)
+    return F.when(key >= edge, above).otherwise(_place_among(key, edges[:middle]))
+
+
 def cumulative_before(
     df: DataFrame,
     key: str,
@@ -55,9 +74,8 @@ def cumulative_before(
         work = join_on(work, bounds, group, "left")
         bucket = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_k")))
     else:
-        row = work.agg(F.percentile_approx("_k", probs, 10000).alias("b")).collect()[0]["b"] or []
-        edges = F.array(*[F.lit(float(b)) for b in row]) if row else F.array().cast("array<double>")
-        bucket = F.size(F.filter(edges, lambda b: b <= F.col("_k")))
+        whole = F.struct(F.col("_k"), *[F.col(c) for c in tiebreak])
+        bucket = _place_among(whole, _edges(work, whole, n))
     work = work.withColumn("_bucket", bucket)
     if group:
         work = work.drop("_bounds")

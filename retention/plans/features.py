@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention import config
 from retention.operators import features as FT
-from retention.operators.clock import event_clock, parse_attempt_rows, parse_purchase_rows
+from retention.operators.clock import event_clock, mark_transactions, parse_attempt_rows, parse_purchase_rows
 from retention.operators.lateness import arrived_in_time, event_features, feature_skew
-from retention.operators.properties import dedupe_properties, signup_anchors, signup_calendar
+from retention.operators.properties import calendar_columns, dedupe_properties, signup_anchors, signup_calendar
 from retention.session import prepare
 from retention.sources.tables import SourceBundle, load_sources
 
@@ -42,25 +44,42 @@ def clocked_purchases(bundle: SourceBundle, days: float = config.WINDOW_DAYS) ->
     return event_clock(parse_purchase_rows(bundle.purchases), anchors(bundle), days)
 
 
-def user_features(bundle: SourceBundle, days: float = config.WINDOW_DAYS) -> DataFrame:
+def user_features(
+    bundle: SourceBundle, days: float = config.WINDOW_DAYS, attempts: DataFrame | None = None, purchases: DataFrame | None = None
+) -> DataFrame:
     """One row per distinct subscriber: id, split, label and the feature columns in contract order.
 
     Each family is aggregated on its own table first and then left-joined on
     ``user_id``, so the joins carry one row per user and inactive users stay
     with nulls.  All joins share the one key; adaptive execution chooses
-    their algorithm at run time.
+    their algorithm at run time.  Attempt and purchase features that are
+    already there can be handed in.
     """
-    props = first_properties(bundle)
-    profile = props.select(ID, *config.PROPERTY_FEATURES).join(signup_calendar(props), ID, "left")
-    users = distinct_users(bundle)
-    table = (
-        users.join(profile, ID, "left")
-        .join(FT.quiz_features(bundle.quiz_answers), ID, "left")
-        .join(FT.attempt_features(clocked_attempts(bundle, days), days), ID, "left")
-        .join(FT.purchase_features(clocked_purchases(bundle, days), days), ID, "left")
-    )
-    table = FT.cross_ratios(table)
-    return table.select(ID, config.SPLIT_COL, config.LABEL_COL, *FT.feature_names(days))
+    profile = first_properties(bundle).select(ID, *config.PROPERTY_FEATURES, *calendar_columns())
+    attempts = attempts if attempts is not None else FT.attempt_features(clocked_attempts(bundle, days), days)
+    purchases = purchases if purchases is not None else FT.purchase_features(clocked_purchases(bundle, days), days)
+    table = distinct_users(bundle)
+    for family in (profile, FT.quiz_features(bundle.quiz_answers), attempts, purchases):
+        table = table.join(family, ID, "left")
+    return FT.cross_ratios(table).select(ID, config.SPLIT_COL, config.LABEL_COL, *FT.feature_names(days))
+
+
+def features_by_window(bundle: SourceBundle, windows: Sequence[int]) -> dict[int, DataFrame]:
+    """The feature table of every observation window; attempts and purchases are read and joined to signups once for all.
+
+    Their features are kept in the shared checkpoint folder between the tables.
+    """
+    widest = max(windows)
+    attempts = FT.attempt_features_by_window(clocked_attempts(bundle, widest), windows).checkpoint()
+    purchases = FT.purchase_features_by_window(clocked_purchases(bundle, widest), windows).checkpoint()
+    return {
+        days: user_features(
+            bundle, days,
+            attempts.where(F.col("window_days") == days).select(ID, *FT.attempt_feature_names(days)),
+            purchases.where(F.col("window_days") == days).select(ID, *FT.purchase_feature_names(days)),
+        )
+        for days in windows
+    }
 
 
 # ------------------------------------------------------------------ jobs
@@ -90,7 +109,7 @@ def attempt_activity_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def attempt_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per-user distinct transactions, active dates, failure codes, brands, banks and card countries."""
-    c = clocked_attempts(sources(spark, root))
+    c = mark_transactions(clocked_attempts(sources(spark, root)))
     return c.groupBy(ID).agg(*FT.attempt_distinct_exprs()).select(
         ID, "attempt_unique_transactions", "attempt_active_days", "attempt_distinct_failures",
         "attempt_distinct_cards", "attempt_distinct_banks", "attempt_distinct_card_countries",
@@ -131,7 +150,7 @@ def attempt_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per-user purchase counts, spend statistics, active days, types and last type in the window."""
-    c = clocked_purchases(sources(spark, root))
+    c = mark_transactions(clocked_purchases(sources(spark, root)))
     return c.groupBy(ID).agg(*FT.purchase_activity_exprs()).select(
         ID, "purchase_count", "purchase_unique_transactions", "purchase_active_days", "purchase_amount_sum",
         "purchase_amount_mean", "purchase_amount_std", "purchase_amount_max", "purchase_first_day",

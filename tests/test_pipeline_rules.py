@@ -73,18 +73,19 @@ def test_shorter_windows_have_fewer_features(spark):
     assert [len(FT.feature_names(d)) for d in (1, 3, 7, 14)] == [82, 86, 90, 94]
 
 
-def test_window_end_is_exclusive_and_start_inclusive(spark):
-    props = _props(spark, [("u1", "2025-01-01 00:00:00+00:00")])
-    att = _attempts(spark, [
-        ("u1", "a", "2025-01-01 00:00:00+00:00", 1.0, None),
-        ("u1", "b", "2025-01-14 23:59:59+00:00", 1.0, None),
-        ("u1", "c", "2025-01-15 00:00:00+00:00", 1.0, None),
-        ("u1", "d", "2024-12-31 23:59:59+00:00", 1.0, None),
-        ("u1", "e", "2025-01-15 05:00:00+05:30", 1.0, None),
-        ("u9", "f", "2025-01-02 00:00:00+00:00", 1.0, None),
-    ])
-    kept = event_clock(parse_attempt_rows(att), signup_anchors(dedupe_properties(props))).select("transaction_id").collect()
-    assert sorted(r[0] for r in kept) == ["a", "b", "e"]
+def test_window_edges_of_a_short_window(spark):
+    """Signup is in the afternoon, so days of the window aren't calendar days; one time is given in another zone."""
+    props = _props(spark, [("omar", "2025-06-10 15:20:00+00:00")])
+    times = {
+        "a second early": "2025-06-10 15:19:59+00:00",
+        "at signup": "2025-06-10 17:20:00+02:00",
+        "last second": "2025-06-13 15:19:59+00:00",
+        "at the end": "2025-06-13 15:20:00+00:00",
+        "no time": "soon",
+    }
+    attempts = _attempts(spark, [("omar", name, at, 3.0, None) for name, at in times.items()])
+    kept = event_clock(parse_attempt_rows(attempts), signup_anchors(dedupe_properties(props)), days=3).collect()
+    assert {r["transaction_id"]: r["event_day"] for r in kept} == {"at signup": 0.0, "last second": 3 - 1 / 86_400}
 
 
 def test_flags_trim_tabs_and_reject_one_point_zero(spark):
@@ -106,16 +107,20 @@ def test_horizons_are_null_before_the_first_event(spark):
     assert r["attempt_amount_sum"] == 0.0 and r["attempt_amount_mean"] is None and r["attempt_amount_std"] is None
 
 
-def test_ninety_users_give_three_ordered_folds(spark):
-    rows = [(f"u{i:03d}", f"2025-01-{1 + i // 24:02d} {i % 24:02d}:00:00") for i in range(90)]
-    lab = spark.createDataFrame(rows, "user_id string, s string").select("user_id", F.to_timestamp("s").alias("signup"))
-    folds = walk_forward_folds(lab, folds=3)
-    sizes = {(r["fold"], r["role"]): r["count"] for r in folds.groupBy("fold", "role").count().collect()}
-    assert [sizes[(f, "train")] for f in range(3)] == [30, 45, 60]
-    assert all(sizes[(f, r)] == 15 for f in range(3) for r in ("tuning", "evaluation"))
-    assert all(r["ordered"] for r in fold_bounds(folds).collect())
-    per_fold = folds.groupBy("fold", "user_id").count().where("count > 1").count()
-    assert per_fold == 0
+def test_folds_of_unevenly_spaced_signups(spark):
+    """26 users in two folds: blocks of 26 // 5 = 5, so training takes the first 11 and then 16 users."""
+    days = [n * n % 53 for n in range(26)]  # several users share a day
+    users = spark.createDataFrame([(f"member-{n}", d) for n, d in enumerate(days)], "user_id string, d int")
+    users = users.select("user_id", F.timestamp_add("DAY", F.col("d"), F.lit("2025-02-01").cast("timestamp")).alias("signup"))
+    order = [f"member-{n}" for d, n in sorted((d, f"{n}") for n, d in enumerate(days))]
+    got = {}
+    for r in walk_forward_folds(users, folds=2).collect():
+        got.setdefault((r["fold"], r["role"]), set()).add(r["user_id"])
+    assert got == {
+        (0, "train"): set(order[:11]), (0, "tuning"): set(order[11:16]), (0, "evaluation"): set(order[16:21]),
+        (1, "train"): set(order[:16]), (1, "tuning"): set(order[16:21]), (1, "evaluation"): set(order[21:26]),
+    }
+    assert all(r["ordered"] for r in fold_bounds(walk_forward_folds(users, folds=2)).collect())
 
 
 def test_too_few_users_fail(spark):
