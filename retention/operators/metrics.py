@@ -133,6 +133,11 @@ def class_error_counts(df: DataFrame, actual: str = config.LABEL_COL, predicted:
     return m.select(*by, F.explode(F.array(*rows)).alias("_r")).select(*by, "_r.*")
 
 
+def confusion_lists(classes: Sequence[str] = CLASSES) -> Column:
+    """The counts of `confusion_counts` as one list per actual class, each by predicted class."""
+    return F.array(*[F.array(*[F.col(_cell(a, p)) for p in classes]) for a in classes])
+
+
 def metric_summary(metrics: DataFrame, by: Sequence[str] = (), cols: Sequence[str] = ("weighted_f1", "macro_f1", "accuracy"), count_name: str = "folds") -> DataFrame:
     """``<metric>_mean`` and sample ``<metric>_std`` across rows (folds) per group."""
     aggs = [F.count(F.lit(1)).cast("int").alias(count_name)]

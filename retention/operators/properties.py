@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retention import config
@@ -79,21 +79,33 @@ class CardinalityError(ValueError):
     pass
 
 
-def checked_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str | Sequence[str],
-    how: str = "left",
-    strict: bool = True,
-) -> DataFrame:
-    """Join that refuses a right side with repeated keys (the join must be many-to-one).
+class CheckedJoins:
+    """Left joins that must neither repeat nor lose rows: every right side has one row per key at most.
 
-    The check is one aggregate over the right side's keys; only the number
-    of repeated keys reaches the driver.
+    Rows are counted while the joined table is computed, so the check costs
+    no scan of its own.  Call ``verify`` once the table has been written.
+    Without ``count`` nothing is counted, so that later filters and column
+    choices can move below the joins.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    if strict:
-        repeated = right.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-        if repeated:
-            raise CardinalityError(f"join keys {keys} repeat on the right side")
-    return left.join(right, keys, how)
+
+    def __init__(self, left: DataFrame, count: bool = True):
+        self._count = count
+        self._counts: list[tuple[str, Observation]] = []
+        self.table = self._counted(left, "the left side")
+
+    def _counted(self, df: DataFrame, name: str) -> DataFrame:
+        if not self._count:
+            return df
+        self._counts.append((name, Observation()))
+        return df.observe(self._counts[-1][1], F.count(F.lit(1)).alias("rows"))
+
+    def join(self, right: DataFrame, key: str | Sequence[str], name: str) -> None:
+        self.table = self._counted(self.table.join(right, key, "left"), name)
+
+    def verify(self) -> int:
+        """The number of rows; raises CardinalityError and names the first join that changed it."""
+        expected = self._counts[0][1].get["rows"]
+        for name, count in self._counts[1:]:
+            if count.get["rows"] != expected:
+                raise CardinalityError(f"{expected} rows became {count.get['rows']} when joined with {name}: its keys repeat")
+        return expected

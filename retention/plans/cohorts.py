@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retention import config
 from retention.operators import splits as SP
 from retention.operators.checks import DatasetError, check_dataset, label_report
-from retention.operators.properties import CardinalityError, property_cardinality
+from retention.operators.properties import property_cardinality
 from retention.plans.features import distinct_users, first_properties, sources
 from retention.session import run_folder
 from retention.sources.tables import SourceBundle, source_counts
@@ -66,13 +66,6 @@ def property_cardinality_job(spark: SparkSession, root: str) -> DataFrame:
     return property_cardinality(sources(spark, root).user_properties)
 
 
-def strict_property_cardinality(spark: SparkSession, root: str) -> DataFrame:
-    out = property_cardinality_job(spark, root)
-    if out.limit(1).count():
-        raise CardinalityError("user_properties holds more than one row for some users")
-    return out
-
-
 def walk_forward_folds_job(spark: SparkSession, root: str) -> DataFrame:
     """Train, tuning and evaluation roles of labelled users in three time-ordered folds."""
     return folds(sources(spark, root)).select("fold", ID, "role", "signup")

@@ -7,19 +7,23 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention import config
 from retention.config import BoostSettings
+from retention.operators import calibration as CAL
 from retention.operators import decisions as DEC
+from retention.operators import drift as DR
 from retention.operators import explain as EX
 from retention.operators.playbook import recommend_actions as playbook
 from retention.operators.prepare import select_feature_groups
 from retention.operators.treeshap import tree_attributions
+from retention.plans.cohorts import cohorts
 from retention.plans.modeling import FoldResult, Workspace, evaluate_fold, fold_predictions, run_folder, run_parallel, workspace
 from retention.plans.training import train_and_lock
-from retention.session import latest_run
+from retention.session import keep, latest_run
+from retention.sources.tables import write_table
 
 ID, LABEL, SPLIT = config.ID_COL, config.LABEL_COL, config.SPLIT_COL
 CLASSES = config.CLASSES
@@ -109,8 +113,6 @@ def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def top_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The k features with the largest fold-mean weighted-F1 drop under permutation."""
-    from pyspark.sql import Window
-
     perm = permutation_importance(spark, root)
     mean = perm.groupBy("feature").agg(F.avg("weighted_f1_drop").alias("mean_weighted_f1_drop"), F.avg("macro_f1_drop").alias("mean_macro_f1_drop"))
     w = Window.orderBy(F.desc("mean_weighted_f1_drop"), "feature")
@@ -118,6 +120,41 @@ def top_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
         "rank", "feature", "mean_weighted_f1_drop", "mean_macro_f1_drop")
 
 
+def important_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each categorical feature has drifted since training, next to how much the main model relies on it.
+
+    Reliance is the fall of weighted F1 when the feature is shuffled, as the
+    mean over folds, and its place among all features.
+    """
+    ws = workspace(spark, root)
+    drops = _permutation(ws).groupBy("feature").agg(F.avg("weighted_f1_drop").alias("weighted_f1_drop"))
+    # One row per feature.
+    place = F.row_number().over(Window.orderBy(F.desc("weighted_f1_drop"), "feature")).cast("int")
+    tagged = cohorts(ws.bundle, ws.folds).join(ws.raw.select(ID, *config.DRIFT_FEATURES), ID)
+    drift = DR.categorical_drift(DR.cohort_distribution(tagged, config.DRIFT_FEATURES))
+    return drift.join(drops.withColumn("importance_rank", place), "feature").select(
+        "feature", "cohort", "divergence", "cohort_size", "base_size", "weighted_f1_drop", "importance_rank")
+
+
+def calibrate_probabilities(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
+    """Calibrated class probabilities of the last fold's tuning and evaluation users, one row per user and class.
+
+    Learned on tuning users.  The step functions are saved for new scores,
+    with a table of predicted against observed rates of evaluation users.
+    """
+    ws = workspace(spark, root)
+    result = _fold_results(ws, [max(f for f, _ in ws.fold_sizes)], settings)[0]
+    users = ws.folds.where((F.col("fold") == result.fold) & F.col("role").isin("tuning", "evaluation")).select(ID, "role")
+    scored = keep(result.model.predict_proba(ws.features.join(users, ID), keep=(ID, "role", LABEL)))
+    fits = CAL.fit_calibration(scored.where("role = 'tuning'"))
+    folder = run_folder(spark, root, "calibrate_probabilities")
+    for c, fit in fits.items():
+        fit.save(os.path.join(folder, "calibration", c))
+    rows = CAL.class_rows(CAL.calibrate(scored, fits), [ID, "role"])
+    write_table(CAL.reliability(rows.where("role = 'evaluation'")), os.path.join(folder, "reliability"))
+    return rows.select(ID, "class", "role", "is_class", "raw_probability", "calibrated_rate", "probability")
+
+
 def _locked_contributors(spark: SparkSession, root: str, pred: DataFrame, feats: DataFrame) -> DataFrame:
     """Top and bottom attributions of the locked model for the test users in ``pred``."""
     from retention.operators import models as MD

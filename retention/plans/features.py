@@ -11,8 +11,8 @@ from retention import config
 from retention.operators import features as FT
 from retention.operators.clock import event_clock, mark_transactions, parse_attempt_rows, parse_purchase_rows
 from retention.operators.lateness import arrived_in_time, event_features, feature_skew
-from retention.operators.properties import calendar_columns, dedupe_properties, signup_anchors, signup_calendar
-from retention.session import prepare
+from retention.operators.properties import CheckedJoins, calendar_columns, dedupe_properties, signup_anchors, signup_calendar
+from retention.session import keep, prepare
 from retention.sources.tables import SourceBundle, load_sources
 
 ID = config.ID_COL
@@ -55,23 +55,39 @@ def user_features(
     their algorithm at run time.  Attempt and purchase features that are
     already there can be handed in.
     """
+    return _joined_features(bundle, days, attempts, purchases, count=False)[0]
+
+
+def kept_user_features(bundle: SourceBundle, days: float = config.WINDOW_DAYS) -> DataFrame:
+    """The table of `user_features`, written to the shared checkpoint folder; fails if a join repeated users."""
+    table, joins = _joined_features(bundle, days, None, None, count=True)
+    saved = keep(table)
+    joins.verify()
+    return saved
+
+
+def _joined_features(
+    bundle: SourceBundle, days: float, attempts: DataFrame | None, purchases: DataFrame | None, count: bool
+) -> tuple[DataFrame, CheckedJoins]:
     profile = first_properties(bundle).select(ID, *config.PROPERTY_FEATURES, *calendar_columns())
     attempts = attempts if attempts is not None else FT.attempt_features(clocked_attempts(bundle, days), days)
     purchases = purchases if purchases is not None else FT.purchase_features(clocked_purchases(bundle, days), days)
-    table = distinct_users(bundle)
-    for family in (profile, FT.quiz_features(bundle.quiz_answers), attempts, purchases):
-        table = table.join(family, ID, "left")
-    return FT.cross_ratios(table).select(ID, config.SPLIT_COL, config.LABEL_COL, *FT.feature_names(days))
+    joins = CheckedJoins(distinct_users(bundle), count)
+    joins.join(profile, ID, "profiles")
+    joins.join(FT.quiz_features(bundle.quiz_answers), ID, "quiz features")
+    joins.join(attempts, ID, "attempt features")
+    joins.join(purchases, ID, "purchase features")
+    return FT.cross_ratios(joins.table).select(ID, config.SPLIT_COL, config.LABEL_COL, *FT.feature_names(days)), joins
 
 
 def features_by_window(bundle: SourceBundle, windows: Sequence[int]) -> dict[int, DataFrame]:
     """The feature table of every observation window; attempts and purchases are read and joined to signups once for all.
 
-    Their features are kept in the shared checkpoint folder between the tables.
+    Their features are kept in the shared checkpoint folder.
     """
     widest = max(windows)
-    attempts = FT.attempt_features_by_window(clocked_attempts(bundle, widest), windows).checkpoint()
-    purchases = FT.purchase_features_by_window(clocked_purchases(bundle, widest), windows).checkpoint()
+    attempts = keep(FT.attempt_features_by_window(clocked_attempts(bundle, widest), windows))
+    purchases = keep(FT.purchase_features_by_window(clocked_purchases(bundle, widest), windows))
     return {
         days: user_features(
             bundle, days,

@@ -1,9 +1,8 @@
 """Model jobs: fold evaluation, walk-forward evaluation, training and locking a model, scoring with it.
 
-The feature table is built once per job, filled, and checkpointed to the
-cluster's shared checkpoint folder so that every fit reads it without
-recomputing (or re-deriving after an executor loss) the whole feature
-lineage.  Only round scores, multipliers and metric rows reach the driver.
+The feature table is built once per job and written to the cluster's shared
+checkpoint folder, so every fit reads it without recomputing the whole
+feature lineage, and nothing stays cached after the job.  Only round scores, multipliers and metric rows reach the driver.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from retention.operators import models as MD
 from retention.operators.segment_quality import segment_quality
 from retention.operators.prepare import FeatureSpec, align_schema, feature_spec, fill_features, select_feature_groups
 from retention.plans import cohorts as CO
-from retention.plans.features import first_properties, sources, user_features
-from retention.session import checkpoint_root, latest_run, run_folder
+from retention.plans.features import first_properties, kept_user_features, sources
+from retention.session import keep, latest_run, run_folder
 from retention.sources.tables import SourceBundle
 
 ID, LABEL, SPLIT = config.ID_COL, config.LABEL_COL, config.SPLIT_COL
@@ -69,17 +68,13 @@ class Workspace:
 
 
 def workspace(spark: SparkSession, root: str, days: int = config.WINDOW_DAYS, bundle: SourceBundle | None = None,
-              folds: DataFrame | None = None) -> Workspace:
+              folds: DataFrame | None = None, features: DataFrame | None = None) -> Workspace:
+    """Features and folds of the tables under ``root``; what another job has built already can be handed in."""
     b = bundle or sources(spark, root)
-    checkpoint_root(spark)
-    # Cached once: later plans that read the first-loaded profiles (anchors, folds) reuse it.
-    first_properties(b).persist()
-    built = user_features(b, days).persist()
-    spec = feature_spec(built)
-    saved = built.checkpoint(eager=True)
-    built.unpersist()
+    saved = kept_user_features(b, days) if features is None else keep(features)
+    spec = feature_spec(saved)
     raw = saved.withColumns({c: F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")) for c in spec.numeric})
-    fr = folds if folds is not None else CO.folds(b).select("fold", ID, "role").persist()
+    fr = folds if folds is not None else keep(CO.folds(b).select("fold", ID, "role", "signup", "rank"))
     sizes = {(r["fold"], r["role"]): r["n"] for r in fr.groupBy("fold", "role").agg(F.count(F.lit(1)).alias("n")).collect()}
     return Workspace(spark, b, raw, fill_features(raw, spec), spec, fr, sizes, days)
 
@@ -91,6 +86,7 @@ class FoldResult:
     fold: int
     best_round: int
     multipliers: dict
+    raw_tuning_f1: float
     tuning_f1: float
     evaluation: DataFrame  # id, label, p_<class>, raw_pred, adjusted_pred
     model: MD.BoostedModel
@@ -98,16 +94,19 @@ class FoldResult:
 
 def evaluate_fold(ws: Workspace, fold: int, settings: BoostSettings, spec: FeatureSpec | None = None, adjust: bool = True,
                   label: str = LABEL) -> FoldResult:
-    """Fit on the fold's train role, pick the round and multipliers on tuning, score evaluation."""
+    """Fit on the fold's train role, pick the round and multipliers on tuning, score evaluation.
+
+    Users without one of the class labels take no part in fitting and tuning.
+    """
     spec = spec or ws.spec
     cols = [ID, label, *spec.columns]
     train = ws.role(fold, "train").select(*cols)
-    tuning = ws.role(fold, "tuning").select(*cols)
+    tuning = ws.role(fold, "tuning").select(*cols).where(F.col(label).isin(*CLASSES))
     evaluation = ws.role(fold, "evaluation").select(*cols)
     model, scores, best = MD.fit_until_patience(train, tuning, spec, settings, ws.fold_sizes.get((fold, "train")), label)
     model.rounds = best
     tuned = {"not_churned": 1.0, "vol_churn": 1.0, "invol_churn": 1.0}
-    tuning_f1 = scores.where(F.col("round") == best).collect()[0]["weighted_f1"]
+    raw_f1 = tuning_f1 = scores.where(F.col("round") == best).collect()[0]["weighted_f1"]
     if adjust:
         row = DEC.tune_multipliers(model.predict_proba(tuning), label=label).collect()[0]
         tuned.update({"vol_churn": row["vol_multiplier"], "invol_churn": row["invol_multiplier"]})
@@ -115,7 +114,7 @@ def evaluate_fold(ws: Workspace, fold: int, settings: BoostSettings, spec: Featu
     probs = model.predict_proba(evaluation)
     scored = DEC.raw_decision(probs, out="raw_pred")
     scored = DEC.weighted_decision(scored, tuned, out="adjusted_pred")
-    return FoldResult(fold, best, tuned, tuning_f1, scored, model)
+    return FoldResult(fold, best, tuned, raw_f1, tuning_f1, scored, model)
 
 
 def fold_metrics(result: FoldResult, variant_cols: dict[str, str], label: str = LABEL) -> DataFrame:
@@ -250,7 +249,6 @@ def walk_forward_evaluation(spark: SparkSession, root: str, settings: BoostSetti
         F.struct(F.lit("tuning_selected_adjustment").alias("variant"), F.col("adjusted_pred").alias("predicted")),
     )).alias("_v")).select("fold", "actual", "_v.*")
     MET.confusion_matrix(long, actual="actual", by=["fold", "variant"]).write.parquet(os.path.join(out, "confusion_matrices"))
-    metrics = metrics.cache()
     MET.metric_summary(metrics, by=["variant"]).write.parquet(os.path.join(out, "summary"))
     sizes = ws.spark.createDataFrame(
         [(f, ws.fold_sizes.get((f, "train"), 0), ws.fold_sizes.get((f, "tuning"), 0), ws.fold_sizes.get((f, "evaluation"), 0))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention import config
@@ -22,13 +22,16 @@ from retention.operators import decisions as DEC
 from retention.operators import metrics as MET
 from retention.operators import models as MD
 from retention.operators.prepare import select_feature_groups
-from retention.plans.features import sources
+from retention.plans.features import features_by_window, sources
+from retention.plans.metric_store import replace_metrics
 from retention.plans.modeling import TREE_BASELINE, Workspace, evaluate_fold, ordinal_frame, run_folder, run_parallel, workspace
 from retention.session import latest_run
 
 ID, LABEL = config.ID_COL, config.LABEL_COL
 CLASSES = config.CLASSES
 STUDY_FOLDS = (0, 1)
+# Studies compare variants, so shorter fits than the main model's are enough.
+STUDY_MODEL = replace(config.MAIN_MODEL, rounds=300, patience=60)
 
 # Feature-set variants: (name, included groups, excluded groups, tuned multipliers).
 ABLATIONS = (
@@ -72,7 +75,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def ablation_study(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
+def ablation_study(spark: SparkSession, root: str, settings: BoostSettings = STUDY_MODEL) -> DataFrame:
     """Eleven feature-set variants on folds 0 and 1; only ``all_adjusted`` applies tuned multipliers."""
     ws = workspace(spark, root)
 
@@ -90,8 +93,10 @@ def ablation_study(spark: SparkSession, root: str, settings: BoostSettings = con
 
 
 def _windows(spark: SparkSession, root: str, windows, folds, settings: BoostSettings) -> DataFrame:
-    base = workspace(spark, root)
-    spaces = {d: (base if d == base.days else workspace(spark, root, d, bundle=base.bundle, folds=base.folds)) for d in windows}
+    bundle, fold_rows, spaces = sources(spark, root), None, {}
+    for days, features in features_by_window(bundle, windows).items():
+        spaces[days] = workspace(spark, root, days, bundle, fold_rows, features)
+        fold_rows = spaces[days].folds
 
     def task(days, f):
         def run():
@@ -106,13 +111,13 @@ def _windows(spark: SparkSession, root: str, windows, folds, settings: BoostSett
     return _union(run_parallel([task(d, f) for d in windows for f in folds]))
 
 
-def observation_window_study(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
+def observation_window_study(spark: SparkSession, root: str, settings: BoostSettings = STUDY_MODEL) -> DataFrame:
     """Features rebuilt for 1, 3, 7 and 14-day windows, evaluated with adjusted decisions on folds 0 and 1."""
     out = _windows(spark, root, (1, 3, 7, 14), STUDY_FOLDS, settings).drop("evaluation_rows")
     return _write(spark, root, "observation_window_study", out, ["window_days"])
 
 
-def challenger_window_evaluation(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
+def challenger_window_evaluation(spark: SparkSession, root: str, settings: BoostSettings = STUDY_MODEL) -> DataFrame:
     """The 3-day window against the 14-day window, once, on the last fold."""
     out = _windows(spark, root, (3, 14), (2,), settings).drop("fold")
     folder = run_folder(spark, root, "challenger_window_evaluation")
@@ -120,7 +125,7 @@ def challenger_window_evaluation(spark: SparkSession, root: str, settings: Boost
     return spark.read.parquet(os.path.join(folder, "summary"))
 
 
-def seed_ensemble_study(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL,
+def seed_ensemble_study(spark: SparkSession, root: str, settings: BoostSettings = STUDY_MODEL,
                         seeds=config.ENSEMBLE_SEEDS) -> DataFrame:
     """The main model with one seed against the mean of three seeds."""
     ws = workspace(spark, root)
@@ -206,40 +211,20 @@ def _fold_baselines(ws: Workspace, f: int, wanted: set, settings: BoostSettings)
     return [spark.createDataFrame(p.collect(), p.schema) for p in parts]
 
 
-def upsert(existing: DataFrame | None, fresh: DataFrame, key: str = "model") -> DataFrame:
-    """Replace every row of the models present in ``fresh`` and keep all other rows."""
-    if existing is None:
-        return fresh
-    kept = existing.join(fresh.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(fresh)
-
-
-def _store_metrics(spark: SparkSession, root: str, fresh: DataFrame) -> DataFrame:
-    """Upsert into the stored metric table; the new version is written beside the old one, then becomes current."""
-    previous = latest_run(spark, root, "compare_baselines", "metrics")
-    existing = spark.read.parquet(os.path.join(previous, "metrics")) if previous else None
-    merged = upsert(existing, fresh)
-    # The new version goes to a new run folder; earlier versions stay as they were.
-    folder = run_folder(spark, root, "compare_baselines")
-    merged.write.parquet(os.path.join(folder, "metrics"))
-    out = spark.read.parquet(os.path.join(folder, "metrics"))
-    summary = MET.metric_summary(out, by=["model"]).orderBy(F.desc("weighted_f1_mean"), "model")
-    summary.write.parquet(os.path.join(folder, "summary"))
-    return out
-
-
 def compare_baselines(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
-    """Baselines next to the main model on the three folds; stored by upsert with a summary ranked by mean weighted F1."""
-    ws = workspace(spark, root)
-    return _store_metrics(spark, root, baseline_metrics(ws, settings=settings))
+    """Baselines next to the main model on the three folds, stored in the metric table with a ranked summary."""
+    stored = replace_metrics(spark, root, baseline_metrics(workspace(spark, root), settings=settings))
+    summary = MET.metric_summary(stored, by=["model"]).orderBy(F.desc("weighted_f1_mean"), "model")
+    summary.write.parquet(os.path.join(run_folder(spark, root, "compare_baselines"), "summary"))
+    return stored
 
 
 def upsert_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Re-run the two model-free baselines and replace only their rows in the stored metric table."""
-    ws = workspace(spark, root)
-    if latest_run(spark, root, "compare_baselines", "metrics") is None:
-        compare_baselines(spark, root)
-    return _store_metrics(spark, root, baseline_metrics(ws, models=("majority", "stratified")))
+    """Run the two model-free baselines again and replace only their rows in the stored metric table.
+
+    Without a stored table, it starts with these rows.
+    """
+    return replace_metrics(spark, root, baseline_metrics(workspace(spark, root), models=("majority", "stratified")))
 
 
 def _summary(spark: SparkSession, root: str, study: str, runner) -> DataFrame:
@@ -252,21 +237,6 @@ def _summary(spark: SparkSession, root: str, study: str, runner) -> DataFrame:
     return spark.read.parquet(os.path.join(run, "summary"))
 
 
-def leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Models and study variants by mean weighted F1, descending; window variants ordered by their day count."""
-    models = _summary(spark, root, "compare_baselines", compare_baselines).select(
-        F.lit("baselines").alias("study"), F.col("model").alias("variant"), "weighted_f1_mean", "weighted_f1_std")
-    windows = _summary(spark, root, "observation_window_study", observation_window_study).select(
-        F.lit("observation_window").alias("study"), F.concat(F.col("window_days").cast("string"), F.lit("_days")).alias("variant"),
-        "weighted_f1_mean", "weighted_f1_std")
-    both = models.unionByName(windows)
-    days = F.regexp_extract("variant", r"^(\d+)_days$", 1)
-    from pyspark.sql import Window
-    rank = F.row_number().over(Window.partitionBy("study").orderBy(
-        F.when(F.col("study") == "observation_window", days.cast("int")), F.desc("weighted_f1_mean"), "variant"))
-    return both.withColumn("rank", rank.cast("int")).select("study", "rank", "variant", "weighted_f1_mean", "weighted_f1_std")
-
-
 STUDIES = {
     "ablation_study": ("feature_set", "variant", ablation_study),
     "observation_window_study": ("observation_window", "window_days", observation_window_study),
@@ -300,6 +270,20 @@ def experiment_registry(spark: SparkSession, root: str, notes: DataFrame | None
     return reg.withColumn("status", F.coalesce("status", F.lit("measured")))
 
 
+def leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Models and all study variants by mean weighted F1, descending, per study; window variants by their day count.
+
+    Studies that haven't run for these tables run first.
+    """
+    models = _summary(spark, root, "compare_baselines", compare_baselines).select(
+        F.lit("compare_baselines").alias("study"), F.col("model").alias("variant"), "weighted_f1_mean", "weighted_f1_std")
+    variants = experiment_registry(spark, root).select("study", "variant", "weighted_f1_mean", "weighted_f1_std")
+    days = F.when(F.col("study").contains("window"), F.col("variant").try_cast("int"))
+    place = Window.partitionBy("study").orderBy(days, F.desc("weighted_f1_mean"), "variant")
+    ranked = models.unionByName(variants).withColumn("rank", F.row_number().over(place).cast("int"))
+    return ranked.select("study", "rank", "variant", "weighted_f1_mean", "weighted_f1_std")
+
+
 CONTRASTS = (
     ("payment", "ablation_study", "all_raw", "all_minus_payment"),
     ("quiz", "ablation_study", "all_raw", "all_minus_quiz"),

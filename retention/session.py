@@ -7,8 +7,9 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 #: Changes when saved runs of an older version must not be read any more.
@@ -49,6 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder once and read it from there.
+
+    Nothing stays in executor memory, and a lost executor costs no earlier
+    step.  The files stay until the folder is cleaned.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_folder(spark: SparkSession, root: str, job: str) -> str:
     """The folder holding every run of ``job`` over the tables under ``root`` as they are now, in the shared checkpoint folder.
 
@@ -88,11 +100,15 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def latest_run(spark: SparkSession, root: str, job: str, output: str) -> str | None:
-    """The newest run of ``job`` whose ``output`` was written completely (its ``_SUCCESS`` marker exists)."""
+def complete_runs(spark: SparkSession, root: str, job: str, output: str) -> Iterator[str]:
+    """Folders of the runs of ``job`` whose ``output`` was written completely (its ``_SUCCESS`` marker exists), newest first."""
     base = job_folder(spark, root, job)
     for name in reversed(list_folders(spark, base)):
         folder = os.path.join(base, name)
         if path_exists(spark, os.path.join(folder, output, "_SUCCESS")):
-            return folder
-    return None
+            yield folder
+
+
+def latest_run(spark: SparkSession, root: str, job: str, output: str) -> str | None:
+    """The newest run of ``job`` whose ``output`` was written completely."""
+    return next(complete_runs(spark, root, job, output), None)

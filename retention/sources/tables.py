@@ -87,7 +87,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     ``_c0`` (left by CSV exports) are dropped.
     """
     if fmt == "csv":
-        df = spark.read.option("header", True).option("escape", '"').csv(path)
+        # Quoted text may hold line breaks, so a file is read by one task: large exports should come in several files.
+        df = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     df = df.drop(*[c for c in df.columns if c.startswith("Unnamed") or c == "_c0"])
