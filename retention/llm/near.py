@@ -3,8 +3,12 @@
 Several independent trees branch the documents by selected minwise tokens:
 documents stay together as long as they agree on one token after another.
 A node with few documents is compared exhaustively, a larger one branches
-again; one that stays large to the end is compared block by block.  Proposed
-links are then confirmed on the full shingle sets.
+again; one that stays large to the end is compared block by block.
+
+Links are confirmed on the full shingle sets in two rounds.  The first needs
+only as many links as hold similar texts together.  The second tries every
+possible pair that is still unconnected, so members of one group are never
+compared with each other again.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention.llm.shared import attach, flag_maybe, key_filter, stash, whole_groups
@@ -23,18 +27,21 @@ SHINGLE = 5
 #: Documents are linked when 100 x shared shingles >= SIMILARITY x all shingles of the two.
 SIMILARITY = 75
 TREES, DEPTH = 12, 5
-#: A node with more documents than this branches again; it is also the most that one task compares at once.
-SMALL_NODE = 2000
-#: Sketch agreement from which a pair is confirmed, and from which one link per cluster is enough.
-POSSIBLE, STRONG = 0.55, 0.85
-#: Partners that a text proposes in the first round of those that are possible, and how their number grows from round to round.
-PARTNERS, GROWTH = 1, 4
+#: A node with more documents than this branches again; it is also the most that one block has of its own.
+SMALL_NODE = 1000
+#: Documents of a large node that all its blocks see in the first round, to link the blocks.
+PIVOTS = 8
+#: Minwise tokens of a sketch, one byte each, and how many are looked at first.
+SKETCH, GLANCE = 256, 64
+#: Sketch agreement from which a pair may be similar enough: 3.7 standard errors below the least similarity that links.
+POSSIBLE = 0.65
 #: Texts compared with one copy of a common partner.
 PARTNERS_PER_TASK = 200
 #: Pairs of texts whose sketches are compared in one numpy step.
 PAIRS_PER_STEP = 1 << 14
 
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
+_SKETCH_SEEDS = mix(np.arange(1000, 1000 + SKETCH, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -42,7 +49,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def shingle_profiles(docs: DataFrame) -> DataFrame:
-    """Per document: number of distinct shingles, two hashes of the whole set, and the minwise tokens of every tree."""
+    """Per document: number of distinct shingles, two hashes of the whole set, the minwise tokens of every tree, and a sketch."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,19 +58,23 @@ def shingle_profiles(docs: DataFrame) -> DataFrame:
                 sizes = np.diff(first)
                 some = np.flatnonzero(sizes)
                 tokens = np.zeros((len(sizes), len(_SEEDS)), dtype="<u4")
+                sketch = np.zeros((len(sizes), SKETCH), dtype=np.uint8)
                 set_a, set_b = np.zeros((2, len(sizes)), dtype=np.uint64)
                 if len(some):
                     at = first[:-1][some]
                     for k, seed in enumerate(_SEEDS):
                         tokens[some, k] = np.minimum.reduceat((hashes * seed) >> np.uint64(32), at)
+                    short = (hashes >> np.uint64(32)).astype(np.uint32)
+                    for k, seed in enumerate(_SKETCH_SEEDS):
+                        sketch[some, k] = np.minimum.reduceat(short * seed, at).astype(np.uint8)
                     set_a[some], set_b[some] = np.add.reduceat(hashes, at), np.add.reduceat(mix(hashes), at)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[words.rows], pa.array(sizes.astype(np.int64)), _signed(set_a), _signed(set_b), pa.array([t.tobytes() for t in tokens], pa.binary())],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "tokens"],
+                    [batch.column(0)[words.rows], pa.array(sizes.astype(np.int64)), _signed(set_a), _signed(set_b), *[pa.array([t.tobytes() for t in x], pa.binary()) for x in (tokens, sketch)]],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "tokens", "sketch"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(
-        profile, "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"
+        profile, "doc_id long, n_shingles long, set_a long, set_b long, tokens binary, sketch binary"
     )
 
 
@@ -79,7 +90,7 @@ def _paths(tokens: pa.Array) -> np.ndarray:
 
 
 def tree_nodes(sets: DataFrame) -> DataFrame:
-    """Per node that is compared: node, doc_id of its documents.  `sets` has one document for each distinct set."""
+    """Per node that is compared: node, doc_id of its documents, and their number, size.  `sets` has one document for each distinct set."""
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,123 +119,116 @@ def tree_nodes(sets: DataFrame) -> DataFrame:
     sizes = steps.groupBy("node").agg(F.count("*").alias("size"))
     # The first level where a document's node is small, or else the deepest.
     order = F.when(F.col("size") <= SMALL_NODE, F.col("level")).otherwise(2 * DEPTH - F.col("level"))
-    leaves = (
+    return (
         steps.join(sizes, "node")
         .groupBy("doc_id", "tree")
         .agg(F.min_by(F.struct("node", "size"), order).alias("leaf"))
         .select("doc_id", "leaf.*")
         .where("size > 1")
     )
-    # A node that stays large to the end is cut into blocks of half the size, and every two blocks meet.
-    blocks = F.ceil(2 * F.col("size") / SMALL_NODE).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != own)
-    meetings = F.transform(others, lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
-    return leaves.select(F.explode(F.when(F.col("size") > SMALL_NODE, meetings).otherwise(F.array("node"))).alias("node"), "doc_id")
 
 
-def _agreement(tokens: np.ndarray) -> np.ndarray:
-    """How many tokens every two texts have in common."""
-    columns, n = np.ascontiguousarray(tokens.T), len(tokens)
-    out = np.empty((n, n), dtype=np.uint8)
+def _agreement(sketches: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    """Equal tokens of every two possible pairs, 0 for pairs that agree in too few."""
+    n, out = len(sketches), np.zeros(possible.shape, dtype=np.uint16)
+    glance = np.ascontiguousarray(sketches[:, :GLANCE].T)
     step = max(1, PAIRS_PER_STEP // n)
     for at in range(0, n, step):
-        out[at : at + step] = (columns[:, at : at + step, None] == columns[:, None, :]).sum(axis=0, dtype=np.uint8)
+        same = (glance[:, at : at + step, None] == glance[:, None, :]).sum(axis=0, dtype=np.uint8)
+        # Four and a half standard errors below the least similarity that links.
+        left, right = np.nonzero(possible[at : at + step] & (same >= GLANCE // 2))
+        for k in range(0, len(left), PAIRS_PER_STEP):
+            i, j = left[k : k + PAIRS_PER_STEP] + at, right[k : k + PAIRS_PER_STEP]
+            out[i, j] = (sketches[i] == sketches[j]).sum(axis=1)
+    out[out < POSSIBLE * SKETCH] = 0
     return out
 
 
-def _propose(tokens: np.ndarray, sizes: np.ndarray, group: np.ndarray, partners: int, first: bool) -> tuple[np.ndarray, bool]:
-    """Pairs of one node to confirm, and whether there are more.
-
-    All pairs of different groups are compared by their sketches.  In the
-    first round the links of a spanning tree are enough among clearly similar
-    texts; as none of them is confirmed yet, the pairs they spare count as
-    untried.  Beyond that each text proposes its most similar partners.
-    """
-    agree, n = _agreement(tokens), len(tokens)
-    fits = 100 * sizes[:, None] >= SIMILARITY * sizes
-    possible = (agree >= POSSIBLE * tokens.shape[1]) & fits & fits.T & (group[:, None] != group)
-    if not possible.any():
-        return np.empty((0, 2), dtype=np.int64), False
-    chosen, label = np.zeros((n, n), dtype=bool), np.arange(n)
-    if first:
-        strong = possible & (agree >= STRONG * tokens.shape[1])
-        for i in np.flatnonzero(strong.any(axis=1)).tolist():
-            others, at = np.unique(np.where(strong[i], label, label[i]), return_index=True)
-            new = others != label[i]
-            chosen[i, at[new]] = True
-            label[np.isin(label, others[new])] = label[i]
-    open_pairs = possible & (label[:, None] != label)
-    if open_pairs.sum(axis=1).max() > partners:
-        best = np.argpartition(np.where(open_pairs, agree, 0), n - partners, axis=1)[:, n - partners :]
-        nearest = np.zeros((n, n), dtype=bool)
-        np.put_along_axis(nearest, best, True, axis=1)
-        chosen |= nearest & open_pairs
-    else:
-        chosen |= open_pairs
-    chosen |= chosen.T
-    return np.argwhere(np.triu(chosen)), bool((possible & ~chosen).any())
-
-
-def candidate_pairs(members: DataFrame, partners: int, first: bool) -> DataFrame:
-    """Distinct pairs (left < right) that some node proposes, and a row with the node and no right for each node with more.
-
-    `members` has node, doc_id, component_id, n_shingles and tokens.
+def _spanning_pairs(agree: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Pairs that would connect all that possible pairs connect, the most similar ones first."""
+    chosen, rows = [], np.arange(len(agree))
+    while True:
+        between = np.where(label[:, None] != label, agree, 0)
+        partner = between.argmax(axis=1)
+        best = between[rows, partner]
+        # The most similar pair of every group with any other.
+        order = np.lexsort((-best.astype(np.int64), label))
+        tops = order[np.append(True, np.diff(label[order]) != 0)]
+        tops = tops[best[tops] > 0]
+        if not len(tops):
+            return np.concatenate(chosen) if chosen else np.empty((0, 2), dtype=np.int64)
+        chosen.append(np.column_stack([tops, partner[tops]]))
+        for i, j in chosen[-1].tolist():
+            if label[i] != label[j]:
+                label = np.where(label == label[j], label[i], label)
+
+
+def candidate_pairs(members: DataFrame, all_pairs: bool) -> DataFrame:
+    """Distinct pairs (left < right) of unconnected documents to confirm: all possible ones, or just enough to connect them.
+
+    `members` has node, doc_id, component_id, n_shingles, guest and sketch.
+    Two guests of a block aren't compared there, as each is at home in another.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "node"):
-            node, docs, group, sizes = (table.column(k).to_numpy() for k in range(4))
-            tokens = np.frombuffer(b"".join(x.as_py() for x in table.column(4)), dtype="<u4").reshape(len(node), -1)
+            node, docs, group, sizes, guest = (table.column(k).to_numpy() for k in range(5))
+            sketches = np.frombuffer(b"".join(x.as_py() for x in table.column(5)), dtype=np.uint8).reshape(len(node), -1)
             cuts = np.flatnonzero(np.diff(node)) + 1
-            left, right = [], []
+            found = [np.empty((0, 2), dtype=np.int64)]
             for at, to in zip(np.append(0, cuts).tolist(), np.append(cuts, len(node)).tolist()):
-                if to - at > 1:
-                    pairs, more = _propose(tokens[at:to], sizes[at:to], group[at:to], partners, first)
-                    for i, j in pairs.tolist():
-                        a, b = int(docs[at + i]), int(docs[at + j])
-                        left.append(min(a, b))
-                        right.append(max(a, b))
-                    if more:
-                        left.append(int(node[at]))
-                        right.append(None)
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["left", "right"])
-
-    rows = members.select("node", "doc_id", "component_id", "n_shingles", "tokens")
-    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compare, "left long, right long").where("right is null or left < right").distinct()
+                n, g, away = sizes[at:to], group[at:to], guest[at:to]
+                fits = 100 * n[:, None] >= SIMILARITY * n
+                possible = fits & fits.T & (g[:, None] != g) & ~(away[:, None] & away)
+                if possible.any():
+                    agree = _agreement(sketches[at:to], possible)
+                    pairs = np.argwhere(np.triu(agree)) if all_pairs else _spanning_pairs(agree, g)
+                    found.append(docs[at:to][pairs])
+            pairs = np.sort(np.concatenate(found), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["left", "right"])
+
+    rows = members.select("node", "doc_id", "component_id", "n_shingles", "guest", "sketch")
+    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compare, "left long, right long").where("left < right").distinct()
+
+
+def _in_blocks(rows: DataFrame, everywhere: Column) -> DataFrame:
+    """Deal the documents of large nodes into blocks; those marked `everywhere` are guests of all other blocks."""
+    blocks = F.ceil(F.col("size") / SMALL_NODE).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    seen_in = F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    small = rows.where(F.col("size") <= SMALL_NODE).withColumn("guest", F.lit(False))
+    large = rows.where(F.col("size") > SMALL_NODE).withColumn("own", own).withColumn("block", F.explode(seen_in))
+    large = large.withColumn("guest", F.col("own") != F.col("block")).withColumn("node", F.xxhash64("node", "block"))
+    return small.select("node", "doc_id", "component_id", "guest").union(large.select("node", "doc_id", "component_id", "guest"))
 
 
 def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per linked document: doc_id and component_id.
-
-    Links are confirmed in rounds.  Each round only looks for links between
-    documents that are not connected yet, in nodes that have untried pairs,
-    and the search ends when no node has any.
-    """
-    nodes = stash(tree_nodes(sets))
-    links = tried = found = None
-    partners = PARTNERS
-    while True:
-        if found is None:
-            rows = nodes.withColumn("component_id", F.col("doc_id"))
-        else:
-            rows = stash(nodes.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")))
-            several = rows.groupBy("node").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-            rows = rows.join(several.select("node"), "node", "left_semi")
-        members = rows.join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
-        proposed = stash(candidate_pairs(members, partners, found is None))
-        pairs = proposed.where("right is not null")
-        fresh = pairs if tried is None else stash(pairs.join(tried, ["left", "right"], "left_anti"))
-        new = stash(confirmed_links(docs, fresh))
-        tried = fresh if tried is None else tried.union(fresh)
-        if found is None or not new.isEmpty():
-            links = new if links is None else links.union(new)
-            found = components(links)
-        more = proposed.where("right is null").select(F.col("left").alias("node"))
-        if more.isEmpty():
-            return found
-        nodes = nodes.join(more, "node", "left_semi")
-        partners *= GROWTH
+    """Per linked document: doc_id and component_id."""
+    nodes, sketches = stash(tree_nodes(sets)), sets.select("doc_id", "n_shingles", "sketch")
+    # One in size / PIVOTS documents is seen by all blocks of its node.
+    pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.greatest(F.floor(F.col("size") / PIVOTS), F.lit(1))) == 0
+    rows = _in_blocks(nodes.withColumn("component_id", F.col("doc_id")), pivot)
+    found = components(confirmed_links(docs, stash(candidate_pairs(rows.join(sketches, "doc_id"), all_pairs=False))))
+
+    # From here on, only nodes whose documents aren't all connected matter.
+    rows = stash(nodes.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    parts = rows.groupBy("node", "component_id").agg(F.count("*").alias("members"))
+    largest = parts.groupBy("node").agg(F.max_by("component_id", F.struct("members", "component_id")).alias("largest"), F.count("*").alias("parts"))
+    rows = rows.join(largest.where("parts > 1").select("node", "largest"), "node")
+    rows = _in_blocks(rows, F.col("component_id") != F.col("largest"))
+    late = stash(confirmed_links(docs, stash(candidate_pairs(rows.join(sketches, "doc_id"), all_pairs=True))))
+    if late.isEmpty():
+        return found
+    # The new links join whole components, so only their ids are needed.
+    ends = found.select("doc_id", "component_id")
+    for side in ("left", "right"):
+        late = late.join(ends.select(F.col("doc_id").alias(side), F.col("component_id").alias("_c")), side, "left")
+        late = late.withColumn(side, F.coalesce("_c", side)).drop("_c")
+    joined = components(late.where("left != right")).withColumnRenamed("component_id", "joined")
+    # A document that had no link before is its own component.
+    everyone = found.unionByName(joined.select("doc_id", F.col("doc_id").alias("component_id"))).distinct()
+    renamed = everyone.join(joined.withColumnRenamed("doc_id", "component_id"), "component_id", "left")
+    return renamed.groupBy("doc_id").agg(F.min(F.coalesce("joined", "component_id")).alias("component_id"))
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -298,9 +302,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = stash(shingle_profiles(docs))
     filled = profiles.where("n_shingles > 0")
     classes = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    copies = filled.drop("tokens").join(classes.where("copies > 1").drop("copies"), ["n_shingles", "set_a", "set_b"]).select("doc_id", "first_id")
+    copies = filled.drop("tokens", "sketch").join(classes.where("copies > 1").drop("copies"), ["n_shingles", "set_a", "set_b"]).select("doc_id", "first_id")
     classed = stash(profiles.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first_id", F.coalesce("first_id", "doc_id")))
-    sets = stash(filled.select("doc_id", "n_shingles", "tokens").join(classed.where("doc_id = first_id").select("doc_id"), "doc_id"))
+    sets = stash(filled.select("doc_id", "n_shingles", "tokens", "sketch").join(classed.where("doc_id = first_id").select("doc_id"), "doc_id"))
     found = linked_components(docs, sets)
     result = classed.join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component_id", "first_id")

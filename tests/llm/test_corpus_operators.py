@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from retention.llm import near
 from retention.llm.boilerplate import remove_shared_lines
@@ -82,14 +83,41 @@ def test_near_duplicates(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows} == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
-def test_every_pair_of_a_large_node_meets(spark, monkeypatch):
+def test_every_unconnected_pair_of_a_large_node_is_tried(spark, monkeypatch):
+    """40 equal sketches in blocks of 8: the 25 of the largest group stay at home, and all others visit them."""
     monkeypatch.setattr(near, "SMALL_NODE", 8)
-    sketch = np.arange(near.TREES * near.DEPTH, dtype="<u4").tobytes()
-    nodes = defaultdict(set)
-    for r in near.tree_nodes(spark.createDataFrame([(i, bytearray(sketch)) for i in range(40)], "doc_id long, tokens binary")).collect():
-        nodes[r["node"]].add(r["doc_id"])
-    met = {(a, b) for docs in nodes.values() for a in docs for b in docs if a < b}
-    assert len(met) == 40 * 39 // 2
+    rows = [(7, i, 40, 0 if i < 25 else i, 100, bytearray(near.SKETCH)) for i in range(40)]
+    members = spark.createDataFrame(rows, "node long, doc_id long, size long, component_id long, n_shingles long, sketch binary")
+    dealt = near._in_blocks(members, F.col("component_id") != 0).join(members.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    pairs = {(r["left"], r["right"]) for r in near.candidate_pairs(dealt, all_pairs=True).collect()}
+    assert pairs == {(a, b) for b in range(25, 40) for a in range(b)}
+    few = near.candidate_pairs(dealt, all_pairs=False).count()
+    assert 15 <= few < 100
+
+
+def test_large_family_of_similar_texts(spark):
+    """2,500 texts that differ from a common one in a few places: which of them are linked varies from pair to pair."""
+    rng = np.random.default_rng(8)
+    base, n = [f"w{k}" for k in range(300)], 2500
+    keeps, texts = np.ones((n, 296), dtype=np.float32), []
+    for i in range(n):
+        own = list(base)
+        for at in rng.choice(60, size=rng.integers(4, 13), replace=False) * 5:
+            own[at] = f"n{i}-{at}"
+            keeps[i, max(0, at - 4) : at + 1] = 0
+        texts.append((i, " ".join(own)))
+    shared = keeps @ keeps.T
+    linked = 100 * shared >= 75 * (2 * 296 - shared)
+    label = np.arange(n)
+    while True:
+        lowest = np.where(linked, label, n).min(axis=1)
+        if (lowest == label).all():
+            break
+        label = lowest
+    assert 100 < len(set(label.tolist())) < 2400
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()}
+    right = sum(got[i] == label[i] for i in range(n))
+    assert right >= 0.995 * n, right / n
 
 
 def test_links_among_similar_but_unlinked_texts(spark):
@@ -116,13 +144,6 @@ def test_links_among_similar_but_unlinked_texts(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(label))
 
 
-def test_pairs_spared_by_unconfirmed_links_stay_open(spark):
-    sketch = bytearray(np.arange(60, dtype="<u4").tobytes())
-    rows = [(7, i, i, 100, sketch) for i in range(3)]
-    members = spark.createDataFrame(rows, "node long, doc_id long, component_id long, n_shingles long, tokens binary")
-    assert [r["left"] for r in near.candidate_pairs(members, near.PARTNERS, True).where("right is null").collect()] == [7]
-
-
 def test_remove_passages(docs, texts):
     first: dict[tuple, int] = {}
     split = {i: (t or "").encode().split() for i, t in texts.items()}
