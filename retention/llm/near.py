@@ -26,15 +26,16 @@ from retention.llm.words import distinct_shingles, mix, word_batches
 SHINGLE = 5
 #: Documents are linked when 100 x shared shingles >= SIMILARITY x all shingles of the two.
 SIMILARITY = 75
-TREES, DEPTH = 12, 5
+#: By this number of trees, two texts of the least similarity share a node of the last level in 99.8% of cases, and more often higher up.
+TREES, DEPTH = 16, 4
 #: A node with more documents than this branches again; it is also the most that one block has of its own.
 SMALL_NODE = 1000
 #: Documents of a large node that all its blocks see in the first round, to link the blocks.
 PIVOTS = 8
 #: Minwise tokens of a sketch, one byte each, and how many are looked at first.
-SKETCH, GLANCE = 256, 64
+SKETCH, GLANCE = 512, 64
 #: Sketch agreement from which a pair may be similar enough: 3.7 standard errors below the least similarity that links.
-POSSIBLE = 0.65
+POSSIBLE = 0.68
 #: Texts compared with one copy of a common partner.
 PARTNERS_PER_TASK = 200
 #: Pairs of texts whose sketches are compared in one numpy step.
@@ -90,7 +91,7 @@ def _paths(tokens: pa.Array) -> np.ndarray:
 
 
 def tree_nodes(sets: DataFrame) -> DataFrame:
-    """Per node that is compared: node, doc_id of its documents, and their number, size.  `sets` has one document for each distinct set."""
+    """Per node that is compared: tree, node, doc_id of its documents, and their number, size.  `sets` has one document for each distinct set."""
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +124,7 @@ def tree_nodes(sets: DataFrame) -> DataFrame:
         steps.join(sizes, "node")
         .groupBy("doc_id", "tree")
         .agg(F.min_by(F.struct("node", "size"), order).alias("leaf"))
-        .select("doc_id", "leaf.*")
+        .select("doc_id", "tree", "leaf.*")
         .where("size > 1")
     )
 
@@ -166,14 +167,17 @@ def _spanning_pairs(agree: np.ndarray, label: np.ndarray) -> np.ndarray:
 def candidate_pairs(members: DataFrame, all_pairs: bool) -> DataFrame:
     """Distinct pairs (left < right) of unconnected documents to confirm: all possible ones, or just enough to connect them.
 
-    `members` has node, doc_id, component_id, n_shingles, guest and sketch.
-    Two guests of a block aren't compared there, as each is at home in another.
+    `members` has tree, node, doc_id, component_id, n_shingles, guest, sketch
+    and, for all pairs, leaves: the document's node in every tree.  Two guests
+    of a block aren't compared there, as each is at home in another, and a
+    pair that shares nodes of several trees is only put out by the first.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "node"):
-            node, docs, group, sizes, guest = (table.column(k).to_numpy() for k in range(5))
-            sketches = np.frombuffer(b"".join(x.as_py() for x in table.column(5)), dtype=np.uint8).reshape(len(node), -1)
+            node, docs, group, sizes, guest, tree = (table.column(k).to_numpy() for k in range(6))
+            sketches = np.frombuffer(b"".join(x.as_py() for x in table.column(6)), dtype=np.uint8).reshape(len(node), -1)
+            leaves = np.frombuffer(b"".join(x.as_py() for x in table.column(7)), dtype=">i8").reshape(len(node), -1) if all_pairs else None
             cuts = np.flatnonzero(np.diff(node)) + 1
             found = [np.empty((0, 2), dtype=np.int64)]
             for at, to in zip(np.append(0, cuts).tolist(), np.append(cuts, len(node)).tolist()):
@@ -183,11 +187,14 @@ def candidate_pairs(members: DataFrame, all_pairs: bool) -> DataFrame:
                 if possible.any():
                     agree = _agreement(sketches[at:to], possible)
                     pairs = np.argwhere(np.triu(agree)) if all_pairs else _spanning_pairs(agree, g)
+                    if all_pairs and tree[at]:
+                        here = leaves[at:to, : tree[at]]
+                        pairs = np.concatenate([p[~((here[p[:, 0]] == here[p[:, 1]]) & (here[p[:, 0]] != 0)).any(axis=1)] for p in np.array_split(pairs, len(pairs) // PAIRS_PER_STEP + 1)])
                     found.append(docs[at:to][pairs])
             pairs = np.sort(np.concatenate(found), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["left", "right"])
 
-    rows = members.select("node", "doc_id", "component_id", "n_shingles", "guest", "sketch")
+    rows = members.select("node", "doc_id", "component_id", "n_shingles", "guest", "tree", "sketch", *["leaves"] * all_pairs)
     return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compare, "left long, right long").where("left < right").distinct()
 
 
@@ -199,7 +206,8 @@ def _in_blocks(rows: DataFrame, everywhere: Column) -> DataFrame:
     small = rows.where(F.col("size") <= SMALL_NODE).withColumn("guest", F.lit(False))
     large = rows.where(F.col("size") > SMALL_NODE).withColumn("own", own).withColumn("block", F.explode(seen_in))
     large = large.withColumn("guest", F.col("own") != F.col("block")).withColumn("node", F.xxhash64("node", "block"))
-    return small.select("node", "doc_id", "component_id", "guest").union(large.select("node", "doc_id", "component_id", "guest"))
+    columns = ["tree", "node", "doc_id", "component_id", "guest"]
+    return small.select(*columns).union(large.select(*columns))
 
 
 def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,7 +224,11 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     largest = parts.groupBy("node").agg(F.max_by("component_id", F.struct("members", "component_id")).alias("largest"), F.count("*").alias("parts"))
     rows = rows.join(largest.where("parts > 1").select("node", "largest"), "node")
     rows = _in_blocks(rows, F.col("component_id") != F.col("largest"))
-    late = stash(confirmed_links(docs, stash(candidate_pairs(rows.join(sketches, "doc_id"), all_pairs=True))))
+    # Every document's node in each tree, as bytes; 0 where it has none.
+    own = [F.coalesce(F.max(F.when(F.col("tree") == t, F.col("node"))), F.lit(0)) for t in range(TREES)]
+    leaves = nodes.groupBy("doc_id").agg(F.unhex(F.concat(*[F.lpad(F.hex(x), 16, "0") for x in own])).alias("leaves"))
+    members = rows.join(sketches, "doc_id").join(leaves, "doc_id")
+    late = stash(confirmed_links(docs, stash(candidate_pairs(members, all_pairs=True))))
     if late.isEmpty():
         return found
     # The new links join whole components, so only their ids are needed.

@@ -86,9 +86,9 @@ def test_near_duplicates(docs, texts):
 def test_every_unconnected_pair_of_a_large_node_is_tried(spark, monkeypatch):
     """40 equal sketches in blocks of 8: the 25 of the largest group stay at home, and all others visit them."""
     monkeypatch.setattr(near, "SMALL_NODE", 8)
-    rows = [(7, i, 40, 0 if i < 25 else i, 100, bytearray(near.SKETCH)) for i in range(40)]
-    members = spark.createDataFrame(rows, "node long, doc_id long, size long, component_id long, n_shingles long, sketch binary")
-    dealt = near._in_blocks(members, F.col("component_id") != 0).join(members.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    rows = [(0, 7, i, 40, 0 if i < 25 else i, 100, bytearray(near.SKETCH), bytearray(8 * near.TREES)) for i in range(40)]
+    members = spark.createDataFrame(rows, "tree int, node long, doc_id long, size long, component_id long, n_shingles long, sketch binary, leaves binary")
+    dealt = near._in_blocks(members, F.col("component_id") != 0).join(members.select("doc_id", "n_shingles", "sketch", "leaves"), "doc_id")
     pairs = {(r["left"], r["right"]) for r in near.candidate_pairs(dealt, all_pairs=True).collect()}
     assert pairs == {(a, b) for b in range(25, 40) for a in range(b)}
     few = near.candidate_pairs(dealt, all_pairs=False).count()
@@ -116,8 +116,10 @@ def test_large_family_of_similar_texts(spark):
         label = lowest
     assert 100 < len(set(label.tolist())) < 2400
     got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()}
-    right = sum(got[i] == label[i] for i in range(n))
-    assert right >= 0.995 * n, right / n
+    component = np.array([got[i] for i in range(n)])
+    a, b = np.nonzero(np.triu(linked, 1))
+    assert len(a) > 5000 and (component[a] == component[b]).mean() >= 0.998  # links found
+    assert (label[component] == label).all()  # and none made up
 
 
 def test_links_among_similar_but_unlinked_texts(spark):
