@@ -52,12 +52,14 @@ def key_filter(keys: DataFrame, key: str, bits: int = FILTER_BITS) -> DataFrame:
 def flag_maybe(df: DataFrame, key: Column, bitmap: DataFrame, name: str, bits: int = FILTER_BITS) -> DataFrame:
     """Add a boolean column: may the row's key be in the bitmap?  The bitmap is small enough to send to every executor."""
     place = F.pmod(key, F.lit(bits))
-    bit = F.expr("shiftright(cast(conv(hex(substring(_bits, cast(_at div 8 as int) + 1, 1)), 16, 10) as int), cast(_at % 8 as int)) & 1")
+    # Names that columns of `df` won't have.
+    bucket, at, held = "__filter_bucket", "__filter_at", "__filter_bits"
+    bit = F.expr(f"shiftright(cast(conv(hex(substring({held}, cast({at} div 8 as int) + 1, 1)), 16, 10) as int), cast({at} % 8 as int)) & 1")
     return (
-        df.withColumns({"_bucket": F.floor(place / _BUCKET_BITS) + 1, "_at": place % _BUCKET_BITS})
-        .join(F.broadcast(bitmap), "_bucket", "left")
+        df.withColumns({bucket: F.floor(place / _BUCKET_BITS) + 1, at: place % _BUCKET_BITS})
+        .join(F.broadcast(bitmap.toDF(bucket, held)), bucket, "left")
         .withColumn(name, F.coalesce(bit == 1, F.lit(False)))
-        .drop("_bucket", "_at", "_bits")
+        .drop(bucket, at, held)
     )
 
 
