@@ -14,13 +14,21 @@ from retention.llm.jobs import TOXIC, corpus_tokenizer
 from retention.llm.leaks import find_leaks
 from retention.llm.near import near_duplicates
 from retention.llm.packing import pack
-from retention.llm.shared import read, stash
+from retention.llm.shared import flag_maybe, key_filter, read, stash
 from retention.llm.toxicity import learn_from_corpus, score_toxicity
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not in `rejected`; rows with a null doc_id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), F.col("doc_id") == F.col("_rejected"), "left_anti")
+    """Documents whose doc_id is not in `rejected`; rows with a null doc_id stay, and rows that share an id go together.
+
+    Only documents that may be rejected are shuffled; all others stay where they are read.
+    """
+    ids = stash(rejected.select(F.col("doc_id").alias("_rejected")))
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    bitmap = stash(key_filter(ids.select(F.xxhash64(F.col("_rejected").cast("long")).alias("_key")), "_key"))
+    flagged = flag_maybe(docs, hashed, bitmap, "_suspect")
+    cleared = flagged.where("_suspect").join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return flagged.where("not _suspect").union(cleared).drop("_suspect")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
