@@ -32,10 +32,10 @@ TREES, DEPTH = 16, 4
 SMALL_NODE = 1000
 #: Documents of a large node that all its blocks see in the first round, to link the blocks.
 PIVOTS = 8
-#: Minwise tokens of a sketch, one byte each, and how many are looked at first.
-SKETCH, GLANCE = 512, 64
+#: Minwise tokens of a sketch, one byte each; how many of them the first round uses, and how many are looked at first.
+SKETCH, FIRST_ROUND, GLANCE = 384, 192, 64
 #: Sketch agreement from which a pair may be similar enough: 3.7 standard errors below the least similarity that links.
-POSSIBLE = 0.68
+POSSIBLE = 0.67
 #: Texts compared with one copy of a common partner.
 PARTNERS_PER_TASK = 200
 #: Pairs of texts whose sketches are compared in one numpy step.
@@ -141,7 +141,7 @@ def _agreement(sketches: np.ndarray, possible: np.ndarray) -> np.ndarray:
         for k in range(0, len(left), PAIRS_PER_STEP):
             i, j = left[k : k + PAIRS_PER_STEP] + at, right[k : k + PAIRS_PER_STEP]
             out[i, j] = (sketches[i] == sketches[j]).sum(axis=1)
-    out[out < POSSIBLE * SKETCH] = 0
+    out[out < POSSIBLE * sketches.shape[1]] = 0
     return out
 
 
@@ -216,7 +216,8 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     # One in size / PIVOTS documents is seen by all blocks of its node.
     pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.greatest(F.floor(F.col("size") / PIVOTS), F.lit(1))) == 0
     rows = _in_blocks(nodes.withColumn("component_id", F.col("doc_id")), pivot)
-    found = components(confirmed_links(docs, stash(candidate_pairs(rows.join(sketches, "doc_id"), all_pairs=False))))
+    starts = sketches.withColumn("sketch", F.substring("sketch", 1, FIRST_ROUND))
+    found = components(confirmed_links(docs, stash(candidate_pairs(rows.join(starts, "doc_id"), all_pairs=False))))
 
     # From here on, only nodes whose documents aren't all connected matter.
     rows = stash(nodes.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")))
