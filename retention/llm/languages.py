@@ -17,6 +17,8 @@ FILTERS = 10
 WIDTHS = (2, 3, 4)
 CLASSES = 64
 UNKNOWN = "und"
+#: Windows of a labelled text that training reads.
+TRAINING_WINDOWS = 8
 #: Windows scored at once.
 BATCH = 2048
 
@@ -75,13 +77,21 @@ def windows(text: bytes) -> np.ndarray:
     return out.reshape(n, WINDOW)
 
 
-def train(texts: list[str], labels: list[str], steps: int = 700, batch: int = 64, rate: float = 0.01, seed: int = 11) -> ByteNetwork:
+def excerpt(text: bytes, n: int = TRAINING_WINDOWS) -> bytes:
+    """At most `n` windows of a text, spread evenly over all of it."""
+    total = -(-len(text) // WINDOW)
+    if total <= n:
+        return text
+    return b"".join(text[k * WINDOW : (k + 1) * WINDOW] for k in np.linspace(0, total - 1, n).round().astype(int).tolist())
+
+
+def train(texts: list[str | bytes], labels: list[str], steps: int = 700, batch: int = 64, rate: float = 0.01, seed: int = 11) -> ByteNetwork:
     """Fit the network with Adam on windows of the texts; max pooling sends each gradient to one place of a window."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     rows, own = [], []
     for text, label in zip(texts, labels):
-        w = windows(text.encode())[:8]
+        w = windows(excerpt(text.encode() if isinstance(text, str) else text))
         rows.append(w)
         own += [languages.index(label)] * len(w)
     codes, y = np.concatenate(rows), np.array(own)
@@ -122,11 +132,18 @@ def train(texts: list[str], labels: list[str], steps: int = 700, batch: int = 64
 def train_on_corpus(labelled: DataFrame, per_language: int = 600) -> ByteNetwork | None:
     """Fit on about `per_language` texts of each value of `lang`; None when nothing is labelled.
 
-    That many texts go to the driver, 4,000 characters of each.
+    Tasks cut the texts down to a few windows from all over them, so what the
+    driver gets is bounded by the number of texts, not by their length.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sample = labelled_sample(rows, "lang", per_language).select("lang", F.substring("text", 1, 4000).alias("text")).collect()
-    return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [excerpt(t.as_py()) for t in batch.column("text").cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(texts, pa.binary())], ["lang", "text"])
+
+    sample = labelled_sample(rows, "lang", per_language).select("lang", "text").mapInArrow(shorten, "lang string, text binary").collect()
+    return train([bytes(r["text"]) for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:

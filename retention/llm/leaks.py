@@ -133,21 +133,21 @@ class ItemIndex:
         entry = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
         word = np.repeat(words.first[doc] + start - first[doc], many)
         pair = np.repeat(doc, many) * len(self.item_ids) + self.item[entry]
-        seen = np.unique(np.stack([pair, self.place[entry]]), axis=1)[0]
+        order = np.argsort(pair, kind="stable")
+        sorted_pair, entry, word = pair[order], entry[order], word[order]
+        seen = np.unique(np.stack([sorted_pair, self.place[entry]]), axis=1)[0]
         pairs, found = np.unique(seen, return_counts=True)
         for p, n in zip(pairs.tolist(), found.tolist()):
             d, i = divmod(p, len(self.item_ids))
             if n < COVERAGE * self.n_windows[i]:
                 continue
-            at, to = self.place[entry[pair == p]], word[pair == p]
-            slots = self._slots(i, at, to, own)
-            if not _consistent(slots):
-                # The document may hold the item several times, each time with other values.
-                whole = [(m, s) for m, s in self._occurrences(i, at, to, own) if m >= COVERAGE * self.n_windows[i] and _consistent(s)]
-                if not whole:
-                    continue
+            mine = slice(*np.searchsorted(sorted_pair, [p, p + 1]))
+            # The item must stand in one place, and the document may hold it several times, each time with other values.
+            places = self._occurrences(i, self.place[entry[mine]], word[mine], own)
+            whole = [(m, s) for m, s in places if _consistent(s)]
+            if whole:
                 n, slots = max(whole, key=lambda x: (x[0], -sum(a != b for a, b in x[1])))
-            yield words.rows.start + d, i, n, len(slots), sum(a != b for a, b in slots)
+                yield words.rows.start + d, i, n, len(slots), sum(a != b for a, b in slots)
 
     def _slots(self, item: int, places: np.ndarray, found: np.ndarray, own: np.ndarray) -> set[tuple[int, int]]:
         """Values of the item's placeholders with those at the same places of the document."""
@@ -159,15 +159,24 @@ class ItemIndex:
         return slots
 
     def _occurrences(self, item: int, places: np.ndarray, found: np.ndarray, own: np.ndarray) -> Iterator[tuple[int, set[tuple[int, int]]]]:
-        """Matched windows and slots around each offset between document and item; two copies lie an item's length apart."""
-        order = np.argsort(found - places, kind="stable")
+        """Matched windows and slots of each stretch of the document, at most a third longer than the item, that has enough of its windows."""
+        order = np.argsort(found, kind="stable")
         places, found = places[order], found[order]
-        offsets, reach = found - places, len(self.tokens[item]) // 2
-        for offset in np.unique(offsets):
-            near = slice(np.searchsorted(offsets, offset - reach), np.searchsorted(offsets, offset + reach, side="right"))
-            closest = np.argsort(np.abs(offsets[near] - offset), kind="stable")
+        needed, length = COVERAGE * self.n_windows[item], int(len(self.tokens[item]) / COVERAGE)
+        ends = np.searchsorted(found, found + length, side="left")
+        starts = np.flatnonzero(ends - np.arange(len(found)) >= needed)
+        last = -1
+        for start in starts.tolist():
+            # Stretches that begin at the same word are the same one.
+            if found[start] == last:
+                continue
+            last = found[start]
+            near = slice(start, ends[start])
+            offset = np.median(found[near] - places[near])
+            closest = np.argsort(np.abs(found[near] - places[near] - offset), kind="stable")
             at, first = np.unique(places[near][closest], return_index=True)
-            yield len(at), self._slots(item, at, found[near][closest][first], own)
+            if len(at) >= needed:
+                yield len(at), self._slots(item, at, found[near][closest][first], own)
 
 
 def _consistent(slots: set[tuple[int, int]]) -> bool:
@@ -181,8 +190,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts are compared by windows of five words, without regard to the case
     of A to Z and with placeholders for numbers, names and units.  A document
     holds an item if it has three quarters of the item's windows and its
-    placeholders were filled consistently, at least in one place.  Items with fewer than five words,
-    or with little but placeholders, are too common to be searched; null and
+    placeholders were filled consistently, both within one stretch of text at
+    most a third longer than the item.  Items with fewer than five words, or
+    with little but placeholders, are too common to be searched; null and
     empty texts hold nothing.  Texts are read where they lie; only the
     benchmark travels, in blocks of bounded size.
     """

@@ -1,26 +1,31 @@
-"""Main text of web pages: what a host repeats from page to page is boilerplate."""
+"""Main text of web pages: what a host repeats from page to page is boilerplate.
+
+The method is a suffix array over each host's pages, cut off after a few
+words: suffixes with the same first words are brought together by a shuffle,
+so hosts of any size are compared as a whole.  Any longer repeat consists of
+such runs.
+"""
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retention.llm.shared import attach, stash
 from retention.llm.urls import host_of
-from retention.llm.words import word_batches
+from retention.llm.words import mix, shingles, word_batches
 
-#: Words that a repeated run has at least.
+#: Words of a repeated run; a shorter block is one run.
 RUN = 5
 #: Share of a place's words in repeated runs from which the whole place is part of the host's template.
 TEMPLATE_SHARE = 0.5
-#: Markup of one host that is compared at once; larger hosts are divided by page.
-BLOCK_BYTES = 4 << 20
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -40,13 +45,50 @@ _BOILERPLATE_NAMES = re.compile(
 )
 
 
-def _inside(stack: list[tuple[str, str]]) -> str:
-    """What the markup says about a place: boilerplate, article or nothing."""
+_COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies".split())
+#: Words that say nothing about what an element holds.
+_FRAME_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container count form group icon icons inner item items left link links list main media"
+    " outer post posts reader right section site slot text thread title top unit user wrap wrapper".split()
+)
+
+
+@dataclass(eq=False)
+class _Element:
+    tag: str
+    names: str
+    holds_article: bool = False
+
+
+def _wholly_boilerplate(names: str, comments_only: bool = False) -> bool:
+    """Whether a class name speaks of boilerplate with all its words: `share-buttons` does, `share-enabled` doesn't."""
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[-_]+", name) if w and not w.isdigit() and w not in _FRAME_WORDS]
+        if words and all(w in _COMMENT_WORDS if comments_only else w in _COMMENT_WORDS or _BOILERPLATE_NAMES.fullmatch(w) for w in words):
+            return True
+    return False
+
+
+def _kind(path: tuple[_Element, ...], trust_names: bool) -> str:
+    """What the markup says about a place: boilerplate, article or nothing.
+
+    Names on the page's body, its article and, unless `trust_names`, on what
+    encloses the article only count when they speak of reader comments.
+    """
     article = False
-    for tag, names in stack:
-        if _BOILERPLATE_NAMES.search(names) or (tag in _BOILERPLATE_TAGS and not (tag == "header" and article)):
+    for e in path:
+        if e.tag == "body":
+            continue
+        if e.tag in ("article", "main"):
+            if e.tag == "article" and _wholly_boilerplate(e.names, comments_only=True):
+                return "boilerplate"
+            article = True
+        elif e.tag in _BOILERPLATE_TAGS and not (e.tag == "header" and article) and not (e.tag == "form" and e.holds_article):
+            return "boilerplate"
+        elif _wholly_boilerplate(e.names, comments_only=e.holds_article and not article and not trust_names) or (
+            not article and not e.holds_article and _BOILERPLATE_NAMES.search(e.names)
+        ):
             return "boilerplate"
-        article |= tag in ("article", "main")
     return "article" if article else ""
 
 
@@ -55,17 +97,18 @@ def blocks(page: str | None) -> list[tuple[str, str, str]]:
 
     A place is the path of elements around a block with their classes.
     """
-    out: list[tuple[str, str, str]] = []
-    stack: list[tuple[str, str]] = []
+    found: list[tuple[tuple[_Element, ...], str]] = []
+    stack: list[_Element] = []
     parts: list[str] = []
-    place, kind, at = "", "", 0
+    path: tuple[_Element, ...] = ()
+    at = 0
     page = page or ""
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            out.append((place, kind, text))
+            found.append((path, text))
 
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -80,104 +123,134 @@ def blocks(page: str | None) -> list[tuple[str, str, str]]:
         close()
         if tag in _HOLDERS:
             if not m[2]:
-                stack.append((tag, " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))))
-            elif any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
+                if tag in ("article", "main"):
+                    for e in stack:
+                        e.holds_article = True
+                stack.append(_Element(tag, " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))))
+            elif any(e.tag == tag for e in stack):
+                while stack.pop().tag != tag:
                     pass
-            place, kind = ">".join(f"{t}.{n}" if n else t for t, n in stack), _inside(stack)
+            path = tuple(stack)
     parts.append(page[at:])
     close()
-    return out
+    paths = {p for p, _ in found}
+    kinds = {p: _kind(p, trust_names=True) for p in paths}
+    if "article" not in kinds.values():
+        # Names can't be right about every article of a page.
+        kinds = {p: _kind(p, trust_names=False) for p in paths}
+    places = {p: ">".join(f"{e.tag}.{e.names}" if e.names else e.tag for e in p) for p in paths}
+    return [(places[p], kinds[p], text) for p, text in found]
+
 
+_BLOCKS = "page long, content long, host long, place string, at int, undecided boolean, text string"
 
-def repeated_words(hashes: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
-    """Which words lie in a run of at least `run` words that occurs on two pages or more.
 
-    The suffixes of the concatenated pages are ranked by prefix doubling;
-    ranks by the first `run` words are all that is needed, since any longer
-    repeat is covered by such runs.
+def _other_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks outside of articles."""
+    for batch in batches:
+        page, content, host, markup = (batch.column(c).to_pylist() for c in ("page", "content", "host", "html"))
+        rows = [
+            (page[k], content[k], host[k], place, at, not kind, text)
+            for k, source in enumerate(markup)
+            for at, (place, kind, text) in enumerate(blocks(source))
+            if kind != "article"
+        ]
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.bool_(), pa.string())
+        columns = list(zip(*rows)) or [()] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["page", "content", "host", "place", "at", "undecided", "text"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of a host's blocks, as a hash, with the word it starts at.  Runs end where their block ends."""
+    for batch in batches:
+        host = batch.column("host").to_numpy().view(np.uint64)
+        for words in word_batches(batch.column("text"), lower=False):
+            runs, first = shingles(words, RUN)
+            row = np.repeat(np.arange(words.rows.start, words.rows.stop), np.diff(first))
+            start = np.arange(len(runs)) - np.repeat(first[:-1], np.diff(first))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mix(runs ^ host[row]).view(np.int64)), *(batch.column(c).take(pa.array(row)) for c in ("page", "content", "at")), pa.array(start.astype(np.int32))],
+                ["run", "page", "content", "at", "start"],
+            )
+
+
+def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's number of words, how many of them lie in repeated runs, and its text without those.
+
+    A block shorter than a run keeps its text: a heading may well repeat.
     """
-    n = len(hashes)
-    if n < run:
-        return np.zeros(n, dtype=bool)
-    rank, width = np.unique(hashes, return_inverse=True)[1].astype(np.int64), 1
-    while width < run:
-        step = min(width, run - width)
-        rank = np.unique(rank[: len(rank) - step] * (n + 1) + rank[step:], return_inverse=True)[1].astype(np.int64)
-        width += step
-    whole = page[: len(rank)] == page[run - 1 :]
-    suffixes = np.flatnonzero(whole)
-    suffixes = suffixes[np.argsort(rank[suffixes], kind="stable")]
-    order = rank[suffixes]
-    edge = np.flatnonzero(np.diff(order)) + 1
-    first, last = np.append(0, edge), np.append(edge, len(order)) - 1
-    if not len(order):
-        return np.zeros(n, dtype=bool)
-    # Suffixes of one rank stay in page order, so the first and the last tell whether pages differ.
-    several = np.repeat(page[suffixes[first]] != page[suffixes[last]], last - first + 1)
-    cover = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(cover, suffixes[several], 1)
-    np.add.at(cover, suffixes[several] + run, -1)
-    return np.cumsum(cover[:-1]) > 0
-
-
-def main_texts(pages: list[str | None]) -> list[str]:
-    """The main text of each of several pages of one host.
-
-    A place whose words mostly repeat from page to page belongs to the host's
-    template and is left out on every page, also where its words are new.
-    Elsewhere only the repeated runs go.  The markup settles what repetition
-    can't: an article that was published twice stays, and reader comments or
-    notices that are new on each page go.
+    for batch in batches:
+        sizes, covered, texts = [], [], []
+        for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
+            words = text.encode().split()
+            gone = np.zeros(len(words) + RUN, dtype=bool)
+            for k in range(RUN):
+                gone[np.array(starts or [], dtype=np.int64) + k] = True
+            gone = gone[: len(words)]
+            sizes.append(len(words))
+            covered.append(int(gone.sum()))
+            texts.append(text if len(words) < RUN or not gone.any() else b" ".join(w for w, g in zip(words, gone) if not g).decode())
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("page", "host", "place", "at")), pa.array(sizes, pa.int64()), pa.array(covered, pa.int64()), pa.array(texts, pa.string())],
+            ["page", "host", "place", "at", "n_words", "n_repeated", "text"],
+        )
+
+
+def unique_texts(others: DataFrame) -> DataFrame:
+    """Per page, what is left of the blocks whose place the markup leaves open: page, kept (at, text).
+
+    A place whose words mostly repeat on other pages of the host belongs to
+    the host's template and is left out everywhere, also where its words are
+    new.  Elsewhere only the repeated runs go.  Copies of a page aren't other
+    pages.
     """
-    found = [blocks(p) for p in pages]
-    rows = [(k, place, kind, text) for k, page in enumerate(found) for place, kind, text in page]
-    parts = list(word_batches(pa.array([r[3] for r in rows], pa.string()), lower=False)) if rows else []
-    counts = np.concatenate([p.counts() for p in parts]) if parts else np.empty(0, dtype=np.int64)
-    hashes = np.concatenate([p.hashes for p in parts]) if parts else np.empty(0, dtype=np.uint64)
-    repeated = repeated_words(hashes, np.repeat(np.array([r[0] for r in rows], dtype=np.int64), counts))
-    before = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    covered = np.concatenate([[0], np.cumsum(repeated)]).astype(np.int64)
-    share: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for k, (_, place, _, _) in enumerate(rows):
-        share[place][0] += int(covered[before[k + 1]] - covered[before[k]])
-        share[place][1] += int(counts[k])
-    template = {place for place, (again, n) in share.items() if again >= TEMPLATE_SHARE * n}
-    out: list[list[str]] = [[] for _ in pages]
-    for k, (page, place, kind, text) in enumerate(rows):
-        if kind == "article":
-            out[page].append(text)
-        elif not kind and place not in template:
-            own = repeated[before[k] : before[k + 1]]
-            if own.any():
-                text = " ".join(w.decode() for w, gone in zip(text.encode().split(), own) if not gone)
-            if text:
-                out[page].append(text)
-    return ["\n".join(x) for x in out]
+    repeated = (
+        others.mapInArrow(_runs, "run long, page long, content long, at int, start int")
+        .groupBy("run").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+        .where("low < high").select("run")
+    )
+    undecided = others.where("undecided")
+    starts = (
+        undecided.mapInArrow(_runs, "run long, page long, content long, at int, start int")
+        .join(repeated, "run").groupBy("page", "at").agg(F.collect_set("start").alias("starts"))
+    )
+    scored = stash(
+        undecided.join(starts, ["page", "at"], "left").select("page", "host", "place", "at", "text", "starts")
+        .mapInArrow(_without_runs, "page long, host long, place string, at int, n_words long, n_repeated long, text string")
+    )
+    template = scored.groupBy("host", "place").agg(F.sum("n_words").alias("n"), F.sum("n_repeated").alias("again")).where(F.col("again") >= TEMPLATE_SHARE * F.col("n"))
+    own = scored.where("text != ''").join(template, ["host", "place"], "left_anti")
+    return own.groupBy("page").agg(F.collect_set(F.struct("at", "text")).alias("kept"))
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for source, kept in zip(batch.column("html").to_pylist(), batch.column("kept").to_pylist()):
+            own = {k["at"]: k["text"] for k in kept or []}
+            found = (text if kind == "article" else own.get(at) for at, (_, kind, text) in enumerate(blocks(source)))
+            texts.append("\n".join(text for text in found if text))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
+            ["page_id", "url", "text", "n_chars"],
+        )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars.
 
-    Pages of one host are compared with each other, in blocks of bounded
-    size.  Blocks of text are joined by a newline, and white space inside
-    them becomes one blank.  A null or empty page has an empty text; pages
-    without a host are compared among themselves.  Repeated page_ids are rows
-    of their own, and other columns are ignored.
+    The markup settles what repetition can't: an article that was published
+    twice stays, and reader comments or notices that are new on each page go.
+    All other text is compared with the host's other pages; pages without a
+    host are compared among themselves.  Blocks of text are joined by a
+    newline, and white space inside them becomes one blank.  A null or empty
+    page has an empty text.  Repeated page_ids are rows of their own, and
+    other columns are ignored.
     """
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    sizes = pages.select(host_of(F.col("url")).alias("host"), F.octet_length("html").alias("size")).groupBy("host").agg(F.sum("size").alias("size"))
-    parts = F.ceil(F.coalesce("size", F.lit(0)) / BLOCK_BYTES) + 1
-    block = F.pmod(F.xxhash64("page_id", "url"), F.when(F.col("size") > BLOCK_BYTES, parts).otherwise(1))
-
-    def extract(group: pd.DataFrame) -> pd.DataFrame:
-        texts = main_texts([h if isinstance(h, str) else None for h in group["html"]])
-        return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts, "n_chars": [len(t) for t in texts]})
-
-    return (
-        rows.join(sizes, "host", "left")
-        .withColumn("block", block)
-        .select("host", "block", "page_id", "url", "html")
-        .groupBy("host", "block")
-        .applyInPandas(extract, "page_id long, url string, text string, n_chars long")
+    rows = pages.select(
+        F.col("page_id").cast("long").alias("page_id"), "url", "html", F.xxhash64("page_id", "url", "html").alias("page"),
+        F.xxhash64("html").alias("content"), F.xxhash64(host_of(F.col("url"))).alias("host"),
     )
+    others = stash(rows.select("page", "content", "host", "html").mapInArrow(_other_blocks, _BLOCKS))
+    found = attach(rows.select("page_id", "url", "html", "page"), stash(unique_texts(others)), "page")
+    return found.select("page_id", "url", "html", "kept").mapInArrow(_assemble, "page_id long, url string, text string, n_chars long")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from retention.llm import near
 from retention.llm.boilerplate import remove_shared_lines
 from retention.llm.exact import exact_groups
-from retention.llm.languages import identify, train
+from retention.llm.languages import identify, train, train_on_corpus
 from retention.llm.leaks import find_leaks
 from retention.llm.near import near_duplicates
 from retention.llm.packing import CorpusTokenizer, pack
-from retention.llm.pages import extract_text, main_texts
+from retention.llm.pages import extract_text
 from retention.llm.passages import remove_passages
 from retention.llm.toxicity import learn_lexicon, score_toxicity
 from retention.llm.urls import judge_urls, spread_trust
@@ -191,6 +191,15 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), None).collect()} == {"und"}
 
 
+def test_training_sees_whole_texts(spark):
+    """Texts that start alike for 6,000 characters and differ only afterwards."""
+    rows = [(i, "1 2 3 " * 1000 + word * 1500, lang) for i in range(40) for word, lang in ((("the and ", "aa"), ("que los ", "bb"))[i % 2],)]
+    network = train_on_corpus(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, "and the and the"), (2, "los que los que")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in identify(docs, network).collect()} == {1: "aa", 2: "bb"}
+    assert train_on_corpus(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
+
+
 def test_toxicity_sees_through_lookalikes(spark):
     rng = random.Random(8)
     clean = [" ".join(_words(rng, 40)) for _ in range(120)]
@@ -230,6 +239,43 @@ def test_leaks_with_names_that_open_sentences(spark):
     assert got == {1: 1, 2: 0}
 
 
+def test_scattered_windows_are_no_leak(spark):
+    """An item's windows far apart in any order, against the item itself behind as much other text."""
+    rng = random.Random(2)
+    item = "every spring the old miller walks along the quiet river and counts which of the wooden boats still float well enough to carry flour"
+    words = item.split()
+    pieces = [" ".join(words[k : k + 5]) for k in range(len(words) - 4)]
+    rng.shuffle(pieces)
+    scattered = " ".join(f"{p} {' '.join(_words(rng, 200))}" for p in pieces)
+    whole = " ".join(_words(rng, 4000)) + f" {item} " + " ".join(_words(rng, 100))
+    docs = spark.createDataFrame([(1, scattered), (2, whole), (3, f"{scattered} {item}")], "doc_id long, text string")
+    got = {r["doc_id"]: r["n_matched"] for r in find_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string")).collect()}
+    assert got == {2: len(pieces), 3: len(pieces)}
+
+
+def test_leaks_against_brute_force(spark):
+    """Items of plain words without placeholders: a document leaks one if a stretch of it has three quarters of the item's windows."""
+    rng = random.Random(6)
+    vocabulary = [f"{a}{b}" for a in ("ka", "lo", "mi", "te", "ru") for b in ("na", "so", "vi", "du", "pe")]
+    items = {i: [rng.choice(vocabulary) for _ in range(24)] for i in range(12)}
+    texts = {}
+    for d in range(80):
+        own = list(items[rng.randrange(12)])
+        for at in rng.sample(range(24), rng.randrange(4)):
+            own[at] = "other"
+        texts[d] = [rng.choice(vocabulary) for _ in range(rng.randrange(50))] + own + [rng.choice(vocabulary) for _ in range(30)]
+    want = set()
+    for d, t in texts.items():
+        for i, item in items.items():
+            windows = {tuple(item[k : k + 5]) for k in range(20)}
+            if any(len(windows & {tuple(t[k : k + 5]) for k in range(at, at + 32)}) >= 15 for at in range(len(t) - 23)):
+                want.add((d, i))
+    docs = spark.createDataFrame([(d, " ".join(t), "clash") for d, t in texts.items()], "doc_id long, text string, item_id string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, bench).collect()} == want and 20 < len(want) < 80
+    assert find_leaks(docs.limit(0), bench).collect() == []
+
+
 def test_shared_lines_go(spark):
     rows = [(i, f"own line {i}\n All rights reserved \n\nend {i}", f"s{i}") for i in range(12)]
     rows += [(20, "All rights reserved", None), (21, None, "s1"), (22, "", "s2"), (23, "on nine sites", "s0")]
@@ -243,12 +289,49 @@ def test_shared_lines_go(spark):
 def test_page_text(spark):
     page = '<nav><a>Home page of all our news</a></nav><div class="x">Read the terms of this site now {i}</div><article><h1>T&amp;C {i}</h1><p>Some   <b>bo</b>ld\n text<br>more</article><div class="comments">I agree {i}</div><script>"</p>"</script>'
     html = [page.replace("{i}", str(i)) for i in range(5)] + ["", None, "just text & more", "<p>open <a title='a > b'>link"]
-    assert main_texts(html)[:2] == ["T&C 0\nSome bold text more", "T&C 1\nSome bold text more"]
     rows = [(i, "http://a.org/x" if i < 7 else None, h) for i, h in enumerate(html)]
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i][0] for i in range(5)] == [f"T&C {i}\nSome bold text more" for i in range(5)]
     assert got[5] == got[6] == ("", 0) and got[7][0] == "just text & more" and got[8][0] == "open link"
 
 
+def _page_texts(spark, html: list[str]) -> list[str]:
+    rows = [(i, "http://a.org/x", h, "extra") for i, h in enumerate(html)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, page string").repartition(3)).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_names_around_an_article_do_not_remove_it(spark):
+    article = "<article><p>Rain fell on the old town.</p></article>"
+    comments = '<ol class="comment-list"><li><article class="comment-body">I agree</article></li></ol>'
+    html = [
+        f'<body class="single has-sidebar">{article}</body>',
+        f'<div class="search-page">{article}</div>',
+        '<article class="post share-enabled"><p>Rain fell on the old town.</p></article>',
+        '<article><section class="notice-of-intent"><p>Rain fell on the old town.</p></section><div class="share-buttons">Send it</div></article>',
+        f'<form id="search">{article}</form>',
+        f'<main>{article}{comments}</main><div class="related-posts"><article>Other news</article></div>',
+        f'{article}<div class="widget"><article>Other news</article></div>{comments}',
+    ]
+    assert _page_texts(spark, html) == ["Rain fell on the old town."] * len(html)
+
+
+def test_repeated_runs_of_a_host(spark):
+    """Notices on two pages each, among many long pages; runs must not reach into the next block."""
+    rng = random.Random(4)
+    notice = [" ".join(_words(rng, 9)) for _ in range(5)]
+    own = [f"The {' '.join(_words(rng, 4))}" for _ in range(10)]
+    small = [f"<div>{notice[i // 2]}</div><div><p>{own[i]} {i}</p><p>{' '.join(_words(rng, 60))}</p><h2>More</h2></div>" for i in range(10)]
+    want = [h.split("</div>", 1)[1].replace("</p><p>", "\n").replace("</p><h2>", "\n") for h in small]
+    want = [w.replace("<div><p>", "").replace("</h2></div>", "") for w in want]
+    small = [h.replace("<div>", "<div id=note>", 1) for h in small]
+    large = [f"<div id=long>{' '.join(_words(rng, 4000))}</div>" for _ in range(40)]
+    assert _page_texts(spark, small) == want
+    assert _page_texts(spark, small + large)[:10] == want
+    copies = _page_texts(spark, [large[0]] * 3)
+    assert copies == [large[0][13:-6]] * 3
+
+
 def test_url_rules_and_trust(spark):
     link = '<a href="http://{}/x">x</a>'
     rows = [
