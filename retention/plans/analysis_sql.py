@@ -1,6 +1,7 @@
 """DuckDB reference queries for the analysis jobs in ``analysis.py``."""
 
-from retention.plans.cohorts_sql import COHORT_CTES
+from retention.plans import features_sql as FS
+from retention.plans.cohorts_sql import COHORT_CTES, STACKED_COHORTS_SQL
 
 _PROF = """
 prof AS (
@@ -122,3 +123,41 @@ SELECT churn_type, feature, value, support, rate, lift FROM (
   SELECT *, row_number() OVER (PARTITION BY churn_type, feature ORDER BY abs(lift - 1) DESC, support DESC, value) AS r FROM scored
 ) WHERE r <= 5
 """
+
+_NUMERIC_PARTS = (
+    FS.SIGNUP_CALENDAR_SQL, FS.QUIZ_FEATURES_SQL, FS.ATTEMPT_ACTIVITY_STATS_SQL, FS.ATTEMPT_DISTINCT_PROFILE_SQL, FS.ATTEMPT_HORIZON_TOTALS_SQL,
+    FS.FAILURE_CODE_COUNTS_SQL, FS.ATTEMPT_FLAG_RATES_SQL, FS.PURCHASE_ACTIVITY_SQL, FS.PURCHASE_HORIZON_TOTALS_SQL, FS.CROSS_RATIOS_SQL,
+)
+_IS_NUMERIC = (
+    "c NOT IN ('cohort', 'user_id', 'purchase_last_type', 'quiz_source', 'quiz_flow_type', 'quiz_team_size', 'quiz_experience', "
+    "'quiz_usage_plan', 'quiz_frustration', 'quiz_first_feature', 'quiz_role')"
+)
+_NUMERIC_VALUES = " UNION ALL ".join(
+    f"""SELECT cohort, feature, value FROM (
+  SELECT cohort, CAST(COLUMNS(lambda c: {_IS_NUMERIC}) AS DOUBLE) FROM (
+    SELECT t.cohort, p.* FROM tagged t LEFT JOIN ({part}) p ON t.user_id = p.user_id)
+) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (cohort))))"""
+    for part in _NUMERIC_PARTS
+)
+
+# The distance is taken at every value that occurs, from running shares of both cohorts.
+NUMERIC_DRIFT_SQL = f"""
+WITH tagged AS MATERIALIZED ({STACKED_COHORTS_SQL}),
+long AS MATERIALIZED (SELECT cohort, feature, value IS NULL AS missing, coalesce(value, 0) AS value FROM ({_NUMERIC_VALUES})),
+sizes AS (SELECT feature, cohort, count(*) AS size, avg(value) AS mean, avg(missing::INT) AS share FROM long GROUP BY ALL),
+pairs AS (
+  SELECT c.feature, c.cohort, c.mean AS cohort_mean, b.mean AS base_mean, c.share AS cohort_missing, b.share AS base_missing,
+         c.size AS cohort_size, b.size AS base_size
+  FROM sizes c JOIN sizes b ON c.feature = b.feature AND b.cohort = 'historical_train' WHERE c.cohort <> 'historical_train'
+),
+steps AS (
+  SELECT p.feature, p.cohort, round(l.value, 9) AS value,
+         sum(CASE WHEN l.cohort = p.cohort THEN p.base_size ELSE -p.cohort_size END) AS step
+  FROM pairs p JOIN long l ON l.feature = p.feature AND l.cohort IN (p.cohort, 'historical_train') GROUP BY ALL
+),
+gaps AS (SELECT feature, cohort, sum(step) OVER (PARTITION BY feature, cohort ORDER BY value) AS gap FROM steps),
+widest AS (SELECT feature, cohort, max(abs(gap)) AS gap FROM gaps GROUP BY ALL)
+SELECT p.feature, p.cohort, gap / (cohort_size::DOUBLE * base_size) AS distance,
+       cohort_mean, base_mean, cohort_missing, base_missing, cohort_size, base_size
+FROM pairs p JOIN widest w ON p.feature = w.feature AND p.cohort = w.cohort
+"""

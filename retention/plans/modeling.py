@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention import config
@@ -18,6 +18,8 @@ from retention.config import BoostSettings
 from retention.operators import decisions as DEC
 from retention.operators import metrics as MET
 from retention.operators import models as MD
+from retention.operators.clock import MICROS_PER_DAY
+from retention.operators.reach import campaign_reach
 from retention.operators.segment_quality import segment_quality
 from retention.operators.prepare import FeatureSpec, align_schema, feature_spec, fill_features, select_feature_groups
 from retention.plans import cohorts as CO
@@ -272,10 +274,49 @@ def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
         *[F.col(f"p_{c}").alias(f"prob_{c}") for c in CLASSES], *[f"score_{c}" for c in CLASSES])
 
 
+def _last_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
+    predictions = fold_predictions(spark, root)
+    return predictions.where(F.col("fold") == predictions.agg(F.max("fold")).collect()[0][0])
+
+
+def campaign_reach_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many churners a campaign of any size reaches when it contacts the last fold's users by falling churn probability."""
+    return campaign_reach(_last_fold_predictions(spark, root), ("vol_churn", "invol_churn"))
+
+
+def model_aging(spark: SparkSession, root: str, settings: BoostSettings = config.MAIN_MODEL) -> DataFrame:
+    """Quality of each fold's model on its own and on every later fold's evaluation users, and what its age costs.
+
+    Rounds and multipliers stay those of the model's own fold.
+    """
+    ws = workspace(spark, root)
+    _, results = walk_forward(ws, settings)
+    evaluated = {r.fold: keep(ws.role(r.fold, "evaluation").select(ID, LABEL, *ws.spec.columns)) for r in results}
+    scored = None
+    for r in results:
+        for fold, users in evaluated.items():
+            if fold >= r.fold:
+                part = DEC.weighted_decision(r.model.predict_proba(users), r.multipliers).select(
+                    F.lit(r.fold).cast("int").alias("model_fold"), F.lit(fold).cast("int").alias("evaluation_fold"), LABEL, "predicted")
+                scored = part if scored is None else scored.unionByName(part)
+    quality = MET.metric_record(scored, by=["model_fold", "evaluation_fold"])
+    times = ws.folds.groupBy("fold").agg(
+        F.max(F.when(F.col("role") == "tuning", F.unix_micros("signup"))).alias("trained_until"),
+        F.min(F.when(F.col("role") == "evaluation", F.unix_micros("signup"))).alias("evaluated_from"),
+        F.count_if(F.col("role") == "evaluation").alias("evaluation_rows"))
+    # Six rows: one per pair of folds.
+    own = F.max(F.when(F.col("model_fold") == F.col("evaluation_fold"), F.col("weighted_f1"))).over(Window.partitionBy("evaluation_fold"))
+    return (
+        quality.withColumn("f1_loss", own - F.col("weighted_f1"))
+        .join(times.select(F.col("fold").alias("model_fold"), "trained_until"), "model_fold")
+        .join(times.select(F.col("fold").alias("evaluation_fold"), "evaluated_from", "evaluation_rows"), "evaluation_fold")
+        .select("model_fold", "evaluation_fold", "evaluation_rows", ((F.col("evaluated_from") - F.col("trained_until")) / MICROS_PER_DAY).alias("age_days"),
+                "weighted_f1", "macro_f1", "accuracy", "f1_loss")
+    )
+
+
 def segment_quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall of the last fold's adjusted predictions per plan, country and channel, class by class."""
-    predictions = fold_predictions(spark, root)
-    last = predictions.agg(F.max("fold")).collect()[0][0]
-    scored = predictions.where(F.col("fold") == last).select(ID, "actual", F.col("adjusted_pred").alias("predicted"))
+    scored = _last_fold_predictions(spark, root).select(ID, "actual", F.col("adjusted_pred").alias("predicted"))
     profiles = first_properties(sources(spark, root)).select(ID, *config.PROFILE_CATEGORIES)
     return segment_quality(scored.join(profiles, ID, "left"), config.PROFILE_CATEGORIES)

@@ -89,18 +89,13 @@ def committed_batches(spark: SparkSession, table: str) -> list[str]:
     return chosen
 
 
-def ingest_attempts(spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None) -> IngestPaths:
-    """Run the ingestion stream over everything available in ``source`` and stop.
-
-    ``target`` holds the clean and quarantine tables and the checkpoint; a
-    later call with the same target resumes from the checkpoint.
-    """
+def attempt_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payment attempts as a stream of the files in ``source``; state of its queries is kept in RocksDB."""
     prepare(spark)
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
-    paths = ingest_paths(target)
     reader = spark.readStream.schema(SCHEMAS["payment_attempts"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -108,7 +103,17 @@ def ingest_attempts(spark: SparkSession, source: str, target: str, max_files_per
         # A single-file table: stream its folder, restricted to that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
-    stream = _prepared(reader.parquet(source))
+    return reader.parquet(source)
+
+
+def ingest_attempts(spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None) -> IngestPaths:
+    """Run the ingestion stream over everything available in ``source`` and stop.
+
+    ``target`` holds the clean and quarantine tables and the checkpoint; a
+    later call with the same target resumes from the checkpoint.
+    """
+    paths = ingest_paths(target)
+    stream = _prepared(attempt_stream(spark, source, max_files_per_trigger))
     query = (
         stream.writeStream.foreachBatch(_writer(paths))
         .option("checkpointLocation", paths.checkpoint)

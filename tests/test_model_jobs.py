@@ -20,6 +20,9 @@ def test_fold_predictions_explain_the_metrics(spark):
         assert fold.count() == m["evaluation_rows"]
         right = fold.where(F.col("actual") == F.col(column)).count() / m["evaluation_rows"]
         assert abs(right - m["accuracy"]) < 1e-9
+    reach = modeling.campaign_reach_job(spark, root).where("percent = 100").collect()
+    last = rows.where("fold = 2")
+    assert {r["churn_type"]: (r["contacted"], r["reached"]) for r in reach} == {c: (last.count(), last.where(F.col("actual") == c).count()) for c in ("vol_churn", "invol_churn")}
     quality = modeling.segment_quality_job(spark, root)
     totals = {tuple(r) for r in quality.groupBy("feature").agg(F.sum("correct"), F.sum("support")).drop("feature").collect()}
     assert len(totals) == 1
@@ -29,3 +32,15 @@ def test_saved_model_scores_like_the_locked_one(spark):
     root = data_root("sf0.001")
     locked = training.train_and_lock(spark, root, SHORT).orderBy("user_id").collect()
     assert training.score_saved_model(spark, root).orderBy("user_id").collect() == locked
+
+
+def test_aging_starts_from_each_model_s_own_fold(spark):
+    root = data_root("sf0.001")
+    own = {r["fold"]: r for r in modeling.walk_forward_evaluation(spark, root, SHORT).where("variant = 'tuning_selected_adjustment'").collect()}
+    rows = {(r["model_fold"], r["evaluation_fold"]): r for r in modeling.model_aging(spark, root, SHORT).collect()}
+    assert set(rows) == {(m, e) for e in range(3) for m in range(e + 1)}
+    for (model, fold), r in rows.items():
+        assert r["evaluation_rows"] == own[fold]["evaluation_rows"]
+        assert abs(r["f1_loss"] - (own[fold]["weighted_f1"] - r["weighted_f1"])) < 1e-9
+        assert model != fold or (r["f1_loss"] == 0 and abs(r["accuracy"] - own[fold]["accuracy"]) < 1e-9)
+        assert model == fold or r["age_days"] > rows[model, model]["age_days"] >= 0
