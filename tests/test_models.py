@@ -6,10 +6,12 @@ The users and their activity are made up for the tests.
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retention.config import BoostSettings
+from retention.operators import boosting
 from retention.operators import decisions as DEC
 from retention.operators import explain as EX
 from retention.operators import metrics as MET
@@ -158,3 +160,20 @@ def test_logistic_baseline_fills_gaps_from_training(spark, planted):
                                  "user_id string, plan string, failures double, cost double, noise double")
     a, b = model.predict_proba(same).orderBy("user_id").collect()
     assert a[1:] == b[1:]
+
+
+def test_inputs_that_follow_from_each_other_are_summed_up_together():
+    rng = np.random.default_rng(1)
+    days = rng.integers(0, 12, 500)
+    binned = np.stack([days, days // 2, days // 3, days // 6, rng.integers(0, 30, 500), rng.integers(0, 3, 500)], axis=1)
+    usable = np.arange(31) < binned.max(axis=0)[:, None]
+    splits = boosting._Splits(binned, usable)
+    assert len(splits.codes) < binned.shape[1]
+    weights, rows = rng.integers(-9, 9, (2, 500)).astype(float), np.flatnonzero(days > 3)
+    node = days[rows] % 4
+    sums = splits.sums(weights, rows, node, 4)
+    assert sums.shape == (2, 4, usable.sum())
+    for at, (j, b) in enumerate(zip(*splits.slots)):
+        for m in range(4):
+            below = rows[(node == m) & (binned[rows, j] <= b)]
+            assert (sums[:, m, at] == weights[:, below].sum(axis=1)).all()
