@@ -44,3 +44,13 @@ def test_aging_starts_from_each_model_s_own_fold(spark):
         assert abs(r["f1_loss"] - (own[fold]["weighted_f1"] - r["weighted_f1"])) < 1e-9
         assert model != fold or (r["f1_loss"] == 0 and abs(r["accuracy"] - own[fold]["accuracy"]) < 1e-9)
         assert model == fold or r["age_days"] > rows[model, model]["age_days"] >= 0
+
+
+def test_roles_are_read_without_a_join(spark):
+    ws = modeling.workspace(spark, data_root("sf0.001"))
+    for filled, table in ((True, ws.features), (False, ws.raw)):
+        role = ws.role(1, "tuning", filled)
+        assert "Join" not in role._jdf.queryExecution().optimizedPlan().toString()
+        users = ws.folds.where("fold = 1 AND role = 'tuning'").select("user_id")
+        expected = table.join(users, "user_id").select(*role.columns)
+        assert role.count() == users.count() and role.exceptAll(expected).isEmpty() and set(role.columns) == set(table.columns)
