@@ -151,6 +151,31 @@ def test_short_fit_gives_the_round_of_the_whole_schedule(spark, planted):
     assert best == MD.best_iteration([r[:2] for r in whole], settings.patience)
 
 
+def test_a_longer_fit_carries_on_from_the_trees_of_a_shorter_one(spark, planted, monkeypatch):
+    rows, settings = planted.toPandas(), BoostSettings(depth=3, rate=0.3, subsample=0.8, min_rows_per_leaf=5)
+
+    def fit(rounds, earlier=None):
+        return boosting.fit_ensemble(rows, "churn_status", list(SPEC.columns), ["plan"], sorted(MD.CLASSES), settings.__dict__ | {"rounds": rounds}, earlier)
+
+    whole, short = fit(9), fit(4)
+    short.covers[0] = -1.0  # covers play no part in fitting, so this shows that the tree was taken over
+    longer = fit(9, short)
+    assert (longer.covers[0] == -1.0).all() and (longer.covers[1:] == whole.covers[1:]).all()
+    for part in ("inputs", "cuts", "values", "gains"):
+        assert (getattr(longer, part) == getattr(whole, part)).all()
+
+    steps, once = [], MD.fit_boosted
+
+    def noted(*args, earlier=None, **more):
+        steps.append((earlier and earlier.fitted_rounds, args[2].rounds))
+        return once(*args, earlier=earlier, **more)
+
+    monkeypatch.setattr(MD, "fit_boosted", noted)
+    monkeypatch.setattr(MD, "best_iteration", lambda per_round, patience: len(per_round))
+    MD.fit_until_patience(planted, planted, SPEC, BoostSettings(rounds=7, depth=2, rate=0.3, patience=1, seed=5))
+    assert steps == [(None, 2), (2, 4), (4, 7)]
+
+
 def test_logistic_baseline_fills_gaps_from_training(spark, planted):
     gappy = planted.withColumn("cost", F.when(F.col("user_id") > "u00100", F.col("cost"))).withColumn(
         "plan", F.when(F.col("user_id") > "u00100", F.col("plan")))
