@@ -3,6 +3,7 @@
 Metric rows and scores below are made up for the tests.
 """
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,7 +15,7 @@ from retention.operators.properties import CardinalityError, CheckedJoins
 from retention.plans import explain, studies, training
 from retention.plans.cohorts import fold_bounds_job
 from retention.plans.metric_store import current_metrics, replace_metrics
-from retention.session import keep
+from retention.session import keep, run_folder
 from tests.conftest import data_root
 
 SHORT = BoostSettings(rounds=6, depth=3, rate=0.3, patience=2)
@@ -122,3 +123,19 @@ def test_calibrated_probabilities(spark, sample):
     for c in CLASSES:
         rates = [r["calibrated_rate"] for r in rows.where(F.col("class") == c).orderBy("raw_probability").collect()]
         assert all(a <= b + 1e-12 for a, b in zip(rates, rates[1:])) and 0 <= rates[0] and rates[-1] <= 1
+
+
+def test_studies_run_on_one_set_of_features(spark, tmp_path, monkeypatch):
+    root, built, ran = str(tmp_path), [], []
+    monkeypatch.setattr(studies, "workspace", lambda *_: built.append(object()) or built[-1])
+
+    def runner(study):
+        def run(spark, root, ws):
+            ran.append((study, ws))
+            spark.range(1).write.parquet(os.path.join(run_folder(spark, root, study), "summary"))
+        return run
+
+    runners = {study: runner(study) for study in ("first_study", "second_study")}
+    for _ in range(2):
+        assert [s.count() for s in studies._summaries(spark, root, runners).values()] == [1, 1]
+    assert len(built) == 1 and ran == [("first_study", built[0]), ("second_study", built[0])]
