@@ -134,6 +134,23 @@ def test_permutation_importance_ranks_planted_feature(spark, planted):
     assert abs(perm["noise"]) < perm["failures"]
 
 
+def test_split_scores_and_sums_match_plain_ones():
+    rng = np.random.default_rng(3)
+    binned = np.stack([rng.integers(0, 300, 4000), rng.integers(0, 4, 4000)], axis=1)
+    splits = boosting._Splits(binned, np.arange(299) < np.array([[299], [3]]))
+    node, weights = rng.integers(0, 9, 4000), np.vstack([np.ones(4000), rng.integers(-50, 50, (2, 4000)) / 64])
+    left, whole = splits.sums(weights, np.arange(4000), node, 9), np.array([np.bincount(node, w, 9) for w in weights])
+    scores = boosting._split_scores(left, whole, 5.0)
+    for cut in (0, 150, 301):
+        column, last = (s[cut] for s in splits.slots)
+        expected = 0.0
+        for n in range(9):
+            for side in (binned[:, column] <= last, binned[:, column] > last):
+                count, first, second = weights[:, (node == n) & side].sum(axis=1)
+                expected += (first**2 + second**2 + (first + second) ** 2) / (count + 5.0)
+        assert scores[cut] == pytest.approx(expected)
+
+
 def test_a_fit_is_reused_until_its_rows_change(spark, planted):
     settings = BoostSettings(rounds=2, depth=2, rate=0.3)
     first = MD.fit_once(planted, SPEC, settings)
