@@ -229,3 +229,24 @@ def test_inputs_that_follow_from_each_other_are_summed_up_together():
         for m in range(4):
             below = rows[(node == m) & (binned[rows, j] <= b)]
             assert (sums[:, m, at] == weights[:, below].sum(axis=1)).all()
+
+
+def test_most_columns_are_told_apart_by_a_few_rows(monkeypatch):
+    rng, looked_at, count = np.random.default_rng(3), [], np.bincount
+    binned = rng.integers(0, 20, (50_000, 40))
+    binned[:, 39] = binned[:, 0] // 2
+    monkeypatch.setattr(np, "bincount", lambda x, *args, **kwargs: looked_at.append(len(x)) or count(x, *args, **kwargs))
+    bundles = boosting._bundles(binned, binned.max(axis=0) + 1)
+    assert sorted(sorted(int(j) for j in inputs) for inputs, _, _ in bundles) == [[0, 39], *[[j] for j in range(1, 39)]]
+    for inputs, codes, members in bundles:
+        assert (members[codes] == binned[:, inputs]).all()
+    assert sum(looked_at) < 100 * len(binned)
+
+
+def test_a_fit_isn_t_carried_on_for_a_last_stretch_within_the_patience(planted, monkeypatch):
+    fitted, fit = [], MD.fit_once
+    monkeypatch.setattr(MD, "fit_once", lambda train, spec, settings, *args: fitted.append(settings.rounds) or fit(train, spec, settings, *args))
+    # No round counts as the last gain before the schedule ends.
+    monkeypatch.setattr(MD, "best_iteration", lambda per_round, patience: len(per_round))
+    MD.fit_until_patience(planted, planted, SPEC, BoostSettings(rounds=9, depth=2, rate=0.3, patience=2, seed=11))
+    assert fitted == [4, 9]
